@@ -66,7 +66,7 @@ def alert_record_encode(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def approx_distinct_cards_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct cards per merchant (HyperLogLog++, 1% rsd)."""
+    """Distinct cards per merchant (exact, in two skew-safe aggregation steps)."""
     return sketches.distinct_cards_per_merchant(payments(spark, data_dir, ["id", "merchant_id", "card_id"]))
 
 

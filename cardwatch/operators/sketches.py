@@ -1,9 +1,8 @@
-"""Approximate measures with bounded memory per group.
+"""Distinct counts, quantiles and heavy hitters that stay cheap under skew.
 
-HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna
-(``percentile_approx``) sketches merge partial results from every map task,
-so a hot merchant or a busy day costs a fixed-size sketch, never a sort of
-its values.
+Quantiles use Greenwald-Khanna sketches (``percentile_approx``), merged from
+the partial sketch of every map task, so a hot merchant or a busy day costs
+a bounded sketch, never a sort of its values.
 """
 
 from __future__ import annotations
@@ -14,16 +13,23 @@ from pyspark.sql import functions as F
 from cardwatch.functions.timefmt import micros_between
 from cardwatch.sources.payments import RECORD_KEY, conform_payments, distinct_records, is_live
 
-# Relative standard deviation of the HyperLogLog++ sketch (1%: ~3 sigma under 5%).
-DISTINCT_RSD = 0.01
 # Greenwald-Khanna accuracy: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 100_000
 
 
-def distinct_cards_per_merchant(payments: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return (payments.where(F.col("merchant_id").isNotNull())
-            .groupBy("merchant_id")
-            .agg(F.approx_count_distinct("card_id", rsd).cast("double").alias("distinct_cards")))
+def distinct_cards_per_merchant(payments: DataFrame) -> DataFrame:
+    """Distinct non-NULL cards per merchant, counted in two aggregation steps.
+
+    Step 1 groups (merchant, card) pairs: the shuffle is keyed on both, so the
+    hot merchant's pairs spread over all tasks. Step 2 counts pairs per
+    merchant with map-side partial counts. This is exact and cheaper than a
+    HyperLogLog++ sketch per merchant, whose dense registers (~12 KB per
+    group at 1% error) would outweigh the pairs once merchants number in the
+    millions.
+    """
+    pairs = payments.where(F.col("merchant_id").isNotNull()).select("merchant_id", "card_id").distinct()
+    # a NULL card forms its own pair, so merchants paid only without a card keep a row; count() skips it
+    return pairs.groupBy("merchant_id").agg(F.count("card_id").cast("double").alias("distinct_cards"))
 
 
 def amount_quantiles_by_category(payments: DataFrame, merchants: DataFrame,

@@ -67,6 +67,11 @@ def replace_partitions(df: DataFrame, table: str, column: str, values: Iterable)
     values = sorted(set(values))
     if not values:
         return
+    if len(values) == 1:
+        replace_partition(df.where(df[column] == values[0]), table, column, values[0])
+        return
+    # the result is computed once and kept for the listing of dates and the write
+    df = df.persist()
     present = {r[0] for r in df.select(column).distinct().collect()}
     # one writer per partition value: a mart day is small, so this gives one file per day
     (df.repartition(column).write.mode("overwrite").options(**PARQUET_OPTIONS)
@@ -75,6 +80,7 @@ def replace_partitions(df: DataFrame, table: str, column: str, values: Iterable)
     for v in values:
         if v not in present:
             replace_partition(empty, table, column, v)
+    df.unpersist()
 
 
 def read_partitioned(spark: SparkSession, table: str, schema=None) -> DataFrame:

@@ -51,19 +51,22 @@ class AlertSinks:
 
 
 def write_alert_batch(batch: DataFrame, batch_id: int, sinks: AlertSinks) -> None:
-    """Write one micro-batch: rejected alerts, published records, stored alerts."""
-    alerts = detect_alerts(batch).withColumn("alert_id", alert_id())
+    """Write one micro-batch: rejected alerts, published records, stored alerts.
+
+    The batch is scored once and kept in memory for the three writes; if an
+    executor is lost, Spark recomputes the lost blocks from the batch input.
+    """
+    alerts = detect_alerts(batch).withColumn("alert_id", alert_id()).persist()
     accepted, rejected = split_valid_alerts(alerts)
     part = f"batch={batch_id:09d}"
     (rejected.select("topic_partition", "topic_offset", "transaction_id", "reasons", "ingested_at")
      .write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(f"{sinks.quarantine}/{part}"))
     stored = accepted.withColumn("created_at", store_time()).select(*ALERT_COLUMNS)
-    stored = stored.persist()
     (alert_records(stored).drop("alert_id")
      .repartition(TOPIC_PARTITIONS, "record_key")
      .write.mode("overwrite").json(f"{sinks.topic}/{part}"))
     stored.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(f"{sinks.store}/{part}")
-    stored.unpersist()
+    alerts.unpersist()
 
 
 def start_alert_stream(stream: DataFrame, sinks: AlertSinks, checkpoint: str,
