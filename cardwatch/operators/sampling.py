@@ -56,11 +56,15 @@ def dense_index(df: DataFrame, key: str = "id", name: str = "idx") -> DataFrame:
 
     A range-partitioned sort, then per-partition row counts (one small
     aggregate, one row per partition) give each partition its starting
-    offset. Equal input gives equal numbers whatever its partitioning.
+    offset. The sorted, numbered rows are checkpointed once, so the counts
+    and the numbering read the same rows. Equal input gives equal numbers
+    whatever its partitioning.
     """
     from pyspark.sql.window import Window
-    ordered = df.orderBy(key).withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id())
+
+    from cardwatch.plans.storage import materialize
+    ordered = materialize(df.orderBy(key).withColumn("_part", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id()))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     starts = counts.withColumn(
         "_start", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
