@@ -53,10 +53,16 @@ class AlertSinks:
 def write_alert_batch(batch: DataFrame, batch_id: int, sinks: AlertSinks) -> None:
     """Write one micro-batch: rejected alerts, published records, stored alerts.
 
-    The batch is scored once and kept in memory for the three writes; if an
-    executor is lost, Spark recomputes the lost blocks from the batch input.
+    The batch is kept in memory for the three writes (if an executor is
+    lost, Spark recomputes the lost blocks from the batch input). A batch
+    without records (the watermark-only batch) writes nothing: a replay of a
+    batch always sees the same records, so skipping keeps writes idempotent.
     """
-    alerts = detect_alerts(batch).withColumn("alert_id", alert_id()).persist()
+    batch = batch.persist()
+    if batch.isEmpty():
+        batch.unpersist()
+        return
+    alerts = detect_alerts(batch).withColumn("alert_id", alert_id())
     accepted, rejected = split_valid_alerts(alerts)
     part = f"batch={batch_id:09d}"
     (rejected.select("topic_partition", "topic_offset", "transaction_id", "reasons", "ingested_at")
@@ -66,7 +72,7 @@ def write_alert_batch(batch: DataFrame, batch_id: int, sinks: AlertSinks) -> Non
      .repartition(TOPIC_PARTITIONS, "record_key")
      .write.mode("overwrite").json(f"{sinks.topic}/{part}"))
     stored.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(f"{sinks.store}/{part}")
-    alerts.unpersist()
+    batch.unpersist()
 
 
 def start_alert_stream(stream: DataFrame, sinks: AlertSinks, checkpoint: str,

@@ -78,7 +78,9 @@ def start_replication_stream(spark: SparkSession, stream: DataFrame, root: str,
     store = ReplicaStore(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, batch_id)
+        # a batch without records (watermark-only) has nothing to apply
+        if not batch.isEmpty():
+            store.write_batch(batch, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             store.compact(batch_id)
 
