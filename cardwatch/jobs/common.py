@@ -29,5 +29,24 @@ def payments(spark: SparkSession, data_dir: str, columns: list[str] | None = Non
     return current_payments(table(spark, data_dir, "payment_stream"), columns)
 
 
+def payments_in_days(spark: SparkSession, data_dir: str, columns: list[str], first_day, last_day,
+                     replica_dir: str | None = None) -> DataFrame:
+    """Current payments, for jobs that only need some days of them.
+
+    With ``replica_dir`` (a payments table written by
+    ``plans.replication.write_payments_layout``, partitioned by
+    ``transaction_day``) only the partitions of the needed days are read;
+    otherwise the whole change log is resolved, since an update can move a
+    payment's date and the latest record must be found first.
+    """
+    if replica_dir is None:
+        return payments(spark, data_dir, columns)
+    from pyspark.sql import functions as F
+    replica = spark.read.parquet(replica_dir)
+    return (replica.where((F.col("transaction_day") >= F.lit(str(first_day)).cast("date"))
+                          & (F.col("transaction_day") <= F.lit(str(last_day)).cast("date")))
+            .select(*columns))
+
+
 def work_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return output_dir.rstrip("/") if output_dir else new_work_dir(spark, name)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.jobs.common import BACKFILL_FIRST, BACKFILL_LAST, DAILY_AS_OF, payments, table, work_dir
+from cardwatch.jobs.common import (
+    BACKFILL_FIRST, BACKFILL_LAST, DAILY_AS_OF, payments_in_days, table, work_dir,
+)
 from cardwatch.operators import marts
 from cardwatch.operators.marts import RunSpan
 from cardwatch.operators.replicas import refresh_dimension
@@ -31,13 +33,14 @@ def _summary(spark, data_dir, span, output_dir, clients=None, merchants=None, na
     return _mart_read(spark, path, marts.SUMMARY_COLUMNS, span)
 
 
-def _effectiveness(spark, data_dir, span, output_dir, cards=None, card_types=None, name="card_types"):
+def _effectiveness(spark, data_dir, span, output_dir, cards=None, card_types=None, name="card_types",
+                   replica_dir=None):
     out = work_dir(spark, output_dir, name)
     path = f"{out}/{daily.CARD_TYPE_MART}"
     alerts = table(spark, data_dir, "fraud_alerts")
     cards = cards if cards is not None else table(spark, data_dir, "cards")
     card_types = card_types if card_types is not None else table(spark, data_dir, "card_types")
-    pays = payments(spark, data_dir, MART_PAYMENT_COLUMNS)
+    pays = payments_in_days(spark, data_dir, MART_PAYMENT_COLUMNS, span.lo.date(), span.hi.date(), replica_dir)
     daily.run_effectiveness(alerts, pays, cards, card_types, path, span)
     return marts.order_effectiveness(_mart_read(spark, path, marts.EFFECTIVENESS_COLUMNS, span))
 
@@ -53,13 +56,15 @@ def daily_fraud_summary(spark: SparkSession, data_dir: str, as_of: str = DAILY_A
 
 
 def card_type_effectiveness(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_OF,
-                            output_dir: str | None = None) -> DataFrame:
+                            output_dir: str | None = None, replica_dir: str | None = None) -> DataFrame:
     """Trailing-day alerts against payment volume per card type.
 
     Replaces the run's analysis_date partition of the card-type mart and
-    returns it ordered by fraud ratio (descending), then card type.
+    returns it ordered by fraud ratio (descending), then card type. With
+    ``replica_dir`` the maintained payments replica is read (two day
+    partitions) instead of resolving the change log.
     """
-    return _effectiveness(spark, data_dir, RunSpan(as_of), output_dir)
+    return _effectiveness(spark, data_dir, RunSpan(as_of), output_dir, replica_dir=replica_dir)
 
 
 def daily_fraud_summary_backfill(spark: SparkSession, data_dir: str, first_as_of: str = BACKFILL_FIRST,
@@ -69,10 +74,11 @@ def daily_fraud_summary_backfill(spark: SparkSession, data_dir: str, first_as_of
 
 
 def card_type_effectiveness_backfill(spark: SparkSession, data_dir: str, first_as_of: str = BACKFILL_FIRST,
-                                     last_as_of: str = BACKFILL_LAST, output_dir: str | None = None) -> DataFrame:
+                                     last_as_of: str = BACKFILL_LAST, output_dir: str | None = None,
+                                     replica_dir: str | None = None) -> DataFrame:
     """The card-type mart rebuilt for every daily run of a span in one pass."""
     return _effectiveness(spark, data_dir, RunSpan.between(first_as_of, last_as_of), output_dir,
-                          name="card_types_backfill")
+                          name="card_types_backfill", replica_dir=replica_dir)
 
 
 def daily_fraud_summary_current_dims(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_OF,
@@ -99,10 +105,12 @@ def card_type_alert_stats(spark: SparkSession, data_dir: str, as_of: str = DAILY
                                        RunSpan(as_of))
 
 
-def card_type_volume(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_OF) -> DataFrame:
+def card_type_volume(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_OF,
+                     replica_dir: str | None = None) -> DataFrame:
     """Trailing-day current payments per card type (a count, any status)."""
-    return marts.card_type_volume(payments(spark, data_dir, MART_PAYMENT_COLUMNS), table(spark, data_dir, "cards"),
-                                  RunSpan(as_of))
+    span = RunSpan(as_of)
+    pays = payments_in_days(spark, data_dir, MART_PAYMENT_COLUMNS, span.lo.date(), span.hi.date(), replica_dir)
+    return marts.card_type_volume(pays, table(spark, data_dir, "cards"), span)
 
 
 def alert_load_daily(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_OF,

@@ -8,6 +8,7 @@ from cardwatch.jobs.common import payments, table, work_dir
 from cardwatch.operators import alerts as reports
 from cardwatch.operators import sketches
 from cardwatch.operators.encode import alert_records
+from cardwatch.operators.limits import daily_limit_breaches
 
 
 def enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +85,9 @@ def ingestion_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_merchants_approx(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k merchants with the most change records."""
     return sketches.heavy_merchants(table(spark, data_dir, "payment_stream"), k)
+
+
+def card_daily_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card days on which completed or pending current payments exceed the card's daily limit."""
+    return daily_limit_breaches(payments(spark, data_dir, ["id", "card_id", "amount", "transaction_date", "status"]),
+                                table(spark, data_dir, "cards"))

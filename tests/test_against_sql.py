@@ -52,6 +52,7 @@ JOBS = {
     "hourly_payment_profile": reports.hourly_payment_profile,
     "alert_replica_reconciliation": reports.alert_replica_reconciliation,
     "alert_device_context": reports.alert_device_context,
+    "card_daily_limit_breaches": reports.card_daily_limit_breaches,
     "live_alert_counts_by_hour": streams.live_alert_counts_by_hour,
     "id_pool": generation.id_pool,
     "seed_dimensions_if_empty": generation.seed_dimensions_if_empty,

@@ -156,3 +156,13 @@ def test_retention_cutoff_edges(spark, tmp_path):
     assert rewritten == [date(2025, 8, 19), date(2025, 8, 21)]
     left = sorted(r.country for r in read_partitioned(spark, path).collect())
     assert left == ["at", "null"]
+
+
+def test_card_mart_from_laid_out_replica_equals_log(spark, golden_dir, tmp_path):
+    from cardwatch.jobs.replicas import warehouse_layout_write
+    out = str(tmp_path / "layout")
+    warehouse_layout_write(spark, golden_dir, output_dir=out)
+    from_log = mart_jobs.card_type_effectiveness(spark, golden_dir, as_of=AS_OF).drop("created_at").collect()
+    from_replica = mart_jobs.card_type_effectiveness(spark, golden_dir, as_of=AS_OF,
+                                                     replica_dir=f"{out}/payments").drop("created_at").collect()
+    assert from_log == from_replica
