@@ -81,6 +81,17 @@ def in_window(col: Column, lo: datetime, hi: datetime) -> Column:
     return (col >= ntz(lo)) & (col < ntz(hi))
 
 
+def _micros_of_day(ts: Column) -> Column:
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return ((F.hour(ts) * 3600 + F.minute(ts) * 60).cast("decimal(20,6)") + seconds) * 1_000_000
+
+
 def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end`` for NTZ columns, zone independent."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from ``start`` to ``end`` for NTZ columns.
+
+    Built from calendar days and time of day, which are zone-less fields:
+    ``timestamp_diff`` would pass the values through the session time zone
+    and lose or gain an hour across a daylight-saving change.
+    """
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    return (days * 86_400_000_000 + (_micros_of_day(end) - _micros_of_day(start))).cast("long")

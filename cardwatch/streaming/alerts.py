@@ -38,8 +38,12 @@ def drop_copies(stream: DataFrame, horizon: str = DEFAULT_COPY_HORIZON) -> DataF
 
 
 def store_time(offset_hours: int = DEFAULT_OFFSET_HOURS):
-    """Current time as zone-less Moscow wall clock (the store's created_at)."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(f"+{offset_hours:02d}:00"),
+    """Current time as zone-less Moscow wall clock (the store's created_at).
+
+    The session's wall clock is converted from the session zone, so the
+    value does not depend on which zone the session runs in.
+    """
+    return F.convert_timezone(None, F.lit(f"+{offset_hours:02d}:00"),
                               F.current_timestamp().cast("timestamp_ntz"))
 
 

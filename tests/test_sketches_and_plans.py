@@ -129,3 +129,19 @@ def test_session_time_zone_changes_nothing(spark):
     assert before == after
     assert scored == scoring.score_payment_events(spark, d).where("night_time").count()
     assert all(r.text_back == r.transaction_date_text for r in after if r.parsed is not None)
+
+
+def test_run_index_ignores_daylight_saving(spark):
+    from datetime import datetime
+
+    from cardwatch.functions.timefmt import micros_between
+    rows = [(datetime(2026, 3, 8, 1, 30), datetime(2026, 3, 8, 3, 30)),
+            (datetime(2026, 10, 25, 0, 0), datetime(2026, 10, 26, 0, 0, 0, 250))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    for zone in ("UTC", "America/New_York", "Europe/Berlin"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got = [r[0] for r in df.select(micros_between(F.col("a"), F.col("b"))).collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == [2 * 3600 * 1_000_000, 86_400_000_000 + 250]
