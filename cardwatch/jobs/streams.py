@@ -14,7 +14,10 @@ from cardwatch.sources.schemas import ALERT_COLUMNS, PAYMENT_COLUMNS
 from cardwatch.sources.tables import read_table_stream
 from cardwatch.streaming.alerts import AlertSinks, start_alert_stream
 from cardwatch.streaming.live_counts import start_live_counts
-from cardwatch.streaming.replication import ReplicaStore, start_replication_stream
+from cardwatch.streaming.replication import (
+    ReplicaStore, dimension_replica, dimension_store, start_dimension_stream, start_replication_stream,
+)
+from cardwatch.sources.tables import read_table
 
 
 def alert_stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -44,3 +47,15 @@ def live_alert_counts_by_hour(spark: SparkSession, data_dir: str, output_dir: st
     stream = read_table_stream(spark, data_dir, "payment_stream", max_files_per_trigger)
     start_live_counts(stream, f"{out}/counts", f"{out}/checkpoint", available_now=True).awaitTermination()
     return spark.read.parquet(f"{out}/counts").select("event_hour", "alerts", "high_alerts", "total_amount")
+
+
+def card_replica_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                        max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
+    """Keep the cards replica current from the dimension feed read as a stream;
+    returns the replica (equal to the batch refresh on the same records)."""
+    out = work_dir(spark, output_dir, "card_stream")
+    stream = read_table_stream(spark, data_dir, "dimension_feed", max_files_per_trigger)
+    start_dimension_stream(spark, stream, "cards", f"{out}/replica", f"{out}/checkpoint", compact_every,
+                           available_now=True).awaitTermination()
+    store = dimension_store(spark, f"{out}/replica", "cards")
+    return dimension_replica(store, read_table(spark, data_dir, "cards"))

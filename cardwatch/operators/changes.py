@@ -45,6 +45,45 @@ def apply_changes(base: DataFrame, changes: DataFrame, key: str, seq: str,
     return untouched.unionByName(upserts)
 
 
+def unwrap(changes: DataFrame, columns: Sequence[str], key: str = "id",
+           drop_tombstones: bool = False) -> DataFrame:
+    """Flatten change envelopes to row states with a delete flag.
+
+    Envelopes have ``op`` ('r' snapshot, 'c' insert, 'u' update, 'd' delete),
+    ``seq``, ``key`` (a struct holding the key), ``before`` and ``after``
+    (row structs). Inserts and updates give the ``after`` row; a delete is
+    rewritten to its ``before`` row flagged ``__deleted``; a tombstone (no
+    value at all) keeps only the key from ``key`` and is flagged too, unless
+    ``drop_tombstones``.
+    """
+    op = F.col("op")
+    tombstone = op.isNull() & F.col("after").isNull() & F.col("before").isNull()
+    deleted = (op == "d") | tombstone
+    cols = []
+    for c in columns:
+        if c == key:
+            value = F.coalesce(F.col(f"after.{c}"), F.col(f"before.{c}"), F.col(f"key.{c}"))
+        else:
+            value = F.when(op == "d", F.col(f"before.{c}")).otherwise(F.col(f"after.{c}"))
+        cols.append(value.alias(c))
+    out = changes.select(F.col("seq"), *cols, deleted.alias("__deleted"))
+    return out.where(~tombstone) if drop_tombstones else out
+
+
+def with_defaults(df: DataFrame, defaults: dict, types: dict | None = None) -> DataFrame:
+    """Add columns that are absent, with their default value.
+
+    A column that is present keeps its values, NULLs included: a default
+    applies to an omitted column, never to an explicit NULL.
+    """
+    types = types or {}
+    missing = {c: (v if hasattr(v, "alias") else F.lit(v)) for c, v in defaults.items() if c not in df.columns}
+    for c in missing:
+        if c in types:
+            missing[c] = missing[c].cast(types[c])
+    return df.withColumns(missing) if missing else df
+
+
 def snapshot_changes(table: DataFrame, key: str = "id", limit: int | None = None) -> DataFrame:
     """Turn a table into snapshot change records (op 'r', seq = -1 - id).
 

@@ -29,11 +29,15 @@ DEFAULT_COPY_HORIZON = "14 days"
 TOPIC_PARTITIONS = 3
 
 
-def drop_copies(stream: DataFrame, horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
-    """Drop redelivered copies of a record with bounded state."""
+def drop_copies(stream: DataFrame, horizon: str = DEFAULT_COPY_HORIZON, keys=None) -> DataFrame:
+    """Drop redelivered copies of a record with bounded state.
+
+    ``keys`` identify a record (by default the payment log's partition and
+    offset); the arrival time joins them so the watermark can evict state.
+    """
     return (stream.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
             .withWatermark("_arrival", horizon)
-            .dropDuplicates(RECORD_KEY + ["_arrival"])
+            .dropDuplicates(list(keys or RECORD_KEY) + ["_arrival"])
             .drop("_arrival"))
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwatch.plans.replication import STATE_COLUMNS, apply_batch, resolve_state, state_to_replica
+from cardwatch.operators.changes import latest_per_key
+from cardwatch.plans.replication import STATE_COLUMNS, apply_batch, state_to_replica
 from cardwatch.plans.storage import write_parquet
 from cardwatch.streaming.alerts import drop_copies
 
@@ -30,13 +31,27 @@ def _read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 class ReplicaStore:
-    """Folder layout of a streamed replica: compacted copies plus change batches."""
+    """Folder layout of a streamed replica: compacted copies plus change batches.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``columns`` are the state columns (key, sequence, delete marker, values);
+    ``prepare`` turns one micro-batch of raw records into state rows. The
+    defaults are those of the payments replica.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, columns=None, key: str = "id",
+                 seq: str = "topic_offset", prepare=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.changes = f"{self.root}/changes"
         self.compacted = f"{self.root}/compacted"
+        self.columns = list(columns or STATE_COLUMNS)
+        self.key = key
+        self.seq = seq
+        self.prepare = prepare or (lambda batch: apply_batch(None, batch))
+
+    def _resolve(self, df: DataFrame) -> DataFrame:
+        payload = [c for c in self.columns if c not in (self.key, self.seq)]
+        return latest_per_key(df.select(*self.columns), [self.key], self.seq, payload).select(*self.columns)
 
     def state(self) -> DataFrame | None:
         """Current state: the latest compacted copy plus every newer change batch.
@@ -53,10 +68,10 @@ class ReplicaStore:
             parts.append(changes.where(F.col("batch") > latest) if latest is not None else changes)
         if not parts:
             return None
-        merged = parts[0].select(*STATE_COLUMNS)
+        merged = parts[0].select(*self.columns)
         for p in parts[1:]:
-            merged = merged.unionByName(p.select(*STATE_COLUMNS))
-        return resolve_state(merged)
+            merged = merged.unionByName(p.select(*self.columns))
+        return self._resolve(merged)
 
     def replica(self) -> DataFrame:
         state = self.state()
@@ -65,7 +80,7 @@ class ReplicaStore:
         return state_to_replica(state)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        write_parquet(apply_batch(None, batch), f"{self.changes}/batch={batch_id}")
+        write_parquet(self._resolve(self.prepare(batch)), f"{self.changes}/batch={batch_id}")
 
     def compact(self, batch_id: int) -> None:
         state = self.state()
@@ -74,8 +89,9 @@ class ReplicaStore:
 
 
 def start_replication_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                             compact_every: int = 10, available_now: bool = False) -> StreamingQuery:
-    store = ReplicaStore(spark, root)
+                             compact_every: int = 10, available_now: bool = False,
+                             store: ReplicaStore | None = None, copy_keys=None) -> StreamingQuery:
+    store = store or ReplicaStore(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # a batch without records (watermark-only) has nothing to apply
@@ -84,9 +100,41 @@ def start_replication_stream(spark: SparkSession, stream: DataFrame, root: str,
         if compact_every and (batch_id + 1) % compact_every == 0:
             store.compact(batch_id)
 
-    writer = (drop_copies(stream).writeStream
+    writer = (drop_copies(stream, keys=copy_keys).writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(handle))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def dimension_store(spark: SparkSession, root: str, table: str) -> ReplicaStore:
+    """A replica store for one dimension of the change feed."""
+    from cardwatch.sources.feed import FEED_TABLES, decode_feed
+    names = FEED_TABLES[table].names
+    columns = ["id", "topic_offset", "is_deleted"] + names[1:]
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        decoded, _ = decode_feed(batch, table)
+        return decoded.where(F.col("id").isNotNull()).select(*columns)
+
+    return ReplicaStore(spark, root, columns=columns, prepare=prepare)
+
+
+def start_dimension_stream(spark: SparkSession, feed_stream: DataFrame, table: str, root: str,
+                           checkpoint: str, compact_every: int = 10,
+                           available_now: bool = False) -> StreamingQuery:
+    """Keep one dimension's changes current from the feed stream (one query per table)."""
+    from cardwatch.sources.feed import FEED_RECORD_KEY
+    return start_replication_stream(spark, feed_stream, root, checkpoint, compact_every, available_now,
+                                    store=dimension_store(spark, root, table), copy_keys=FEED_RECORD_KEY)
+
+
+def dimension_replica(store: ReplicaStore, base: DataFrame) -> DataFrame:
+    """The dimension table: base rows without changes plus the latest live changes."""
+    state = store.state()
+    names = [c for c in store.columns if c not in ("topic_offset", "is_deleted")]
+    if state is None:
+        return base.select(*names)
+    untouched = base.select(*names).join(state.select("id"), "id", "left_anti")
+    return untouched.unionByName(state.where(~F.col("is_deleted")).select(*names))

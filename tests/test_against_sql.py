@@ -53,6 +53,7 @@ JOBS = {
     "alert_replica_reconciliation": reports.alert_replica_reconciliation,
     "alert_device_context": reports.alert_device_context,
     "card_daily_limit_breaches": reports.card_daily_limit_breaches,
+    "card_replica_stream": streams.card_replica_stream,
     "live_alert_counts_by_hour": streams.live_alert_counts_by_hour,
     "id_pool": generation.id_pool,
     "seed_dimensions_if_empty": generation.seed_dimensions_if_empty,

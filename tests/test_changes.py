@@ -106,3 +106,18 @@ def test_replayed_old_record_cannot_revive_a_delete(spark):
     state = apply_batch(state, frame(spark, "payment_stream", [insert]))
     assert state_to_replica(state).count() == 0
     assert state.where(F.col("id") == 9).first().is_deleted
+
+
+def test_unwrap_rewrites_deletes_and_keeps_tombstones(spark):
+    from cardwatch.operators.changes import unwrap, with_defaults
+    schema = ("op string, seq long, key struct<id:long>, before struct<id:long,v:string>, "
+              "after struct<id:long,v:string>")
+    rows = [("c", 1, (1,), None, (1, "A")), ("u", 2, (1,), (1, "A"), (1, "B")),
+            ("d", 3, (1,), (1, "B"), None), (None, 4, (1,), None, None)]
+    flat = unwrap(spark.createDataFrame(rows, schema), ["id", "v"]).orderBy("seq").collect()
+    assert [(r.seq, r.id, r.v, r["__deleted"]) for r in flat] == [
+        (1, 1, "A", False), (2, 1, "B", False), (3, 1, "B", True), (4, 1, None, True)]
+    assert unwrap(spark.createDataFrame(rows, schema), ["id", "v"], drop_tombstones=True).count() == 3
+    df = spark.createDataFrame([(1, None)], "id long, currency string")
+    out = with_defaults(df, {"currency": "RUB", "status": "completed"}).first()
+    assert (out.currency, out.status) == (None, "completed")
