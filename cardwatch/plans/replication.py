@@ -9,6 +9,8 @@ new folder, never the folder it reads.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,19 +50,21 @@ def replicate_in_daily_batches(spark: SparkSession, log: DataFrame, work_dir: st
     Returns the folder of the last compacted copy.
     """
     days = [r[0] for r in log.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()]
+    state_schema = conform_payments(log).select(*STATE_COLUMNS).schema
     state_path = None
     for i, day in enumerate(days):
         lo = ntz(f"{day} 00:00:00")
-        hi = ntz(f"{day} 00:00:00") + F.make_dt_interval(days=F.lit(1))
+        hi = ntz(f"{day + timedelta(days=1)} 00:00:00")
         batch = log.where((F.col("ingested_at") >= lo) & (F.col("ingested_at") < hi))
-        previous = spark.read.parquet(state_path) if state_path else None
+        # the declared schema spares a footer scan of the previous copy
+        previous = spark.read.schema(state_schema).parquet(state_path) if state_path else None
         state = apply_batch(previous, batch)
         path = f"{work_dir}/compacted/day={i:05d}"
         write_parquet(state, path)
         state_path = path
     if state_path is None:
         state_path = f"{work_dir}/compacted/empty"
-        write_parquet(spark.createDataFrame([], conform_payments(log).select(*STATE_COLUMNS).schema), state_path)
+        write_parquet(spark.createDataFrame([], state_schema), state_path)
     return state_path
 
 
