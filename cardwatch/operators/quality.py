@@ -33,10 +33,18 @@ def duplicate_keys(tables: dict[str, DataFrame], checks: Iterable[tuple[str, str
 
 def orphan_rows(child: DataFrame, child_table: str, fk: str, parent: DataFrame,
                 parent_key: str = "id", child_key: str = "id") -> DataFrame:
-    """Rows whose non-NULL foreign key matches no parent row (left anti-join)."""
+    """Rows whose non-NULL foreign key matches no parent row.
+
+    The missing keys are found on the distinct key values first (a hot key
+    such as the marketplace merchant collapses map-side), then the child
+    rows are semi-joined to that small set, which adaptive execution
+    broadcasts when it is small.
+    """
     parents = parent.select(F.col(parent_key).alias(fk)).where(F.col(fk).isNotNull())
+    referenced = child.select(fk).where(F.col(fk).isNotNull()).distinct()
+    missing = referenced.join(parents, fk, "left_anti")
     return (child.where(F.col(fk).isNotNull())
-            .join(parents, fk, "left_anti")
+            .join(missing, fk, "left_semi")
             .select(F.lit(child_table).alias("child_table"), F.lit(fk).alias("fk_column"),
                     F.col(child_key).alias("child_id"), F.col(fk).cast("bigint").alias("missing_value")))
 

@@ -166,3 +166,23 @@ def test_card_mart_from_laid_out_replica_equals_log(spark, golden_dir, tmp_path)
     from_replica = mart_jobs.card_type_effectiveness(spark, golden_dir, as_of=AS_OF,
                                                      replica_dir=f"{out}/payments").drop("created_at").collect()
     assert from_log == from_replica
+
+
+def test_daily_run_loads_builds_and_is_rerun_safe(spark, golden_dir, tmp_path):
+    from cardwatch.jobs.common import payments, table
+    from cardwatch.plans.daily import read_warehouse_alerts, run_daily
+    from cardwatch.plans.storage import read_partitioned
+    tables = {n: table(spark, golden_dir, n) for n in ("fraud_alerts", "bank_clients", "merchants", "cards",
+                                                        "card_types")}
+    tables["payments"] = payments(spark, golden_dir)
+    warehouse = str(tmp_path / "wh")
+    paths = run_daily(spark, tables, warehouse, AS_OF)
+    first = (read_warehouse_alerts(spark, paths["alerts"]).count(),
+             read_partitioned(spark, paths["daily_fraud_summary"]).count(),
+             read_partitioned(spark, paths["card_type_fraud_effectiveness"]).count())
+    run_daily(spark, tables, warehouse, AS_OF)
+    second = (read_warehouse_alerts(spark, paths["alerts"]).count(),
+              read_partitioned(spark, paths["daily_fraud_summary"]).count(),
+              read_partitioned(spark, paths["card_type_fraud_effectiveness"]).count())
+    assert first == second
+    assert first[1:] == (2, 4)
