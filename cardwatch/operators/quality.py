@@ -63,3 +63,14 @@ def count_and_mark(df: DataFrame, table_name: str, id_col: str = "id") -> DataFr
 
 def table_counts(tables: Iterable[tuple[str, DataFrame, str]]) -> DataFrame:
     return _union([count_and_mark(df, name, col) for name, df, col in tables])
+
+
+class DataQualityError(ValueError):
+    """A data-quality report that must be empty returned rows."""
+
+
+def require_empty(report: DataFrame, what: str, sample: int = 5) -> None:
+    """Fail a load when a check returns rows (only a small sample reaches the driver)."""
+    rows = report.limit(sample).collect()
+    if rows:
+        raise DataQualityError(f"{what}: check failed, e.g. {[r.asDict() for r in rows]}")

@@ -121,3 +121,23 @@ def test_unwrap_rewrites_deletes_and_keeps_tombstones(spark):
     df = spark.createDataFrame([(1, None)], "id long, currency string")
     out = with_defaults(df, {"currency": "RUB", "status": "completed"}).first()
     assert (out.currency, out.status) == (None, "completed")
+
+
+def test_declared_schema_refuses_unknown_columns(spark):
+    from cardwatch.sources.schemas import PAYMENTS
+    from cardwatch.sources.tables import conform
+    df = spark.createDataFrame([(1, "x")], "id long, surprise string")
+    with pytest.raises(ValueError, match="surprise"):
+        conform(df, PAYMENTS)
+    ok = conform(spark.createDataFrame([(1,)], "id int"), PAYMENTS)
+    assert ok.columns == [f.name for f in PAYMENTS.fields] and dict(ok.dtypes)["id"] == "bigint"
+
+
+def test_duplicate_keys_flag_the_load(spark):
+    from cardwatch.operators.quality import DataQualityError, duplicate_keys, require_empty
+    cards = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (3, None)], "id long, card_number string")
+    report = duplicate_keys({"cards": cards}, [("cards", "id"), ("cards", "card_number")])
+    assert [(r.key_column, r.key_value, r.occurrences) for r in report.collect()] == [("id", "1", 2)]
+    with pytest.raises(DataQualityError):
+        require_empty(report, "unique keys")
+    require_empty(report.limit(0), "unique keys")
