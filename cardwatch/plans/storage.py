@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 PARQUET_OPTIONS = {"compression": "zstd"}
@@ -61,9 +62,19 @@ def replace_partition(df: DataFrame, table: str, column: str, value) -> None:
     write_parquet(df.drop(column), partition_path(table, column, value), mode="overwrite")
 
 
+def existing_partitions(spark: SparkSession, table: str, column: str) -> set[str]:
+    """Partition values present in a table folder, from its file listing (no job)."""
+    try:
+        files = spark.read.parquet(table).inputFiles()
+    except AnalysisException:
+        return set()
+    marker = f"/{column}="
+    return {f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f}
+
+
 def replace_partitions(df: DataFrame, table: str, column: str, values: Iterable) -> None:
     """Replace the named partitions: those with rows in one dynamic-overwrite
-    write, those left without rows by writing them empty."""
+    write; those left without rows are written empty if they exist."""
     values = sorted(set(values))
     if not values:
         return
@@ -73,12 +84,14 @@ def replace_partitions(df: DataFrame, table: str, column: str, values: Iterable)
     # the result is computed once and kept for the listing of dates and the write
     df = df.persist()
     present = {r[0] for r in df.select(column).distinct().collect()}
+    stale_before = existing_partitions(df.sparkSession, table, column)
     # one writer per partition value: a mart day is small, so this gives one file per day
     (df.repartition(column).write.mode("overwrite").options(**PARQUET_OPTIONS)
      .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table))
+    stale = stale_before
     empty = df.limit(0)
     for v in values:
-        if v not in present:
+        if v not in present and str(v) in stale:
             replace_partition(empty, table, column, v)
     df.unpersist()
 

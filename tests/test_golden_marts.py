@@ -186,3 +186,14 @@ def test_daily_run_loads_builds_and_is_rerun_safe(spark, golden_dir, tmp_path):
               read_partitioned(spark, paths["card_type_fraud_effectiveness"]).count())
     assert first == second
     assert first[1:] == (2, 4)
+
+
+def test_span_rewrite_clears_days_that_lost_their_rows(spark, tmp_path):
+    from cardwatch.plans.storage import read_partitioned, replace_partitions
+    path = str(tmp_path / "mart")
+    old = spark.createDataFrame([(date(2026, 1, d), "old") for d in (1, 2, 3, 5)], "analysis_date date, v string")
+    replace_partitions(old, path, "analysis_date", [date(2026, 1, d) for d in (1, 2, 3, 5)])
+    new = spark.createDataFrame([(date(2026, 1, 2), "new")], "analysis_date date, v string")
+    replace_partitions(new, path, "analysis_date", [date(2026, 1, d) for d in (1, 2, 3, 4)])
+    got = sorted((r.analysis_date.day, r.v) for r in read_partitioned(spark, path).collect())
+    assert got == [(2, "new"), (5, "old")]
