@@ -84,9 +84,9 @@ def _refresh(spark: SparkSession, data_dir: str, replica: str, feed_table: str,
              output_dir: str | None) -> DataFrame:
     feed = table(spark, data_dir, "dimension_feed")
     out = work_dir(spark, output_dir, f"{feed_table}_refresh")
-    _, quarantine = decode_feed(feed, feed_table)
+    decoded, quarantine = decode_feed(feed, feed_table)
     write_parquet(quarantine, f"{out}/quarantine")
-    refreshed = refresh_dimension(table(spark, data_dir, replica), feed, feed_table)
+    refreshed = refresh_dimension(table(spark, data_dir, replica), feed, feed_table, decoded)
     return refreshed.select(*FEED_TABLES[feed_table].names)
 
 

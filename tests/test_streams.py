@@ -75,3 +75,54 @@ def test_live_counts_match_batch_counts(spark, tmp_path):
     live = streams.live_alert_counts_by_hour(spark, src, output_dir=out, max_files_per_trigger=1)
     batch = hourly_alert_counts(distinct_records(frame(spark, "payment_stream", rows)))
     assert bag(live.collect()) == bag(batch.select(*live.columns).collect())
+
+
+FEED_SCHEMA = pa.schema([
+    ("topic", pa.string()), ("topic_partition", pa.int32()), ("topic_offset", pa.int64()),
+    ("record_key", pa.string()), ("record_value", pa.string()), ("ingested_at", pa.timestamp("us")),
+])
+
+
+def test_dimension_stream_with_restart_equals_batch_refresh(spark, tmp_path):
+    import json
+    from datetime import datetime, timedelta
+
+    from cardwatch.operators.replicas import refresh_dimension
+    from cardwatch.streaming.replication import dimension_replica, dimension_store, start_dimension_stream
+    from cardwatch.sources.tables import read_table_stream
+    t0 = datetime(2026, 6, 1)
+    # made-up card_types feed: updates, a delete with tombstone, a cut-off value and a copy
+    values = [
+        (1, json.dumps({"id": 1, "card_type": "debit", "max_limit": "100.00", "__deleted": "false"})),
+        (7, json.dumps({"id": 7, "card_type": "new type", "__deleted": "false"})),
+        (1, json.dumps({"id": 1, "card_type": "debit", "max_limit": None, "currency": "USD",
+                        "__deleted": "false"})),
+        (2, json.dumps({"id": 2, "card_type": "credit", "__deleted": "true"})),
+        (2, None),
+        (3, '{"id":3,"card_type":"prem'),
+    ]
+    rows = [("core.public.card_types", 0, k, json.dumps({"id": i}), v, t0 + timedelta(hours=k))
+            for k, (i, v) in enumerate(values)]
+    rows.append(rows[1])
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    os.makedirs(src)
+
+    def write(part, name):
+        table = pa.Table.from_pylist([dict(zip(FEED_SCHEMA.names, r)) for r in part], FEED_SCHEMA)
+        pq.write_table(table, os.path.join(src, f"dimension_feed-{name}.parquet"))
+
+    def run():
+        stream = read_table_stream(spark, src, "dimension_feed", 1)
+        start_dimension_stream(spark, stream, "card_types", f"{out}/replica", f"{out}/checkpoint", 2,
+                               available_now=True).awaitTermination()
+
+    base = frame(spark, "card_types", [(1, "debit", None, "RUB"), (2, "credit", None, "RUB"),
+                                       (3, "premium", None, "RUB")])
+    write(rows[:3], "a")
+    run()
+    write(rows[3:], "b")
+    run()
+    streamed = dimension_replica(dimension_store(spark, f"{out}/replica", "card_types"), base)
+    batch = refresh_dimension(base, frame(spark, "dimension_feed", rows), "card_types")
+    assert bag(streamed.collect()) == bag(batch.select(*streamed.columns).collect())
+    assert sorted(r.id for r in streamed.collect()) == [1, 3, 7]
