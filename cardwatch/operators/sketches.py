@@ -62,23 +62,36 @@ def ingestion_lag_percentiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY)
                     F.col("_q")[1].alias("p99_lag")))
 
 
-def heavy_merchants(log: DataFrame, k: int = 10, candidates: int = 50) -> DataFrame:
-    """The k merchants with the most distinct change records.
-
-    Exactly de-duplicating the whole log would shuffle every record. Instead:
-    1. raw rows are counted per merchant with map-side combining only (no row
-       shuffle); a raw count bounds the distinct count from above, and copies
-       are rare, so the ``candidates`` merchants with the largest raw counts
-       contain every heavy merchant;
-    2. only the candidates' records are de-duplicated and counted, with the
-       candidate list broadcast (its size is bounded by ``candidates``).
-    Every returned count is exact for its merchant.
+def heavy_merchants(log: DataFrame, k: int = 10) -> DataFrame:
+    """The k merchants with the most distinct change records, counted exactly
+    for the merchants that can be in the top k and for no other.
+
+    1. Raw rows are counted per merchant with map-side combining only (no row
+       shuffle). A raw count bounds the distinct count from above.
+    2. The k merchants with the largest raw counts are counted exactly; the
+       smallest of those exact counts, ``floor``, is at most the true k-th
+       largest count.
+    3. A merchant whose raw count is below ``floor`` cannot be in the top k,
+       so only merchants with a raw count of at least ``floor`` (usually
+       little more than k) have their records de-duplicated and counted.
     """
     keyed = log.where(F.col("merchant_id").isNotNull()).select(*RECORD_KEY, "merchant_id")
-    top = (keyed.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("raw"))
-           .orderBy(F.col("raw").desc(), F.col("merchant_id")).limit(max(candidates, 5 * k))
-           .select("merchant_id"))
-    exact = (keyed.join(F.broadcast(top), "merchant_id")
-             .dropDuplicates(RECORD_KEY)
-             .groupBy("merchant_id").agg(F.count(F.lit(1)).cast("double").alias("records")))
-    return exact.orderBy(F.col("records").desc(), F.col("merchant_id")).limit(k)
+    raw = keyed.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("raw")).persist()
+
+    def exact_counts(merchants: DataFrame) -> DataFrame:
+        return (keyed.join(merchants.select("merchant_id"), "merchant_id", "left_semi")
+                .dropDuplicates(RECORD_KEY)
+                .groupBy("merchant_id").agg(F.count(F.lit(1)).alias("records")))
+
+    first = raw.orderBy(F.col("raw").desc(), F.col("merchant_id")).limit(k)
+    floor_row = exact_counts(first).agg(F.min("records"), F.count(F.lit(1))).first()
+    if floor_row[1] < k:
+        floor = 0
+    else:
+        floor = int(floor_row[0])
+    candidates = raw.where(F.col("raw") >= F.lit(floor))
+    result = (exact_counts(candidates)
+              .select("merchant_id", F.col("records").cast("double").alias("records"))
+              .orderBy(F.col("records").desc(), F.col("merchant_id")).limit(k))
+    raw.unpersist()
+    return result
