@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what a job returns.
+"""SQL (DuckDB dialect) that states independently what a job returns.
 
 Each ``<job>.sql`` file beside the job modules computes the job's result over
 views named after the tables; tests compare the Spark job with it.

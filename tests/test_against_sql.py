@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as that SQL in DuckDB."""
+"""Each job that has an SQL statement of its result gives the same rows as that SQL in DuckDB."""
 
 from __future__ import annotations
 
