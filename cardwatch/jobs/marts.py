@@ -12,7 +12,7 @@ from cardwatch.operators import marts
 from cardwatch.operators.marts import RunSpan
 from cardwatch.operators.replicas import refresh_dimension
 from cardwatch.plans import daily
-from cardwatch.plans.storage import read_partitioned
+from cardwatch.plans.storage import read_partitioned, write_parquet
 
 MART_PAYMENT_COLUMNS = ["id", "card_id", "transaction_date"]
 
@@ -81,22 +81,32 @@ def card_type_effectiveness_backfill(spark: SparkSession, data_dir: str, first_a
                           name="card_types_backfill", replica_dir=replica_dir)
 
 
+def _refreshed(spark: SparkSession, data_dir: str, out: str, replica: str, feed_table: str) -> DataFrame:
+    """Refresh a dimension replica from the feed, write it, and read it back."""
+    feed = table(spark, data_dir, "dimension_feed")
+    path = f"{out}/{replica}"
+    write_parquet(refresh_dimension(table(spark, data_dir, replica), feed, feed_table), path)
+    return spark.read.parquet(path)
+
+
 def daily_fraud_summary_current_dims(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_OF,
                                      output_dir: str | None = None) -> DataFrame:
-    """The summary mart against clients and merchants refreshed from the feed."""
-    feed = table(spark, data_dir, "dimension_feed")
-    clients = refresh_dimension(table(spark, data_dir, "bank_clients"), feed, "clients")
-    merchants = refresh_dimension(table(spark, data_dir, "merchants"), feed, "merchants")
-    return _summary(spark, data_dir, RunSpan(as_of), output_dir, clients, merchants, name="summary_current")
+    """The summary mart against clients and merchants refreshed from the feed
+    (the refreshed replicas are written first, then the mart is built)."""
+    out = work_dir(spark, output_dir, "summary_current")
+    clients = _refreshed(spark, data_dir, out, "bank_clients", "clients")
+    merchants = _refreshed(spark, data_dir, out, "merchants", "merchants")
+    return _summary(spark, data_dir, RunSpan(as_of), out, clients, merchants)
 
 
 def card_type_effectiveness_current_dims(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_OF,
                                          output_dir: str | None = None) -> DataFrame:
-    """The card-type mart against cards and card types refreshed from the feed."""
-    feed = table(spark, data_dir, "dimension_feed")
-    cards = refresh_dimension(table(spark, data_dir, "cards"), feed, "cards")
-    card_types = refresh_dimension(table(spark, data_dir, "card_types"), feed, "card_types")
-    return _effectiveness(spark, data_dir, RunSpan(as_of), output_dir, cards, card_types, name="card_types_current")
+    """The card-type mart against cards and card types refreshed from the feed
+    (the refreshed replicas are written first, then the mart is built)."""
+    out = work_dir(spark, output_dir, "card_types_current")
+    cards = _refreshed(spark, data_dir, out, "cards", "cards")
+    card_types = _refreshed(spark, data_dir, out, "card_types", "card_types")
+    return _effectiveness(spark, data_dir, RunSpan(as_of), out, cards, card_types)
 
 
 def card_type_alert_stats(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_OF) -> DataFrame:

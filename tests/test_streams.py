@@ -126,3 +126,20 @@ def test_dimension_stream_with_restart_equals_batch_refresh(spark, tmp_path):
     batch = refresh_dimension(base, frame(spark, "dimension_feed", rows), "card_types")
     assert bag(streamed.collect()) == bag(batch.select(*streamed.columns).collect())
     assert sorted(r.id for r in streamed.collect()) == [1, 3, 7]
+
+
+def test_stream_can_start_at_the_latest_position(spark, tmp_path):
+    from datetime import datetime
+
+    from cardwatch.sources.tables import read_table_stream
+    rows = sorted(payment_log(20, seed=9), key=lambda r: r[-1])
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    write_chunks(src, rows, 0, len(rows), 50)
+    start = rows[len(rows) // 2][-1]
+    stream = read_table_stream(spark, src, "payment_stream", start_after=start)
+    q = (stream.writeStream.format("memory").queryName("late_start")
+         .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT count(*) FROM late_start").first()[0]
+    assert got == sum(1 for r in rows if r[-1] > start) and isinstance(start, datetime)
