@@ -34,11 +34,30 @@ def state_to_replica(state: DataFrame) -> DataFrame:
     return state.where(~F.col("is_deleted")).select(*PAYMENT_COLUMNS)
 
 
+def merge_states(previous_state: DataFrame, changes: DataFrame, key: str = "id",
+                 resolve=None) -> DataFrame:
+    """Merge resolved changes into a previous state, touching only changed keys.
+
+    Keys without changes pass through by an anti-join; only the previous rows
+    of changed keys (a semi-join) are resolved again together with the
+    changes. Both joins are against the changed keys, which adaptive
+    execution broadcasts when a batch is small, so the previous state is
+    scanned but not shuffled.
+    """
+    resolve = resolve or resolve_state
+    touched = changes.select(key).distinct()
+    columns = changes.columns
+    untouched = previous_state.select(*columns).join(touched, key, "left_anti")
+    rechecked = previous_state.select(*columns).join(touched, key, "left_semi")
+    return untouched.unionByName(resolve(rechecked.unionByName(changes)).select(*columns))
+
+
 def apply_batch(previous_state: DataFrame | None, batch_log: DataFrame) -> DataFrame:
     """New compacted state: the previous state merged with a batch of records."""
-    batch = conform_payments(batch_log).select(*STATE_COLUMNS)
-    merged = batch if previous_state is None else previous_state.select(*STATE_COLUMNS).unionByName(batch)
-    return resolve_state(merged)
+    batch = resolve_state(conform_payments(batch_log).select(*STATE_COLUMNS)).select(*STATE_COLUMNS)
+    if previous_state is None:
+        return batch
+    return merge_states(previous_state, batch)
 
 
 def replicate_in_daily_batches(spark: SparkSession, log: DataFrame, work_dir: str) -> str:

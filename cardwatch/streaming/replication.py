@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.operators.changes import latest_per_key
-from cardwatch.plans.replication import STATE_COLUMNS, apply_batch, state_to_replica
+from cardwatch.plans.replication import STATE_COLUMNS, apply_batch, merge_states, state_to_replica
 from cardwatch.plans.storage import write_parquet
 from cardwatch.streaming.alerts import drop_copies
 
@@ -57,21 +57,21 @@ class ReplicaStore:
         """Current state: the latest compacted copy plus every newer change batch.
 
         Both tables are partitioned by batch id, so the filters prune folders.
+        The newer changes are resolved among themselves, then merged into the
+        compacted copy touching only the keys they change.
         """
         compacted = _read_batches(self.spark, self.compacted)
         latest = compacted.agg(F.max("batch")).first()[0] if compacted is not None else None
-        parts = []
-        if latest is not None:
-            parts.append(compacted.where(F.col("batch") == latest))
+        base = compacted.where(F.col("batch") == latest).select(*self.columns) if latest is not None else None
         changes = _read_batches(self.spark, self.changes)
-        if changes is not None:
-            parts.append(changes.where(F.col("batch") > latest) if latest is not None else changes)
-        if not parts:
-            return None
-        merged = parts[0].select(*self.columns)
-        for p in parts[1:]:
-            merged = merged.unionByName(p.select(*self.columns))
-        return self._resolve(merged)
+        if changes is not None and latest is not None:
+            changes = changes.where(F.col("batch") > latest)
+        if changes is None:
+            return base
+        newer = self._resolve(changes.select(*self.columns))
+        if base is None:
+            return newer
+        return merge_states(base, newer, self.key, self._resolve)
 
     def replica(self) -> DataFrame:
         state = self.state()
