@@ -145,3 +145,19 @@ def test_run_index_ignores_daylight_saving(spark):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         assert got == [2 * 3600 * 1_000_000, 86_400_000_000 + 250]
+
+
+def test_small_batch_merge_does_not_shuffle_the_replica(spark):
+    from cardwatch.plans.replication import STATE_COLUMNS, apply_batch
+    from tests.helpers import frame
+    from tests.test_changes import payment_log
+    big = apply_batch(None, frame(spark, "payment_stream", payment_log(2000, seed=4)))
+    big = big.select(*STATE_COLUMNS).persist()
+    big.count()
+    merged = apply_batch(big, frame(spark, "payment_stream", payment_log(5, seed=8)))
+    merged.collect()
+    final = merged._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert "BroadcastHashJoin" in final
+    assert "LeftAnti" in final and "LeftSemi" in final
+    big.unpersist()
