@@ -161,3 +161,15 @@ def test_small_batch_merge_does_not_shuffle_the_replica(spark):
     assert "BroadcastHashJoin" in final
     assert "LeftAnti" in final and "LeftSemi" in final
     big.unpersist()
+
+
+def test_laid_out_replica_colocates_clients(spark, tmp_path):
+    from cardwatch.jobs.replicas import warehouse_layout_write
+    name = "payments_layout_check"
+    back = warehouse_layout_write(spark, folder("sf0.001"), output_dir=str(tmp_path / "layout"), table_name=name)
+    assert back.count() == replicas.payment_replication(spark, folder("sf0.001")).count()
+    per_client = spark.table(name).groupBy("client_id").count()
+    assert "Exchange" not in plan_text(per_client)
+    files = spark.read.parquet(str(tmp_path / "layout" / "payments")).inputFiles()
+    assert all(".zstd." in f for f in files)
+    assert any("transaction_day=__HIVE_DEFAULT_PARTITION__" in f for f in files)
