@@ -84,11 +84,10 @@ def replace_partitions(df: DataFrame, table: str, column: str, values: Iterable)
     # the result is computed once and kept for the listing of dates and the write
     df = df.persist()
     present = {r[0] for r in df.select(column).distinct().collect()}
-    stale_before = existing_partitions(df.sparkSession, table, column)
+    stale = existing_partitions(df.sparkSession, table, column)
     # one writer per partition value: a mart day is small, so this gives one file per day
     (df.repartition(column).write.mode("overwrite").options(**PARQUET_OPTIONS)
      .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table))
-    stale = stale_before
     empty = df.limit(0)
     for v in values:
         if v not in present and str(v) in stale:
