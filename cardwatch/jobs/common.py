@@ -24,8 +24,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def payments(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Current payments resolved from the payment change log."""
+def payments(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+             replica_dir: str | None = None) -> DataFrame:
+    """Current payments: read from a maintained replica (``replica_dir``, as
+    written by the replication jobs) or resolved from the whole change log."""
+    if replica_dir is not None:
+        from cardwatch.sources.schemas import PAYMENT_COLUMNS
+        return spark.read.parquet(replica_dir).select(*(columns or PAYMENT_COLUMNS))
     return current_payments(table(spark, data_dir, "payment_stream"), columns)
 
 

@@ -28,9 +28,9 @@ def alert_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alert_status_daily(table(spark, data_dir, "fraud_alerts"))
 
 
-def merchant_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_alert_rate(spark: SparkSession, data_dir: str, replica_dir: str | None = None) -> DataFrame:
     """Current payments against stored alerts per merchant."""
-    return reports.merchant_alert_rate(payments(spark, data_dir, ["id", "merchant_id"]),
+    return reports.merchant_alert_rate(payments(spark, data_dir, ["id", "merchant_id"], replica_dir),
                                        table(spark, data_dir, "fraud_alerts"))
 
 
@@ -39,15 +39,15 @@ def top_clients_by_alert_amount(spark: SparkSession, data_dir: str, k: int = 100
     return reports.top_clients_by_alert_amount(table(spark, data_dir, "fraud_alerts"), k)
 
 
-def hourly_payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_payment_profile(spark: SparkSession, data_dir: str, replica_dir: str | None = None) -> DataFrame:
     """Current payments by hour of day, with the night-rule hours marked."""
-    return reports.hourly_payment_profile(payments(spark, data_dir, ["id", "amount", "transaction_date"]))
+    return reports.hourly_payment_profile(payments(spark, data_dir, ["id", "amount", "transaction_date"], replica_dir))
 
 
-def alert_replica_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_replica_reconciliation(spark: SparkSession, data_dir: str, replica_dir: str | None = None) -> DataFrame:
     """Each stored alert against its current payment: missing, changed or same."""
     return reports.alert_replica_reconciliation(table(spark, data_dir, "fraud_alerts"),
-                                                payments(spark, data_dir, ["id", "amount", "transaction_date"]))
+                                                payments(spark, data_dir, ["id", "amount", "transaction_date"], replica_dir))
 
 
 def alert_device_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +66,14 @@ def alert_record_encode(spark: SparkSession, data_dir: str, output_dir: str | No
     return recs
 
 
-def approx_distinct_cards_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_cards_per_merchant(spark: SparkSession, data_dir: str, replica_dir: str | None = None) -> DataFrame:
     """Distinct cards per merchant (exact, in two skew-safe aggregation steps)."""
-    return sketches.distinct_cards_per_merchant(payments(spark, data_dir, ["id", "merchant_id", "card_id"]))
+    return sketches.distinct_cards_per_merchant(payments(spark, data_dir, ["id", "merchant_id", "card_id"], replica_dir))
 
 
-def payment_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_amount_quantiles_by_category(spark: SparkSession, data_dir: str, replica_dir: str | None = None) -> DataFrame:
     """Estimated median, p90 and p99 payment amount per merchant category."""
-    return sketches.amount_quantiles_by_category(payments(spark, data_dir, ["id", "merchant_id", "amount"]),
+    return sketches.amount_quantiles_by_category(payments(spark, data_dir, ["id", "merchant_id", "amount"], replica_dir),
                                                  table(spark, data_dir, "merchants"))
 
 
@@ -87,7 +87,7 @@ def heavy_merchants_approx(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return sketches.heavy_merchants(table(spark, data_dir, "payment_stream"), k)
 
 
-def card_daily_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_daily_limit_breaches(spark: SparkSession, data_dir: str, replica_dir: str | None = None) -> DataFrame:
     """Card days on which completed or pending current payments exceed the card's daily limit."""
-    return daily_limit_breaches(payments(spark, data_dir, ["id", "card_id", "amount", "transaction_date", "status"]),
+    return daily_limit_breaches(payments(spark, data_dir, ["id", "card_id", "amount", "transaction_date", "status"], replica_dir),
                                 table(spark, data_dir, "cards"))

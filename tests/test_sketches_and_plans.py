@@ -173,3 +173,14 @@ def test_laid_out_replica_colocates_clients(spark, tmp_path):
     files = spark.read.parquet(str(tmp_path / "layout" / "payments")).inputFiles()
     assert all(".zstd." in f for f in files)
     assert any("transaction_day=__HIVE_DEFAULT_PARTITION__" in f for f in files)
+
+
+def test_reports_read_a_maintained_replica_alike(spark, tmp_path):
+    d = folder("sf0.001")
+    out = str(tmp_path / "replication")
+    replicas.payment_replication(spark, d, output_dir=out)
+    for job in (reports.merchant_alert_rate, reports.hourly_payment_profile, reports.alert_replica_reconciliation,
+                reports.card_daily_limit_breaches):
+        from_log = sorted(map(tuple, job(spark, d).collect()), key=str)
+        from_replica = sorted(map(tuple, job(spark, d, replica_dir=f"{out}/payments").collect()), key=str)
+        assert from_log == from_replica, job.__name__
