@@ -26,7 +26,7 @@ from cardwatch.llm.text_arrays import flat_bytes
 from cardwatch.plans.storage import new_work_dir
 
 BLOCK_BYTES = 1_000_000
-BUCKET_BYTES = 32_000_000
+BUCKET_BYTES = 8_000_000
 ARROW_BATCH_BYTES = 16_000_000
 NO_ID = np.iinfo(np.int64).min
 BLOCK_SCHEMA = "block long, ids binary, lengths binary, data binary, n_bytes long"
