@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact in-transit text form of a payment time: yyyy-MM-ddTHH:mm:ss.SSS
-TRANSIT_TEXT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+TRANSIT_TEXT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 # Moscow wall clock is UTC + 3 hours; the daily jobs shift by this amount.
 DEFAULT_OFFSET_HOURS = 3

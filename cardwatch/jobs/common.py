@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch.plans.storage import new_work_dir
 from cardwatch.sources.payments import current_payments
 from cardwatch.sources.tables import read_table
+from cardwatch.streaming.replication import read_payments_replica
 
 # Run instant of the daily jobs (UTC): the 07:30 Moscow run of 2026-07-15.
 DAILY_AS_OF = "2026-07-15 04:30:00"
@@ -30,7 +31,7 @@ def payments(spark: SparkSession, data_dir: str, columns: list[str] | None = Non
     written by the replication jobs) or resolved from the whole change log."""
     if replica_dir is not None:
         from cardwatch.sources.schemas import PAYMENT_COLUMNS
-        return spark.read.parquet(replica_dir).select(*(columns or PAYMENT_COLUMNS))
+        return read_payments_replica(spark, replica_dir).select(*(columns or PAYMENT_COLUMNS))
     return current_payments(table(spark, data_dir, "payment_stream"), columns)
 
 
@@ -38,16 +39,17 @@ def payments_in_days(spark: SparkSession, data_dir: str, columns: list[str], fir
                      replica_dir: str | None = None) -> DataFrame:
     """Current payments, for jobs that only need some days of them.
 
-    With ``replica_dir`` (a payments table written by
-    ``plans.replication.write_payments_layout``, partitioned by
-    ``transaction_day``) only the partitions of the needed days are read;
+    With ``replica_dir`` (any folder that replication writes) only those days are
+    kept, and of a table laid out by ``transaction_day`` only their partitions are read;
     otherwise the whole change log is resolved, since an update can move a
     payment's date and the latest record must be found first.
     """
     if replica_dir is None:
         return payments(spark, data_dir, columns)
     from pyspark.sql import functions as F
-    replica = spark.read.parquet(replica_dir)
+    replica = read_payments_replica(spark, replica_dir)
+    if "transaction_day" not in replica.columns:
+        replica = replica.withColumn("transaction_day", F.to_date("transaction_date"))
     return (replica.where((F.col("transaction_day") >= F.lit(str(first_day)).cast("date"))
                           & (F.col("transaction_day") <= F.lit(str(last_day)).cast("date")))
             .select(*columns))

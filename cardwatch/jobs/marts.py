@@ -17,9 +17,10 @@ from cardwatch.plans.storage import read_partitioned, write_parquet
 MART_PAYMENT_COLUMNS = ["id", "card_id", "transaction_date"]
 
 
-def _mart_read(spark: SparkSession, path: str, columns: list[str], span: RunSpan) -> DataFrame:
+def _mart_read(spark: SparkSession, path: str, columns: list[str], span: RunSpan, written: DataFrame) -> DataFrame:
+    """The span's rows read back with the schema they were written with, also when there are none."""
     dates = [str(d) for d in daily.mart_dates(span)]
-    return (read_partitioned(spark, path)
+    return (read_partitioned(spark, path, written.schema)
             .where(F.col(daily.MART_PARTITION).isin(dates)).select(*columns))
 
 
@@ -29,8 +30,8 @@ def _summary(spark, data_dir, span, output_dir, clients=None, merchants=None, na
     alerts = table(spark, data_dir, "fraud_alerts")
     clients = clients if clients is not None else table(spark, data_dir, "bank_clients")
     merchants = merchants if merchants is not None else table(spark, data_dir, "merchants")
-    daily.run_summary(alerts, clients, merchants, path, span)
-    return _mart_read(spark, path, marts.SUMMARY_COLUMNS, span)
+    written = daily.run_summary(alerts, clients, merchants, path, span)
+    return _mart_read(spark, path, marts.SUMMARY_COLUMNS, span, written)
 
 
 def _effectiveness(spark, data_dir, span, output_dir, cards=None, card_types=None, name="card_types",
@@ -41,8 +42,8 @@ def _effectiveness(spark, data_dir, span, output_dir, cards=None, card_types=Non
     cards = cards if cards is not None else table(spark, data_dir, "cards")
     card_types = card_types if card_types is not None else table(spark, data_dir, "card_types")
     pays = payments_in_days(spark, data_dir, MART_PAYMENT_COLUMNS, span.lo.date(), span.hi.date(), replica_dir)
-    daily.run_effectiveness(alerts, pays, cards, card_types, path, span)
-    return marts.order_effectiveness(_mart_read(spark, path, marts.EFFECTIVENESS_COLUMNS, span))
+    written = daily.run_effectiveness(alerts, pays, cards, card_types, path, span)
+    return marts.order_effectiveness(_mart_read(spark, path, marts.EFFECTIVENESS_COLUMNS, span, written))
 
 
 def daily_fraud_summary(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_OF,

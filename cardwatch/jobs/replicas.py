@@ -14,7 +14,7 @@ from cardwatch.operators.replicas import (
     deleted_payments, payments_as_of, payments_upsert_only, refresh_dimension, status_transitions,
 )
 from cardwatch.plans.replication import replicate_in_daily_batches, state_to_replica, write_payments_layout
-from cardwatch.plans.storage import write_parquet
+from cardwatch.plans.storage import read_partitioned, write_parquet
 from cardwatch.sources.feed import FEED_TABLES, decode_feed, route_feed
 from cardwatch.sources.payments import conform_payments, distinct_records
 from cardwatch.sources.schemas import PAYMENT_COLUMNS
@@ -138,7 +138,7 @@ def change_feed_routing(spark: SparkSession, data_dir: str, tables: Iterable[str
     out = work_dir(spark, output_dir, "feed_routing")
     routed = route_feed(table(spark, data_dir, "dimension_feed"), tables)
     write_parquet(routed, f"{out}/routed", partition_by=["target_table"])
-    back = spark.read.parquet(f"{out}/routed")
+    back = read_partitioned(spark, f"{out}/routed", routed.schema)
     return back.select("target_table", "topic_partition", "topic_offset", "record_key", "record_value",
                        "ingested_at")
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.jobs.common import work_dir
-from cardwatch.sources.schemas import ALERT_COLUMNS, PAYMENT_COLUMNS
+from cardwatch.plans.storage import read_partitioned
+from cardwatch.sources.schemas import ALERT_COLUMNS, FRAUD_ALERTS, PAYMENT_COLUMNS
 from cardwatch.sources.tables import read_table_stream
 from cardwatch.streaming.alerts import AlertSinks, start_alert_stream
-from cardwatch.streaming.live_counts import start_live_counts
+from cardwatch.streaming.live_counts import read_live_counts, start_live_counts
 from cardwatch.streaming.replication import (
     ReplicaStore, dimension_replica, dimension_store, start_dimension_stream, start_replication_stream,
 )
@@ -24,10 +25,11 @@ def alert_stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Score the payment stream continuously; returns the alert store."""
     out = work_dir(spark, output_dir, "alert_stream")
-    sinks = AlertSinks(store=f"{out}/alerts", quarantine=f"{out}/quarantine", topic=f"{out}/topic")
+    sinks = AlertSinks(store=f"{out}/alerts", quarantine=f"{out}/quarantine", topic=f"{out}/topic",
+                       seen=f"{out}/seen")
     stream = read_table_stream(spark, data_dir, "payment_stream", max_files_per_trigger)
     start_alert_stream(stream, sinks, f"{out}/checkpoint", available_now=True).awaitTermination()
-    return spark.read.parquet(sinks.store).select(*ALERT_COLUMNS)
+    return read_partitioned(spark, sinks.store, FRAUD_ALERTS).select(*ALERT_COLUMNS)
 
 
 def payment_replication_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -45,8 +47,9 @@ def live_alert_counts_by_hour(spark: SparkSession, data_dir: str, output_dir: st
     """Running alert counts per event hour; returns the counts table."""
     out = work_dir(spark, output_dir, "live_counts")
     stream = read_table_stream(spark, data_dir, "payment_stream", max_files_per_trigger)
-    start_live_counts(stream, f"{out}/counts", f"{out}/checkpoint", available_now=True).awaitTermination()
-    return spark.read.parquet(f"{out}/counts").select("event_hour", "alerts", "high_alerts", "total_amount")
+    start_live_counts(stream, f"{out}/counts", f"{out}/seen", f"{out}/checkpoint",
+                      available_now=True).awaitTermination()
+    return read_live_counts(spark, f"{out}/counts").select("event_hour", "alerts", "high_alerts", "total_amount")
 
 
 def card_replica_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,

@@ -10,21 +10,22 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from cardwatch.functions.timefmt import DEFAULT_OFFSET_HOURS, as_datetime, in_window, ntz, trailing_day
 from cardwatch.operators.marts import RunSpan, card_type_effectiveness, daily_fraud_summary
 from cardwatch.plans.storage import (
     PARQUET_OPTIONS, materialize, read_partitioned, replace_partition, replace_partitions,
 )
-from cardwatch.sources.schemas import ALERT_COLUMNS
+from cardwatch.sources.schemas import ALERT_COLUMNS, FRAUD_ALERTS
 
 SUMMARY_MART = "daily_fraud_summary"
 CARD_TYPE_MART = "card_type_fraud_effectiveness"
 MART_PARTITION = "analysis_date"
 ALERT_PARTITION = "created_day"
+WAREHOUSE_ALERTS = StructType([*FRAUD_ALERTS.fields, StructField(ALERT_PARTITION, DateType())])
 
 
 def select_alerts_to_load(alerts: DataFrame, as_of, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
@@ -44,22 +45,17 @@ def load_alerts(spark: SparkSession, alerts: DataFrame, warehouse_alerts: str, a
     """
     lo, hi = trailing_day(as_of, offset_hours)
     selected = select_alerts_to_load(alerts, as_of, offset_hours)
-    try:
-        loaded = (read_partitioned(spark, warehouse_alerts)
-                  .where((F.col(ALERT_PARTITION) >= F.lit(lo.date())) & (F.col(ALERT_PARTITION) <= F.lit(hi.date())))
-                  .select("alert_id"))
-        fresh = selected.join(loaded, "alert_id", "left_anti")
-    except AnalysisException:
-        # first load: the warehouse table does not exist yet
-        fresh = selected
-    fresh = materialize(fresh)
+    loaded = (read_partitioned(spark, warehouse_alerts, WAREHOUSE_ALERTS)
+              .where((F.col(ALERT_PARTITION) >= F.lit(lo.date())) & (F.col(ALERT_PARTITION) <= F.lit(hi.date())))
+              .select("alert_id"))
+    fresh = materialize(selected.join(loaded, "alert_id", "left_anti"))
     (fresh.withColumn(ALERT_PARTITION, F.to_date("created_at"))
      .write.mode("append").options(**PARQUET_OPTIONS).partitionBy(ALERT_PARTITION).parquet(warehouse_alerts))
     return fresh
 
 
 def read_warehouse_alerts(spark: SparkSession, warehouse_alerts: str) -> DataFrame:
-    return read_partitioned(spark, warehouse_alerts).select(*ALERT_COLUMNS)
+    return read_partitioned(spark, warehouse_alerts, WAREHOUSE_ALERTS).select(*ALERT_COLUMNS)
 
 
 def mart_dates(span: RunSpan) -> list:

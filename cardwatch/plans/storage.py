@@ -12,7 +12,6 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 PARQUET_OPTIONS = {"compression": "zstd"}
@@ -62,14 +61,24 @@ def replace_partition(df: DataFrame, table: str, column: str, value) -> None:
     write_parquet(df.drop(column), partition_path(table, column, value), mode="overwrite")
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder, none if it doesn't exist (no job)."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(folder):
+        return []
+    return sorted(s.getPath().getName() for s in system.listStatus(folder) if s.isDirectory())
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the job that wrote a folder came to its end."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def existing_partitions(spark: SparkSession, table: str, column: str) -> set[str]:
-    """Partition values present in a table folder, from its file listing (no job)."""
-    try:
-        files = spark.read.parquet(table).inputFiles()
-    except AnalysisException:
-        return set()
-    marker = f"/{column}="
-    return {f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f}
+    """Partition values present in a table folder."""
+    return {name[len(column) + 1:] for name in child_folders(spark, table) if name.startswith(f"{column}=")}
 
 
 def replace_partitions(df: DataFrame, table: str, column: str, values: Iterable) -> None:
@@ -78,9 +87,6 @@ def replace_partitions(df: DataFrame, table: str, column: str, values: Iterable)
     values = sorted(set(values))
     if not values:
         return
-    if len(values) == 1:
-        replace_partition(df.where(df[column] == values[0]), table, column, values[0])
-        return
     # the result is computed once and kept for the listing of dates and the write
     df = df.persist()
     present = {r[0] for r in df.select(column).distinct().collect()}
@@ -96,10 +102,12 @@ def replace_partitions(df: DataFrame, table: str, column: str, values: Iterable)
 
 
 def read_partitioned(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table)
+    """Read a table folder. With a schema, one without files or not yet written has no rows."""
+    if schema is None:
+        return spark.read.parquet(table)
+    if not child_folders(spark, table) and not is_complete(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -116,6 +116,14 @@ def _convert(raw: Column, t: DataType) -> Column:
     return raw
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one JSON object and nothing more. Spark's parser stops at the end of the
+    first value, so the text must also be the only element of an array and of an object."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    field = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & field, F.lit(False))
+
+
 def decode_feed(feed: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """Decode one table's records into typed rows; set aside invalid values.
 
@@ -126,7 +134,7 @@ def decode_feed(feed: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """
     spec = FEED_TABLES[table]
     records = distinct_feed_records(feed.where(F.col("topic") == spec.topic))
-    keys = F.json_object_keys(F.col("record_value"))
+    keys = F.when(is_json_object(F.col("record_value")), F.json_object_keys(F.col("record_value")))
     tombstone = F.col("record_value").isNull()
     staged = (records
               .withColumn("_keys", keys)

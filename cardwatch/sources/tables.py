@@ -22,17 +22,16 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None, start_after=None) -> DataFrame:
     """Read one table as a file stream with its declared schema.
 
-    New files named ``<name>.parquet`` (or ``<name>*.parquet`` parts) that
-    appear in ``folder`` become new micro-batches. ``start_after`` (a
+    The table is a file or folder ``<name>.parquet``, or several named
+    ``<name>-<part>.parquet``; files that appear there become new micro-batches. ``start_after`` (a
     zone-less instant) starts the stream at the latest position instead of
     the earliest: only records that arrived after it (by ``ingested_at``)
     are read; a restart resumes from the checkpoint either way.
     """
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(folder)
+    stream = reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
     if start_after is not None:
         from cardwatch.functions.timefmt import ntz
         stream = stream.where(F.col("ingested_at") > ntz(start_after))

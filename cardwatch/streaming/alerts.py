@@ -1,12 +1,11 @@
 """Continuous alert scoring.
 
-``payment_stream -> skip deletes -> drop redelivered copies -> score ->
-validate -> {quarantine, topic, alert store}``. Scoring holds no state; the
-only state is the copy filter, bounded by a watermark on arrival time
-(a copy repeats its original exactly, arrival time included, so a copy
-older than the watermark was already seen). Each micro-batch is written to
-folders named by its batch id in overwrite mode, so a batch replayed after a
-failure replaces its own output: no alert is lost or repeated.
+``payment_stream -> skip deletes -> score -> drop redelivered copies ->
+validate -> {quarantine, topic, alert store}``. Scoring holds no state and comes
+first, so only alerts are compared with earlier ones (see ``streaming.seen``).
+Each micro-batch is written to folders named by its batch id in overwrite mode, so a
+batch replayed after a failure replaces its own output: no alert is lost or
+repeated, however late a record arrives.
 """
 
 from __future__ import annotations
@@ -23,24 +22,11 @@ from cardwatch.operators.scoring import alert_id, detect_alerts, split_valid_ale
 from cardwatch.plans.storage import PARQUET_OPTIONS
 from cardwatch.sources.payments import RECORD_KEY
 from cardwatch.sources.schemas import ALERT_COLUMNS
+from cardwatch.streaming.seen import SeenRecords
 
-# How long after a record a redelivered copy may still arrive (by arrival time).
-DEFAULT_COPY_HORIZON = "14 days"
 TOPIC_PARTITIONS = 3
 
 
-def drop_copies(stream: DataFrame, horizon: str = DEFAULT_COPY_HORIZON, keys=None) -> DataFrame:
-    """Drop redelivered copies of a record with bounded state.
-
-    ``keys`` identify a record (by default the payment log's partition and
-    offset); the arrival time joins them so the watermark can evict state.
-    """
-    return (stream.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-            .withWatermark("_arrival", horizon)
-            .dropDuplicates(list(keys or RECORD_KEY) + ["_arrival"])
-            .drop("_arrival"))
-
-
 def store_time(offset_hours: int = DEFAULT_OFFSET_HOURS):
     """Current time as zone-less Moscow wall clock (the store's created_at).
 
@@ -56,38 +42,34 @@ class AlertSinks:
     store: str
     quarantine: str
     topic: str
+    seen: str
 
 
 def write_alert_batch(batch: DataFrame, batch_id: int, sinks: AlertSinks) -> None:
     """Write one micro-batch: rejected alerts, published records, stored alerts.
 
-    The batch is kept in memory for the three writes (if an executor is
-    lost, Spark recomputes the lost blocks from the batch input). A batch
-    without records (the watermark-only batch) writes nothing: a replay of a
-    batch always sees the same records, so skipping keeps writes idempotent.
+    The new alerts are kept in memory for the writes (if an executor is lost, Spark
+    recomputes the lost blocks from the batch's input).
     """
-    batch = batch.persist()
-    if batch.isEmpty():
-        batch.unpersist()
-        return
-    alerts = detect_alerts(batch).withColumn("alert_id", alert_id())
+    seen = SeenRecords(sinks.seen, RECORD_KEY)
+    alerts = seen.new_in(detect_alerts(batch), batch_id).withColumn("alert_id", alert_id()).persist()
+    seen.remember(alerts, batch_id)
     accepted, rejected = split_valid_alerts(alerts)
     part = f"batch={batch_id:09d}"
     (rejected.select("topic_partition", "topic_offset", "transaction_id", "reasons", "ingested_at")
      .write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(f"{sinks.quarantine}/{part}"))
     stored = accepted.withColumn("created_at", store_time()).select(*ALERT_COLUMNS)
     (alert_records(stored).drop("alert_id")
-     .repartition(TOPIC_PARTITIONS, "record_key")
-     .write.mode("overwrite").json(f"{sinks.topic}/{part}"))
+     .withColumn("topic_partition", F.pmod(F.xxhash64("record_key"), F.lit(TOPIC_PARTITIONS)))
+     .write.mode("overwrite").partitionBy("topic_partition").json(f"{sinks.topic}/{part}"))
     stored.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(f"{sinks.store}/{part}")
-    batch.unpersist()
+    alerts.unpersist()
 
 
 def start_alert_stream(stream: DataFrame, sinks: AlertSinks, checkpoint: str,
                        available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Start the scoring query over a payment change stream."""
-    deduped = drop_copies(stream)
-    writer = (deduped.writeStream
+    writer = (stream.writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: write_alert_batch(df, bid, sinks)))
     if available_now:

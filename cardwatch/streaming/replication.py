@@ -6,28 +6,20 @@ Each micro-batch resolves its records per id and is written to
 folders are merged into a new compacted copy in a new folder. Both keep the
 offset and delete marker of every id, so order is by offset, never by
 arrival or batch, and a record seen again changes nothing. The replica is
-the latest compacted copy plus any newer change folders.
+the latest compacted copy plus any newer change folders. A copy is built
+only from older ones, so it can be built again when a batch is replayed.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.operators.changes import latest_per_key
 from cardwatch.plans.replication import STATE_COLUMNS, apply_batch, merge_states, state_to_replica
-from cardwatch.plans.storage import write_parquet
-from cardwatch.streaming.alerts import drop_copies
-
-
-def _read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
-    """A folder of ``batch=N`` sub-folders as one table with a ``batch`` column."""
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException:
-        return None
+from cardwatch.plans.storage import child_folders, is_complete, write_parquet
+from cardwatch.sources.schemas import PAYMENTS
 
 
 class ReplicaStore:
@@ -48,59 +40,94 @@ class ReplicaStore:
         self.key = key
         self.seq = seq
         self.prepare = prepare or (lambda batch: apply_batch(None, batch))
+        self.written: list[str] = []  # folders that this object wrote
 
     def _resolve(self, df: DataFrame) -> DataFrame:
         payload = [c for c in self.columns if c not in (self.key, self.seq)]
         return latest_per_key(df.select(*self.columns), [self.key], self.seq, payload).select(*self.columns)
 
-    def state(self) -> DataFrame | None:
+    def _batches(self, folder: str) -> list[int]:
+        """Numbers of the complete batches in a folder, from its listing."""
+        names = [n for n in child_folders(self.spark, folder) if n.startswith("batch=")]
+        return sorted(int(n[6:]) for n in names if is_complete(self.spark, f"{folder}/{n}"))
+
+    def _read(self, folder: str, batches: list[int]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{folder}/batch={b}" for b in batches]).select(*self.columns)
+
+    def state(self, up_to: int | None = None) -> DataFrame | None:
         """Current state: the latest compacted copy plus every newer change batch.
 
-        Both tables are partitioned by batch id, so the filters prune folders.
-        The newer changes are resolved among themselves, then merged into the
-        compacted copy touching only the keys they change.
+        With ``up_to``, the state after that batch, from copies older than it. The newer
+        changes are resolved among themselves, then merged into the compacted
+        copy touching only the keys they change.
         """
-        compacted = _read_batches(self.spark, self.compacted)
-        latest = compacted.agg(F.max("batch")).first()[0] if compacted is not None else None
-        base = compacted.where(F.col("batch") == latest).select(*self.columns) if latest is not None else None
-        changes = _read_batches(self.spark, self.changes)
-        if changes is not None and latest is not None:
-            changes = changes.where(F.col("batch") > latest)
-        if changes is None:
+        copies = [b for b in self._batches(self.compacted) if up_to is None or b < up_to]
+        latest = copies[-1] if copies else -1
+        newer = [b for b in self._batches(self.changes) if b > latest and (up_to is None or b <= up_to)]
+        base = self._read(self.compacted, [latest]) if copies else None
+        if not newer:
             return base
-        newer = self._resolve(changes.select(*self.columns))
-        if base is None:
-            return newer
-        return merge_states(base, newer, self.key, self._resolve)
+        changes = self._resolve(self._read(self.changes, newer))
+        return changes if base is None else merge_states(base, changes, self.key, self._resolve)
 
     def replica(self) -> DataFrame:
+        """The payments table; without any batch it has no rows."""
         state = self.state()
         if state is None:
-            raise ValueError("the replica has no data yet")
+            return self.spark.createDataFrame([], PAYMENTS)
         return state_to_replica(state)
 
+    def _write(self, df: DataFrame, path: str) -> None:
+        write_parquet(df, path)
+        self.written.append(path)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        write_parquet(self._resolve(self.prepare(batch)), f"{self.changes}/batch={batch_id}")
+        self._write(self._resolve(self.prepare(batch)), f"{self.changes}/batch={batch_id}")
 
     def compact(self, batch_id: int) -> None:
-        state = self.state()
-        if state is not None:
-            write_parquet(state, f"{self.compacted}/batch={batch_id}")
+        """Write the state after a batch as one copy, then remove what it and the copy before it replace."""
+        state = self.state(up_to=batch_id)
+        if state is None:
+            return
+        self._write(state, f"{self.compacted}/batch={batch_id}")
+        copies = self._batches(self.compacted)
+        if len(copies) > 1:
+            self._remove_before(copies[-2])
+
+    def _remove_before(self, copy: int) -> None:
+        """Remove folders that a replay can't need any more, of those this object wrote."""
+        for path in list(self.written):
+            batch, is_copy = int(path.rpartition("=")[2]), path.startswith(self.compacted)
+            if batch < copy or batch == copy and not is_copy:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+                self.written.remove(path)
+
+
+def read_payments_replica(spark: SparkSession, path: str) -> DataFrame:
+    """The payments table from any folder that replication writes: a streamed replica, daily
+    compacted copies, a laid-out table or a plain one. Deleted payments are left out."""
+    folders = child_folders(spark, path)
+    if "changes" in folders:
+        return ReplicaStore(spark, path).replica()
+    if "compacted" in folders:
+        copies = child_folders(spark, f"{path}/compacted")
+        return state_to_replica(spark.read.parquet(f"{path}/compacted/{copies[-1]}"))
+    table = spark.read.parquet(path)
+    return state_to_replica(table) if "is_deleted" in table.columns else table
 
 
 def start_replication_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
                              compact_every: int = 10, available_now: bool = False,
-                             store: ReplicaStore | None = None, copy_keys=None) -> StreamingQuery:
+                             store: ReplicaStore | None = None) -> StreamingQuery:
     store = store or ReplicaStore(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # a batch without records (watermark-only) has nothing to apply
-        if not batch.isEmpty():
-            store.write_batch(batch, batch_id)
+        store.write_batch(batch, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             store.compact(batch_id)
 
-    writer = (drop_copies(stream, keys=copy_keys).writeStream
+    writer = (stream.writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(handle))
     if available_now:
@@ -115,7 +142,9 @@ def dimension_store(spark: SparkSession, root: str, table: str) -> ReplicaStore:
     columns = ["id", "topic_offset", "is_deleted"] + names[1:]
 
     def prepare(batch: DataFrame) -> DataFrame:
-        decoded, _ = decode_feed(batch, table)
+        decoded, invalid = decode_feed(batch, table)
+        # copies repeat their record, so a reader of the quarantine sees each once by its coordinates
+        write_parquet(invalid, f"{root.rstrip('/')}/quarantine", mode="append")
         return decoded.where(F.col("id").isNotNull()).select(*columns)
 
     return ReplicaStore(spark, root, columns=columns, prepare=prepare)
@@ -125,9 +154,8 @@ def start_dimension_stream(spark: SparkSession, feed_stream: DataFrame, table: s
                            checkpoint: str, compact_every: int = 10,
                            available_now: bool = False) -> StreamingQuery:
     """Keep one dimension's changes current from the feed stream (one query per table)."""
-    from cardwatch.sources.feed import FEED_RECORD_KEY
     return start_replication_stream(spark, feed_stream, root, checkpoint, compact_every, available_now,
-                                    store=dimension_store(spark, root, table), copy_keys=FEED_RECORD_KEY)
+                                    store=dimension_store(spark, root, table))
 
 
 def dimension_replica(store: ReplicaStore, base: DataFrame) -> DataFrame:

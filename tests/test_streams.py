@@ -143,3 +143,45 @@ def test_stream_can_start_at_the_latest_position(spark, tmp_path):
     q.awaitTermination()
     got = spark.sql("SELECT count(*) FROM late_start").first()[0]
     assert got == sum(1 for r in rows if r[-1] > start) and isinstance(start, datetime)
+
+
+def test_streams_keep_records_that_arrive_weeks_late_and_read_folder_tables(spark, tmp_path):
+    """Files newest first, one for each trigger, over far more than two weeks."""
+    from datetime import timedelta
+    rows = sorted(payment_log(60, seed=23), key=lambda r: r[-1])
+    rows = [(*r[:-1], r[-1] + timedelta(days=k)) for k, r in enumerate(rows)][::-1]
+    folder = tmp_path / "src" / "payment_stream.parquet"
+    os.makedirs(folder)
+    for k in range(0, len(rows), 40):
+        table = pa.Table.from_pylist([dict(zip(ARROW_SCHEMA.names, r)) for r in rows[k:k + 40] + rows[:2]], ARROW_SCHEMA)
+        pq.write_table(table, folder / f"part-{k:05d}.parquet")
+        os.utime(folder / f"part-{k:05d}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+    src, log = str(tmp_path / "src"), frame(spark, "payment_stream", rows)
+    replica = streams.payment_replication_stream(spark, src, str(tmp_path / "a"), 1, compact_every=2)
+    assert bag(replica.collect()) == bag(current_payments(log).collect())
+    accepted, _ = split_valid_alerts(detect_alerts(distinct_records(log)))
+    stored = streams.alert_stream_scoring(spark, src, str(tmp_path / "b"), 1).drop("alert_id", "created_at")
+    assert bag(stored.collect()) == bag(accepted.select(*stored.columns).collect())
+    live = streams.live_alert_counts_by_hour(spark, src, str(tmp_path / "c"), 1)
+    assert bag(live.collect()) == bag(hourly_alert_counts(distinct_records(log)).select(*live.columns).collect())
+
+
+def test_streams_over_an_empty_table_return_no_rows(spark, tmp_path):
+    pq.write_table(pa.Table.from_pylist([], ARROW_SCHEMA), tmp_path / "payment_stream.parquet")
+    for job in (streams.payment_replication_stream, streams.alert_stream_scoring, streams.live_alert_counts_by_hour):
+        assert job(spark, str(tmp_path), str(tmp_path / job.__name__)).count() == 0
+
+
+def test_compaction_can_be_replayed(spark, tmp_path):
+    from cardwatch.streaming.replication import ReplicaStore, read_payments_replica
+    rows = payment_log(40, seed=3)
+    store = ReplicaStore(spark, str(tmp_path))
+    for batch in range(6):
+        store.write_batch(frame(spark, "payment_stream", rows[batch::6]), batch)
+        if batch % 2:
+            store.compact(batch)
+            store.compact(batch)  # the query stopped before it committed the batch
+    want = bag(current_payments(frame(spark, "payment_stream", rows)).collect())
+    assert bag(store.replica().collect()) == want
+    assert bag(read_payments_replica(spark, str(tmp_path)).collect()) == want
+    assert sorted(os.listdir(tmp_path / "compacted")) == ["batch=3", "batch=5"]
