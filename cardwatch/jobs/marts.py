@@ -137,3 +137,11 @@ def alert_load_daily(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_O
 def late_alerts_missed_by_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per analysis date, alerts in the mart window stored after the 07:00 load."""
     return marts.late_alerts_missed(table(spark, data_dir, "fraud_alerts"))
+
+
+def country_category_dashboard(spark: SparkSession, data_dir: str, first_as_of: str = BACKFILL_FIRST,
+                               last_as_of: str = BACKFILL_LAST) -> DataFrame:
+    """Monthly dashboard figures by country and category, with subtotals."""
+    return marts.country_category_dashboard(
+        table(spark, data_dir, "fraud_alerts"), table(spark, data_dir, "bank_clients"),
+        table(spark, data_dir, "merchants"), RunSpan.between(first_as_of, last_as_of))

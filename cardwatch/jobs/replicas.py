@@ -81,8 +81,8 @@ def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, data_dir: str, replica: str, feed_table: str,
-             output_dir: str | None) -> DataFrame:
-    feed = table(spark, data_dir, "dimension_feed")
+             output_dir: str | None, feed_log: str = "dimension_feed") -> DataFrame:
+    feed = table(spark, data_dir, feed_log)
     out = work_dir(spark, output_dir, f"{feed_table}_refresh")
     decoded, quarantine = decode_feed(feed, feed_table)
     write_parquet(quarantine, f"{out}/quarantine")
@@ -110,6 +110,11 @@ def card_type_replica_refresh(spark: SparkSession, data_dir: str, output_dir: st
     return _refresh(spark, data_dir, "card_types", "card_types", output_dir)
 
 
+def payment_details_replica_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """payment_details brought up to date from their own change feed."""
+    return _refresh(spark, data_dir, "payment_details", "payment_details", output_dir, "payment_details_feed")
+
+
 def _decode(spark: SparkSession, data_dir: str, feed_table: str, output_dir: str | None) -> DataFrame:
     decoded, quarantine = decode_feed(table(spark, data_dir, "dimension_feed"), feed_table)
     out = work_dir(spark, output_dir, f"{feed_table}_decode")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.jobs.common import payments, table, work_dir
 from cardwatch.operators import alerts as reports
@@ -62,7 +65,8 @@ def alert_record_encode(spark: SparkSession, data_dir: str, output_dir: str | No
     folder keyed by transaction_id; returns the records."""
     recs = alert_records(table(spark, data_dir, "fraud_alerts"))
     out = work_dir(spark, output_dir, "alert_topic")
-    recs.repartition(partitions, "record_key").write.mode("overwrite").json(f"{out}/topic")
+    (recs.withColumn("topic_partition", F.pmod(F.xxhash64("record_key"), F.lit(partitions)))
+     .write.mode("overwrite").partitionBy("topic_partition").json(f"{out}/topic"))
     return recs
 
 
@@ -91,3 +95,16 @@ def card_daily_limit_breaches(spark: SparkSession, data_dir: str, replica_dir: s
     """Card days on which completed or pending current payments exceed the card's daily limit."""
     return daily_limit_breaches(payments(spark, data_dir, ["id", "card_id", "amount", "transaction_date", "status"], replica_dir),
                                 table(spark, data_dir, "cards"))
+
+
+def linked_client_groups(spark: SparkSession, data_dir: str, replica_dir: str | None = None) -> DataFrame:
+    """Clients linked through shared cards, directly or through others, with their group."""
+    return reports.linked_client_groups(payments(spark, data_dir, ["id", "client_id", "card_id"], replica_dir),
+                                        table(spark, data_dir, "cards"))
+
+
+def rule_tuning_report(spark: SparkSession, data_dir: str,
+                       thresholds: Sequence[str] = ("50000.00", "75000.00", "100000.00", "150000.00", "200000.00"),
+                       last_hours: Sequence[int] = (2, 4, 6)) -> DataFrame:
+    """What stricter rules would keep of the confirmed frauds and false alarms so far."""
+    return reports.rule_tuning_report(table(spark, data_dir, "fraud_alerts"), thresholds, last_hours)

@@ -1,4 +1,8 @@
-"""Batch scoring of the payment change log."""
+"""Batch scoring of the payment change log.
+
+Records are scored first, which needs no shuffle; redelivered copies are dropped among
+the few columns and rows that are left.
+"""
 
 from __future__ import annotations
 
@@ -22,14 +26,12 @@ ALERT_OUTPUT = ["topic_partition", "topic_offset", "transaction_id", "client_id"
 
 def score_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live payment record scored on the default rules (alerts or not)."""
-    log = distinct_records(table(spark, data_dir, "payment_stream"))
-    return score_records(log).select(*SCORED_COLUMNS)
+    return distinct_records(score_records(table(spark, data_dir, "payment_stream")).select(*SCORED_COLUMNS))
 
 
 def fraud_alert_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised by the payment change log, before store validation."""
-    log = distinct_records(table(spark, data_dir, "payment_stream"))
-    return detect_alerts(log).select(*ALERT_OUTPUT)
+    return distinct_records(detect_alerts(table(spark, data_dir, "payment_stream")).select(*ALERT_OUTPUT))
 
 
 def configurable_rule_scoring(spark: SparkSession, data_dir: str, threshold: str = "100000.00",
@@ -38,9 +40,9 @@ def configurable_rule_scoring(spark: SparkSession, data_dir: str, threshold: str
     """Scoring with rule parameters given at run time. With threshold
     50000.00, hours 0-6 and weights 0.50 it equals the default scoring."""
     rules = [high_amount(threshold, amount_weight), night_time(night_hours, night_weight)]
-    log = distinct_records(table(spark, data_dir, "payment_stream"))
-    return score_records(log, rules).select("topic_partition", "topic_offset", "id", "risk_score",
-                                            "risk_reasons", "alert_level")
+    scored = score_records(table(spark, data_dir, "payment_stream"), rules)
+    return distinct_records(scored.select("topic_partition", "topic_offset", "id", "risk_score",
+                                          "risk_reasons", "alert_level"))
 
 
 def alert_row_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,8 +52,7 @@ def alert_row_validation(spark: SparkSession, data_dir: str, output_dir: str | N
     the alert store folder; returns the quarantine read back.
     """
     out = work_dir(spark, output_dir, "alert_validation")
-    log = distinct_records(table(spark, data_dir, "payment_stream"))
-    accepted, rejected = split_valid_alerts(detect_alerts(log))
+    accepted, rejected = split_valid_alerts(distinct_records(detect_alerts(table(spark, data_dir, "payment_stream"))))
     write_parquet(rejected.select("topic_partition", "topic_offset", "transaction_id", "reasons"),
                   f"{out}/quarantine")
     write_parquet(accepted, f"{out}/accepted")

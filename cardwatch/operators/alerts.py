@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cardwatch.functions.decimals import safe_ratio
+from cardwatch.operators.components import connected_components
 
 
 def enriched_alerts(alerts: DataFrame, clients: DataFrame, merchants: DataFrame,
@@ -114,3 +118,48 @@ def alert_device_context(alerts: DataFrame, details: DataFrame) -> DataFrame:
             .join(d, "transaction_id")
             .select("alert_id", "detail_id", "transaction_id", "alert_level", "device_info",
                     "ip_address", "location", "detail_created_at"))
+
+
+def linked_client_groups(payments: DataFrame, cards: DataFrame) -> DataFrame:
+    """Groups of clients that used the same cards, through chains of any length.
+
+    A card's users are its owner and every client who paid with it. Each user links to the
+    card's lowest one, so a card with many users adds as many links, not all pairs.
+    """
+    users = (payments.select("card_id", "client_id")
+             .union(cards.select("id", "client_id"))
+             .where("card_id IS NOT NULL AND client_id IS NOT NULL").distinct())
+    first = users.groupBy("card_id").agg(F.min("client_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    groups = connected_components(users.join(first, "card_id").where("client_id <> first"), "client_id", "first")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("client_id"), F.col("component").alias("group_id"), "group_size")
+
+
+def rule_tuning_report(alerts: DataFrame, thresholds: Sequence[str], last_hours: Sequence[int]) -> DataFrame:
+    """Alerts that each pair of amount threshold and last night hour would keep, by verdict.
+
+    Alerts are first counted by the thresholds they exceed, their hour and verdict, which leaves
+    a few rows whatever their number; only those meet the settings.
+    """
+    ordered = sorted(Decimal(t) for t in thresholds)
+    above = sum((F.coalesce(F.col("amount") > F.lit(t).cast("decimal(15,2)"), F.lit(False)).cast("int") for t in ordered),
+                F.lit(0))
+    counted = alerts.groupBy(above.alias("above"), F.hour("transaction_date").alias("hour")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("status") == "confirmed").alias("confirmed"),
+        F.count_if(F.col("status") == "false_positive").alias("refuted"))
+    settings = F.array(*[F.struct(F.lit(t).cast("decimal(15,2)").alias("amount_threshold"), F.lit(k).alias("rank"),
+                                  F.lit(h).alias("last_night_hour")) for k, t in enumerate(ordered) for h in last_hours])
+    keeps = F.coalesce((F.col("above") > F.col("rank")) | (F.col("hour") <= F.col("last_night_hour")), F.lit(False))
+    kept = [F.coalesce(F.sum(F.when(keeps, F.col(c))), F.lit(0)).cast("bigint").alias(name) for c, name in (
+        ("n", "kept_alerts"), ("confirmed", "kept_confirmed"), ("refuted", "kept_false_positives"))]
+    total = F.coalesce(F.sum("confirmed"), F.lit(0)).cast("bigint").alias("all_confirmed")
+    nothing = alerts.sparkSession.range(1).select(  # so that every setting has a row
+        F.lit(0).alias("above"), F.lit(None).cast("int").alias("hour"),
+        *[F.lit(0).cast("long").alias(c) for c in ("n", "confirmed", "refuted")])
+    joined = counted.union(nothing).select("*", F.inline(settings))
+    return joined.groupBy("amount_threshold", "last_night_hour").agg(*kept, total).select(
+        "amount_threshold", "last_night_hour", "kept_alerts", "kept_confirmed", "kept_false_positives",
+        safe_ratio(F.col("kept_confirmed"), F.col("kept_confirmed") + F.col("kept_false_positives"), 4, 5)
+        .alias("confirmed_ratio"),
+        safe_ratio(F.col("kept_confirmed"), F.col("all_confirmed"), 4, 5).alias("recall_ratio"))

@@ -79,7 +79,38 @@ SUMMARY_COLUMNS = ["analysis_date", "country", "merchant_category", "total_alert
 
 def daily_fraud_summary(alerts: DataFrame, clients: DataFrame, merchants: DataFrame,
                         span: RunSpan) -> DataFrame:
-    """Open alerts by client country and merchant category, per run.
+    """Open alerts by client country and merchant category, per run."""
+    return _summary_measures(alerts, clients, merchants, span).select(
+        span.analysis_date(F.col("_run")).alias("analysis_date"),
+        "country", "merchant_category",
+        F.col("n").cast("bigint").alias("total_alerts"),
+        F.col("amount").cast("decimal(15,2)").alias("total_amount"),
+        div_half_up(F.col("score"), F.col("n"), 2, 3).alias("avg_risk_score"),
+        F.col("high").cast("bigint").alias("high_risk_alerts"),
+        F.col("medium").cast("bigint").alias("medium_risk_alerts"),
+        span.created_at(F.col("_run")).alias("created_at"),
+    )
+
+
+def country_category_dashboard(alerts: DataFrame, clients: DataFrame, merchants: DataFrame,
+                               span: RunSpan) -> DataFrame:
+    """Monthly figures by country and category, with subtotals for each country, each category
+    and the whole month (the column that is summed over is NULL)."""
+    daily = _summary_measures(alerts, clients, merchants, span).withColumn(
+        "month", F.trunc(span.analysis_date(F.col("_run")), "MM"))
+    sets = [["month", "country", "merchant_category"], ["month", "country"], ["month", "merchant_category"], ["month"]]
+    total = daily.groupingSets([[F.col(c) for c in s] for s in sets], "month", "country", "merchant_category").agg(
+        *[F.sum(c).alias(c) for c in ("n", "amount", "score", "high")])
+    return total.select(
+        "month", "country", "merchant_category", F.col("n").cast("bigint").alias("total_alerts"),
+        F.col("amount").cast("decimal(25,2)").alias("total_amount"),
+        div_half_up(F.col("score"), F.col("n"), 2, 3).alias("avg_risk_score"),
+        F.col("high").cast("bigint").alias("high_risk_alerts"),
+        div_half_up(F.col("high"), F.col("n"), 4, 5).alias("high_risk_ratio"))
+
+
+def _summary_measures(alerts: DataFrame, clients: DataFrame, merchants: DataFrame, span: RunSpan) -> DataFrame:
+    """Sums over open alerts by run, client country and merchant category.
 
     Alerts whose status is exactly 'new' with transaction_date in the run's
     window; alerts with an unknown client or merchant drop out (inner joins);
@@ -100,20 +131,10 @@ def daily_fraud_summary(alerts: DataFrame, clients: DataFrame, merchants: DataFr
     per_client = opened.groupBy("_run", "client_id", "merchant_id").agg(*measures)
     per_country = (per_client.join(clients.select(F.col("id").alias("client_id"), "country"), "client_id")
                    .groupBy("_run", "country", "merchant_id").agg(*merge()))
-    per_category = (per_country.join(merchants.select(F.col("id").alias("merchant_id"),
+    return (per_country.join(merchants.select(F.col("id").alias("merchant_id"),
                                                       F.col("category").alias("merchant_category")),
                                      "merchant_id")
                     .groupBy("_run", "country", "merchant_category").agg(*merge()))
-    return per_category.select(
-        span.analysis_date(F.col("_run")).alias("analysis_date"),
-        "country", "merchant_category",
-        F.col("n").cast("bigint").alias("total_alerts"),
-        F.col("amount").cast("decimal(15,2)").alias("total_amount"),
-        div_half_up(F.col("score"), F.col("n"), 2, 3).alias("avg_risk_score"),
-        F.col("high").cast("bigint").alias("high_risk_alerts"),
-        F.col("medium").cast("bigint").alias("medium_risk_alerts"),
-        span.created_at(F.col("_run")).alias("created_at"),
-    )
 
 
 def _card_lookup(cards: DataFrame) -> DataFrame:

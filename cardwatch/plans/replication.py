@@ -97,10 +97,10 @@ def write_payments_layout(spark: SparkSession, payments: DataFrame, table_name:
     aggregates on the client co-locate without an exchange.
     """
     rows = conform(payments, PAYMENTS)
-    # hash-partitioning on client_id into `buckets` tasks matches Spark's bucket
-    # function, so each task writes one bucket: one file per day and bucket
+    # each day and bucket goes to one task, so the tasks grow with the days and buckets
+    # and each writes whole files
     (rows.withColumn("transaction_day", F.to_date("transaction_date"))
-     .repartition(buckets, "client_id")
+     .repartition("transaction_day", F.pmod(F.hash("client_id"), F.lit(buckets)))
      .write.mode("overwrite").options(**PARQUET_OPTIONS)
      .partitionBy("transaction_day").bucketBy(buckets, "client_id").sortBy("client_id")
      .option("path", path).saveAsTable(table_name))

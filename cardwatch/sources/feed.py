@@ -16,7 +16,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, LongType, StringType
+from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, LongType, StringType, TimestampNTZType
 
 FEED_RECORD_KEY = ["topic", "topic_partition", "topic_offset"]
 TOPIC_PREFIX = "core.public."
@@ -73,6 +73,12 @@ FEED_TABLES: dict[str, FeedTable] = {
         FeedColumn("card_type", StringType()), FeedColumn("max_limit", MONEY),
         FeedColumn("currency", StringType(), lambda: F.lit("RUB")),
     ]),
+    "payment_details": FeedTable("payment_details", [
+        FeedColumn("transaction_id", LongType()), FeedColumn("description", StringType()),
+        FeedColumn("location", StringType()), FeedColumn("device_info", StringType()),
+        FeedColumn("ip_address", StringType()),
+        FeedColumn("created_at", TimestampNTZType(), lambda: F.col("ingested_at")),
+    ]),
 }
 
 
@@ -102,7 +108,8 @@ def _json_field_type(t: DataType) -> DataType:
     # dates and money travel as text and are converted after parsing
     if isinstance(t, (DateType, DecimalType)):
         return StringType()
-    return t
+    # times travel as milliseconds since 1970 on the zone-less clock
+    return LongType() if isinstance(t, TimestampNTZType) else t
 
 
 def value_schema(spec: FeedTable) -> str:
@@ -113,6 +120,10 @@ def value_schema(spec: FeedTable) -> str:
 def _convert(raw: Column, t: DataType) -> Column:
     if isinstance(t, (DateType, DecimalType)):
         return raw.try_cast(t)
+    if isinstance(t, TimestampNTZType):
+        day = F.lit(86_400_000)
+        return (F.lit("1970-01-01 00:00:00").cast(t) + F.make_dt_interval(
+            days=F.floor(raw / day).cast("int"), secs=(F.pmod(raw, day) / 1000).cast("decimal(18,6)")))
     return raw
 
 

@@ -57,6 +57,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "payment_details": PAYMENT_DETAILS,
     "fraud_alerts": FRAUD_ALERTS,
     "dimension_feed": DIMENSION_FEED,
+    "payment_details_feed": DIMENSION_FEED,
 }
 
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields]

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["card_types", "merchants", "bank_clients", "cards", "payment_stream", "payment_details",
-          "fraud_alerts", "dimension_feed"]
+          "fraud_alerts", "dimension_feed", "payment_details_feed"]
 
 
 def data_root() -> str:

@@ -58,6 +58,10 @@ JOBS = {
     "id_pool": generation.id_pool,
     "heavy_merchants_approx": reports.heavy_merchants_approx,
     "approx_distinct_cards_per_merchant": reports.approx_distinct_cards_per_merchant,
+    "payment_details_replica_refresh": replicas.payment_details_replica_refresh,
+    "linked_client_groups": reports.linked_client_groups,
+    "rule_tuning_report": reports.rule_tuning_report,
+    "country_category_dashboard": marts.country_category_dashboard,
     "seed_dimensions_if_empty": generation.seed_dimensions_if_empty,
 }
 
