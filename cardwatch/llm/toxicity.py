@@ -28,6 +28,8 @@ BEGINNINGS = (4, 5, 6, 7)
 LETTER = np.zeros(256, dtype=bool)
 LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 CHUNK = 500_000
+#: A text in which no voter speaks scores at most 0.05: without evidence it isn't toxic.
+SILENT = float(np.log(0.05 / 0.95))
 
 
 def patterns(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +194,7 @@ def train(documents: DataFrame, marks: DataFrame, id_column: str = "doc_id", tex
         x[k, c[c >= 0]] = 1
     posterior = label_model(x, mark == 1) if len(mark) else None
     weights = linear_classifier(x, posterior) if len(mark) else np.array([-5.0])
-    return ToxicityModel(wanted[best], weights[:-1], float(weights[-1]))
+    return ToxicityModel(wanted[best], weights[:-1], min(float(weights[-1]), SILENT))
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:

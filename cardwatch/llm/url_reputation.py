@@ -80,8 +80,8 @@ def host_reputation(hosts: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, and the host's rate and its lower bound.
 
-    A missing url, or one without ``://``, has an empty host and path and no rule. Without any
-    labelled page everything is allowed.
+    A missing url, or one without ``://``, has an empty host and path and no rule; pages without
+    a host share one reputation. Without any labelled page everything is allowed.
     """
     split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rule, verdict = matching_rule(rules)
