@@ -33,6 +33,13 @@ def ntz(value: str | datetime) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def ntz_from_millis(millis: Column) -> Column:
+    """Milliseconds since 1970-01-01 on a zone-less clock as TIMESTAMP_NTZ."""
+    day = F.lit(86_400_000)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        days=F.floor(millis / day).cast("int"), secs=(F.pmod(millis, day) / 1000).cast("decimal(18,6)"))
+
+
 def date_lit(value: date | str) -> Column:
     return F.lit(str(value)).cast("date")
 

@@ -9,7 +9,7 @@ from cardwatch.jobs.common import GENERATION_AS_OF, GENERATION_SEED, payments, t
 from cardwatch.operators import generate as gen
 from cardwatch.operators.sampling import id_pool as collect_id_pool
 from cardwatch.operators.sampling import random_rows as pick_random_rows
-from cardwatch.plans.storage import write_parquet
+from cardwatch.plans.storage import child_folders, read_partitioned, write_parquet
 
 
 def seed_dimensions_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def generate_cards(spark: SparkSession, data_dir: str, n: int = 1000, seed: int
     run = _run(seed, as_of)
     clients = generate_clients(spark, data_dir, n, seed, as_of)
     types = gen.seed_card_types(spark, table(spark, data_dir, "card_types"))
-    return gen.generate_cards(run, clients, gen.card_type_ids(types), gen.high_water(table(spark, data_dir, "cards")))
+    return gen.generate_cards(run, clients, types, gen.high_water(table(spark, data_dir, "cards")))
 
 
 def generate_transactions(spark: SparkSession, data_dir: str, n: int = 1000, multiplier: int = 5,
@@ -61,50 +61,50 @@ def bank_data_generation(spark: SparkSession, data_dir: str, n: int = 1000, mult
                          output_dir: str | None = None) -> DataFrame:
     """Generate a batch for all six bank tables, append it, report the counts.
 
-    Empty dimensions are seeded first. The generated rows of each table are
-    written under ``output_dir`` as the batch to append; the report gives,
-    per table, the new rows and existing + new rows.
+    ``output_dir`` holds the generated rows of each table, one folder for each batch. A run
+    starts after the highest ids of the bank tables and of earlier batches and leaves those as they
+    are. Empty dimensions get their seed rows, which count as new.
     """
     run = _run(seed, as_of)
     out = work_dir(spark, output_dir, "generation")
-    card_types = gen.seed_card_types(spark, table(spark, data_dir, "card_types"))
-    merchants = gen.seed_merchants(spark, table(spark, data_dir, "merchants"))
-    clients_old = table(spark, data_dir, "bank_clients")
-    cards_old = table(spark, data_dir, "cards")
-    log = table(spark, data_dir, "payment_stream")
-    details_old = table(spark, data_dir, "payment_details")
-
-    clients = gen.generate_clients(spark, run, n, gen.high_water(clients_old))
-    write_parquet(clients, f"{out}/bank_clients")
-    clients = spark.read.parquet(f"{out}/bank_clients")
-    cards = gen.generate_cards(run, clients, gen.card_type_ids(card_types), gen.high_water(cards_old))
-    write_parquet(cards, f"{out}/cards")
-    cards = spark.read.parquet(f"{out}/cards")
-    pays = gen.generate_transactions(spark, run, n * multiplier, gen.high_water(log), cards, merchants)
-    write_parquet(pays, f"{out}/payments")
-    pays = spark.read.parquet(f"{out}/payments")
-    details = gen.generate_details(run, pays, gen.high_water(details_old))
-    write_parquet(details, f"{out}/payment_details")
-    details = spark.read.parquet(f"{out}/payment_details")
-    existing_payments = payments(spark, data_dir, ["id"])
-
-    def counts(name: str, old: DataFrame, new: DataFrame | None) -> DataFrame:
-        tagged = old.select(F.lit(False).alias("_new"))
-        if new is not None:
-            tagged = tagged.unionByName(new.select(F.lit(True).alias("_new")))
-        return tagged.agg(F.count_if(F.col("_new")).alias("new_rows"),
-                          F.count(F.lit(1)).alias("total_rows")).select(
-            F.lit(name).alias("table_name"), "new_rows", "total_rows")
-
-    parts = [
-        counts("card_types", card_types, None), counts("merchants", merchants, None),
-        counts("bank_clients", clients_old, clients), counts("cards", cards_old, cards),
-        counts("payments", existing_payments, pays), counts("payment_details", details_old, details),
-    ]
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.select("table_name", F.col("new_rows").cast("bigint"), F.col("total_rows").cast("bigint"))
+    number = len(child_folders(spark, f"{out}/bank_clients"))
+    existing, new = {}, {}
+
+    def known(name: str, source: DataFrame) -> DataFrame:
+        earlier = read_partitioned(spark, f"{out}/{name}", source.schema).select(*source.columns)
+        existing[name] = source.unionByName(earlier)
+        return existing[name]
+
+    def append(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{out}/{name}/batch={number}"
+        write_parquet(rows, path)
+        new[name] = spark.read.schema(rows.schema).parquet(path)
+        return new[name]
+
+    dimensions = {}
+    for name, seeded in (("card_types", gen.seed_card_types), ("merchants", gen.seed_merchants)):
+        before = known(name, table(spark, data_dir, name))
+        dimensions[name] = append(name, seeded(spark, before)) if before.isEmpty() else before
+    clients_after = gen.high_water(known("bank_clients", table(spark, data_dir, "bank_clients")))
+    clients = append("bank_clients", gen.generate_clients(spark, run, n, clients_after))
+    cards_after = gen.high_water(known("cards", table(spark, data_dir, "cards")))
+    cards = append("cards", gen.generate_cards(run, clients, dimensions["card_types"], cards_after))
+    # deleted payments are gone from the table, but their ids are not used again
+    log_after = gen.high_water(table(spark, data_dir, "payment_stream"))
+    payments_after = max(log_after, gen.high_water(known("payments", payments(spark, data_dir))))
+    pays = append("payments", gen.generate_transactions(spark, run, n * multiplier, payments_after, cards,
+                                                        dimensions["merchants"]))
+    details_after = gen.high_water(known("payment_details", table(spark, data_dir, "payment_details")))
+    append("payment_details", gen.generate_details(run, pays, details_after))
+
+    report = None
+    for name, before in existing.items():
+        added = new[name].count() if name in new else 0
+        row = before.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(name).alias("table_name"), F.lit(added).cast("bigint").alias("new_rows"),
+            (F.col("n") + added).cast("bigint").alias("total_rows"))
+        report = row if report is None else report.unionByName(row)
+    return report
 
 
 def random_rows(spark: SparkSession, data_dir: str, k: int = 100, seed: int = GENERATION_SEED,

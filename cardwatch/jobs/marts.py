@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.jobs.common import (
-    BACKFILL_FIRST, BACKFILL_LAST, DAILY_AS_OF, payments_in_days, table, work_dir,
+    BACKFILL_FIRST, BACKFILL_LAST, DAILY_AS_OF, payments, payments_in_days, table, work_dir,
 )
 from cardwatch.operators import marts
 from cardwatch.operators.marts import RunSpan
@@ -145,3 +147,17 @@ def country_category_dashboard(spark: SparkSession, data_dir: str, first_as_of:
     return marts.country_category_dashboard(
         table(spark, data_dir, "fraud_alerts"), table(spark, data_dir, "bank_clients"),
         table(spark, data_dir, "merchants"), RunSpan.between(first_as_of, last_as_of))
+
+
+def daily_run(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_OF, output_dir: str | None = None) -> DataFrame:
+    """The whole daily run in order; returns the rows of its three warehouse tables, each with its
+    table's name and NULL in the columns that the table lacks."""
+    names = ("fraud_alerts", "bank_clients", "merchants", "cards", "card_types")
+    tables = {n: table(spark, data_dir, n) for n in names}
+    tables["payments"] = payments(spark, data_dir, MART_PAYMENT_COLUMNS)
+    paths = daily.run_daily(spark, tables, work_dir(spark, output_dir, "daily_run"), as_of)
+    state = [daily.read_warehouse_alerts(spark, paths["alerts"]).withColumn("table_name", F.lit("fraud_alerts"))]
+    for name, columns in ((daily.SUMMARY_MART, marts.SUMMARY_COLUMNS), (daily.CARD_TYPE_MART, marts.EFFECTIVENESS_COLUMNS)):
+        state.append(read_partitioned(spark, paths[name]).select(*columns).withColumn("table_name", F.lit(name)))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), state)
+    return rows.select("table_name", *[c for c in rows.columns if c != "table_name"])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.timefmt import DEFAULT_OFFSET_HOURS, date_lit, local_run_time, ntz
-from cardwatch.operators.sampling import collect_small_ids, dense_index, uniform, uniform_int
+from cardwatch.operators.sampling import dense_index, uniform, uniform_int
 from cardwatch.sources.schemas import CARD_TYPES, MERCHANTS
 
 # Standard card products seeded into an empty card_types table: id, name, limit, currency.
@@ -109,13 +109,13 @@ def generate_clients(spark: SparkSession, run: GenerationRun, n: int, after_id:
     )
 
 
-def generate_cards(run: GenerationRun, new_clients: DataFrame, card_type_ids: list[int],
+def generate_cards(run: GenerationRun, new_clients: DataFrame, card_types: DataFrame,
                    after_id: int, per_client: int = 2) -> DataFrame:
     """``per_client`` cards for each new client, ids after ``after_id``.
 
     New client ids are consecutive, so card ids follow arithmetically from the
     client id and the card's number within the client (a fan-out, no join).
-    The card type is uniform over ``card_type_ids`` (a small, size-checked list).
+    The card type is uniform over ``card_types``, joined by its place among them.
     """
     s = run.seed
     lo = new_clients.agg(F.min("id")).first()[0] or 0
@@ -125,10 +125,12 @@ def generate_cards(run: GenerationRun, new_clients: DataFrame, card_type_ids: li
     issue = date_lit(run.local_now.date())
     number = F.pmod(F.col("id").cast("decimal(38,0)") * F.lit(CARD_NUMBER_MULTIPLIER) + F.lit(s),
                     F.lit(CARD_NUMBER_MODULUS)).cast("decimal(38,0)").cast("string")
-    return (fanned.withColumn("id", card_id).select(
-        "id", "client_id",
-        _pick(card_type_ids, uniform_int(s, "card_type", len(card_type_ids), F.col("id"))).cast("bigint")
-        .alias("card_type_id"),
+    types = dense_index(card_types.where("id IS NOT NULL").select(F.col("id").alias("card_type_id")).distinct(),
+                        "card_type_id", "_type")
+    cards = fanned.withColumn("id", card_id).withColumn(
+        "_type", uniform_int(s, "card_type", types.count(), F.col("id")))
+    return (cards.join(types, "_type").select(
+        "id", "client_id", "card_type_id",
         F.lpad(number, 16, "0").alias("card_number"),
         F.lpad(uniform_int(s, "cvv", 1000, F.col("id")).cast("string"), 3, "0").alias("cvv"),
         issue.alias("issue_date"),
@@ -193,11 +195,7 @@ def generate_details(run: GenerationRun, new_payments: DataFrame, after_id: int)
     )
 
 
-def card_type_ids(card_types: DataFrame) -> list[int]:
-    return collect_small_ids(card_types)
-
-
 __all__ = [
     "GenerationRun", "generate_cards", "generate_clients", "generate_details", "generate_transactions",
-    "high_water", "seed_card_types", "seed_merchants", "card_type_ids",
+    "high_water", "seed_card_types", "seed_merchants",
 ]

@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is collected into an array only up to this many ids.
-MAX_POOL_SIZE = 100_000
-
 
 def uniform(seed: int, salt: str, *keys: Column) -> Column:
     """A double in [0, 1) from a 53-bit slice of xxhash64(seed, salt, keys)."""
@@ -43,14 +40,6 @@ def id_pool(dim: DataFrame, key: str = "id") -> DataFrame:
     return dim.where(F.col(key).isNotNull()).agg(F.sort_array(F.collect_set(key)).alias("ids"))
 
 
-def collect_small_ids(dim: DataFrame, key: str = "id", limit: int = MAX_POOL_SIZE) -> list[int]:
-    """The ids of a dimension whose size is checked to be at most ``limit``."""
-    ids = [r[0] for r in dim.where(F.col(key).isNotNull()).select(key).distinct().limit(limit + 1).collect()]
-    if len(ids) > limit:
-        raise ValueError(f"dimension has more than {limit} ids; use dense_index instead")
-    return sorted(ids)
-
-
 def dense_index(df: DataFrame, key: str = "id", name: str = "idx") -> DataFrame:
     """Number rows 0..n-1 in key order, distributed.
 

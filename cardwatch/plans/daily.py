@@ -16,8 +16,10 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from cardwatch.functions.timefmt import DEFAULT_OFFSET_HOURS, as_datetime, in_window, ntz, trailing_day
 from cardwatch.operators.marts import RunSpan, card_type_effectiveness, daily_fraud_summary
+from cardwatch.operators.quality import duplicate_keys
 from cardwatch.plans.storage import (
     PARQUET_OPTIONS, materialize, read_partitioned, replace_partition, replace_partitions,
+    write_parquet,
 )
 from cardwatch.sources.schemas import ALERT_COLUMNS, FRAUD_ALERTS
 
@@ -114,7 +116,7 @@ def apply_retention(spark: SparkSession, mart_path: str, as_of, days: int = 90,
 
 def run_daily(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, as_of,
               offset_hours: int = DEFAULT_OFFSET_HOURS) -> dict[str, str]:
-    """One daily run: load alerts, build both marts for ``as_of``, apply retention.
+    """One daily run: load alerts, build both marts from the loaded ones, apply retention.
 
     ``tables`` holds fraud_alerts, bank_clients, merchants, cards, card_types
     and payments (the current payments replica). Returns the written paths.
@@ -124,10 +126,14 @@ def run_daily(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str,
         SUMMARY_MART: f"{warehouse}/{SUMMARY_MART}",
         CARD_TYPE_MART: f"{warehouse}/{CARD_TYPE_MART}",
     }
+    # repeated keys don't stop the load, they are flagged beside it
+    write_parquet(duplicate_keys({"fraud_alerts": tables["fraud_alerts"]}, [("fraud_alerts", "alert_id")]),
+                  f"{warehouse}/duplicate_keys")
     load_alerts(spark, tables["fraud_alerts"], paths["alerts"], as_of, offset_hours)
+    alerts = read_warehouse_alerts(spark, paths["alerts"])
     span = RunSpan(as_of, 1, offset_hours)
-    run_summary(tables["fraud_alerts"], tables["bank_clients"], tables["merchants"], paths[SUMMARY_MART], span)
-    run_effectiveness(tables["fraud_alerts"], tables["payments"], tables["cards"], tables["card_types"],
+    run_summary(alerts, tables["bank_clients"], tables["merchants"], paths[SUMMARY_MART], span)
+    run_effectiveness(alerts, tables["payments"], tables["cards"], tables["card_types"],
                       paths[CARD_TYPE_MART], span)
     for mart in (SUMMARY_MART, CARD_TYPE_MART):
         apply_retention(spark, paths[mart], as_of, offset_hours=offset_hours)

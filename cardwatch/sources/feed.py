@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, LongType, StringType, TimestampNTZType
 
+from cardwatch.functions.timefmt import ntz_from_millis
+
 FEED_RECORD_KEY = ["topic", "topic_partition", "topic_offset"]
 TOPIC_PREFIX = "core.public."
 
@@ -121,9 +123,7 @@ def _convert(raw: Column, t: DataType) -> Column:
     if isinstance(t, (DateType, DecimalType)):
         return raw.try_cast(t)
     if isinstance(t, TimestampNTZType):
-        day = F.lit(86_400_000)
-        return (F.lit("1970-01-01 00:00:00").cast(t) + F.make_dt_interval(
-            days=F.floor(raw / day).cast("int"), secs=(F.pmod(raw, day) / 1000).cast("decimal(18,6)")))
+        return ntz_from_millis(raw)
     return raw
 
 

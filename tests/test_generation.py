@@ -17,7 +17,7 @@ RUN = gen.GenerationRun(seed=42, as_of="2026-09-01 04:30:00")
 @pytest.fixture(scope="module")
 def batch(spark):
     clients = gen.generate_clients(spark, RUN, 1000, after_id=500)
-    cards = gen.generate_cards(RUN, clients, [1, 2, 3, 4, 6], after_id=900)
+    cards = gen.generate_cards(RUN, clients, spark.createDataFrame([(k,) for k in (1, 2, 3, 4, 6)], "id long"), after_id=900)
     merchants = spark.createDataFrame(gen.SEED_MERCHANTS, "id long, name string, category string, country string")
     pays = gen.generate_transactions(spark, RUN, 5000, 10_000, cards, merchants)
     details = gen.generate_details(RUN, pays, 70)
@@ -73,7 +73,7 @@ def test_transactions_and_details(batch):
 
 def test_same_rows_whatever_the_partitioning(spark, batch):
     clients = gen.generate_clients(spark, RUN, 1000, after_id=500).repartition(7)
-    cards = gen.generate_cards(RUN, clients, [1, 2, 3, 4, 6], after_id=900).repartition(3)
+    cards = gen.generate_cards(RUN, clients, spark.createDataFrame([(k,) for k in (1, 2, 3, 4, 6)], "id long"), after_id=900).repartition(3)
     merchants = spark.createDataFrame(gen.SEED_MERCHANTS[::-1], "id long, name string, category string, country string")
     pays = gen.generate_transactions(spark, RUN, 5000, 10_000, cards.repartition(5), merchants.repartition(4))
     assert sorted(map(tuple, pays.collect())) == sorted(map(tuple, batch[2].collect()))
@@ -97,3 +97,17 @@ def test_random_rows_and_pools(spark):
     assert list(pool) == [1, 3]
     idx = dense_index(spark.range(10, 60, 3).repartition(4), "id").collect()
     assert sorted((r.idx, r.id) for r in idx) == list(enumerate(range(10, 60, 3)))
+
+
+def test_two_runs_append_two_batches(spark, tmp_path):
+    from cardwatch.jobs.generation import bank_data_generation
+    from tests.conftest import folder
+    data = folder("sf0.001")
+    first = {r.table_name: r for r in bank_data_generation(spark, data, n=10, output_dir=str(tmp_path)).collect()}
+    second = {r.table_name: r for r in bank_data_generation(spark, data, n=10, output_dir=str(tmp_path)).collect()}
+    for name, new in (("bank_clients", 10), ("cards", 20), ("payments", 50), ("payment_details", 50), ("merchants", 0)):
+        assert first[name].new_rows == second[name].new_rows == new
+        assert second[name].total_rows == first[name].total_rows + new
+        if new:
+            ids = [r.id for r in spark.read.parquet(f"{tmp_path}/{name}").collect()]
+            assert len(set(ids)) == len(ids) == 2 * new
