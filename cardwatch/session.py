@@ -20,9 +20,6 @@ def scale_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
-        # streaming state (the redelivered-copy filter) kept off-heap
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.parquet.compression.codec": "zstd",
     }
 
