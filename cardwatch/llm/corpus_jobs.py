@@ -88,7 +88,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
     exact = F.filter("spans", lambda s: s["exact"])
-    counts = [F.size(F.filter(exact, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]]
+    found = F.transform(exact, lambda s: s["kind"])
+    counts = [F.size(F.array_remove(found, k)) for k in KINDS[:4]]
+    counts = [(F.size(found) - n).cast("long").alias(f"n_{k}") for k, n in zip(KINDS[:4], counts)]
     return rows.select("doc_id", *counts, F.sha2(text(exact), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
 
 

@@ -160,3 +160,13 @@ def test_pipeline_on_an_awkward_table(spark, tmp_path):
         assert stage(spark, docs, folder).columns == docs.columns, name
     packed = {r.doc_id for r in pipeline.run(spark, folder).select("doc_id").collect()}
     assert packed and packed <= {i for i, _, _ in rows}
+
+
+def test_personal_data_job_counts_and_lists_spans(spark, tmp_path):
+    from cardwatch.llm.corpus_jobs import personal_data_spans
+    # all addresses are invented
+    rows = [(1, "a@b.example and 10.0.0.1 or c@d.example"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in personal_data_spans(spark, str(tmp_path)).collect()}
+    assert (got[1].n_email, got[1].n_ip, got[1].n_card, got[1].n_phone) == (2, 1, 0, 0)
+    assert got[1].spans == "email:0:11,email:28:39,ip:16:24" and got[2].spans == ""
