@@ -17,7 +17,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.blocks import bound_arrow_batches
@@ -25,6 +25,8 @@ from cardwatch.llm.blocks import bound_arrow_batches
 SPACES = b" \t\n\x0b\x0c\r"
 TABLE_BYTES = 64_000_000
 FAN_OUT = 16
+#: Repeated rows are written out in runs of this length.
+RUN = 100_000
 NO_ID = -(1 << 63)
 
 CONTENT_SCHEMA = "route long, digest binary, content binary, n_chars long, doc_id long, copies long"
@@ -171,9 +173,11 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
     groups = (rows.select("doc_id", F.col("text").cast("binary"), F.char_length("text").cast("long").alias("n"))
               .mapInArrow(_send_contents, CONTENT_SCHEMA).repartition("route")
               .mapInArrow(_groups(table_bytes), GROUP_SCHEMA))
-    members = texts.mapInArrow(_members, MEMBER_SCHEMA)
-    # the digest's partitions serve here too; rows that share the id that stays are told apart
-    number = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("group_size"))
-    return (members.join(groups, "digest").select(
-        "doc_id", "keep_id", "group_size",
-        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (number == 1)).alias("kept"), "digest"))
+    # rows that share id and text are counted, so that one group's rows need not meet to be told apart
+    members = texts.mapInArrow(_members, MEMBER_SCHEMA).groupBy("digest", "doc_id").agg(F.count("*").alias("rows"))
+    number = F.sequence("first", F.least(F.col("first") + RUN - 1, "rows"))
+    return (members.join(groups, "digest")
+            .withColumn("first", F.explode(F.sequence(F.lit(1), "rows", F.lit(RUN))))
+            .withColumn("number", F.explode(number))
+            .select("doc_id", "keep_id", "group_size",
+                    (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("number") == 1)).alias("kept"), "digest"))
