@@ -149,6 +149,13 @@ def country_category_dashboard(spark: SparkSession, data_dir: str, first_as_of:
         table(spark, data_dir, "merchants"), RunSpan.between(first_as_of, last_as_of))
 
 
+def stacked(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of several tables, each with its table's name and NULL in the columns that the table lacks."""
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [df.withColumn("table_name", F.lit(name)) for name, df in tables.items()])
+    return rows.select("table_name", *[c for c in rows.columns if c != "table_name"])
+
+
 def daily_run(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_OF, output_dir: str | None = None) -> DataFrame:
     """The whole daily run in order; returns the rows of its three warehouse tables, each with its
     table's name and NULL in the columns that the table lacks."""
@@ -156,8 +163,7 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_OF, outp
     tables = {n: table(spark, data_dir, n) for n in names}
     tables["payments"] = payments(spark, data_dir, MART_PAYMENT_COLUMNS)
     paths = daily.run_daily(spark, tables, work_dir(spark, output_dir, "daily_run"), as_of)
-    state = [daily.read_warehouse_alerts(spark, paths["alerts"]).withColumn("table_name", F.lit("fraud_alerts"))]
-    for name, columns in ((daily.SUMMARY_MART, marts.SUMMARY_COLUMNS), (daily.CARD_TYPE_MART, marts.EFFECTIVENESS_COLUMNS)):
-        state.append(read_partitioned(spark, paths[name]).select(*columns).withColumn("table_name", F.lit(name)))
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), state)
-    return rows.select("table_name", *[c for c in rows.columns if c != "table_name"])
+    return stacked({
+        "fraud_alerts": daily.read_warehouse_alerts(spark, paths["alerts"]),
+        daily.SUMMARY_MART: read_partitioned(spark, paths[daily.SUMMARY_MART]).select(*marts.SUMMARY_COLUMNS),
+        daily.CARD_TYPE_MART: read_partitioned(spark, paths[daily.CARD_TYPE_MART]).select(*marts.EFFECTIVENESS_COLUMNS)})

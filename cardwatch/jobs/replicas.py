@@ -11,7 +11,7 @@ from cardwatch.functions.timefmt import format_transit_time, parse_transit_time
 from cardwatch.jobs.common import REPLICA_AS_OF, payments, table, work_dir
 from cardwatch.operators.changes import snapshot_changes
 from cardwatch.operators.replicas import (
-    deleted_payments, payments_as_of, payments_upsert_only, refresh_dimension, status_transitions,
+    deleted_payments, dimension_history, payments_as_of, payments_upsert_only, refresh_dimension, status_transitions,
 )
 from cardwatch.plans.replication import replicate_in_daily_batches, state_to_replica, write_payments_layout
 from cardwatch.plans.storage import read_partitioned, write_parquet
@@ -95,6 +95,12 @@ def client_replica_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     return _refresh(spark, data_dir, "bank_clients", "clients", output_dir)
 
 
+def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each client, so that reports can use the country of an alert's time."""
+    decoded, _ = decode_feed(table(spark, data_dir, "dimension_feed"), "clients")
+    return dimension_history(table(spark, data_dir, "bank_clients"), decoded, "clients")
+
+
 def merchant_replica_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """merchants brought up to date from the merchants topic of the feed."""
     return _refresh(spark, data_dir, "merchants", "merchants", output_dir)

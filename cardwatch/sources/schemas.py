@@ -47,6 +47,9 @@ DIMENSION_FEED = _schema(("topic", StringType()), ("topic_partition", IntegerTyp
 PAYMENTS = _schema(("id", LongType()), ("client_id", LongType()), ("merchant_id", LongType()),
                    ("card_id", LongType()), ("amount", MONEY), ("currency", StringType()),
                    ("transaction_date", TimestampNTZType()), ("status", StringType()))
+# Payment records set aside because their date text doesn't parse.
+PAYMENT_QUARANTINE = _schema(("topic_partition", IntegerType()), ("topic_offset", LongType()), ("id", LongType()),
+                             ("transaction_date_text", StringType()), ("ingested_at", TimestampNTZType()))
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "card_types": CARD_TYPES,

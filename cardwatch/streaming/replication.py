@@ -12,6 +12,8 @@ only from older ones, so it can be built again when a batch is replayed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch.operators.changes import latest_per_key
 from cardwatch.plans.replication import STATE_COLUMNS, apply_batch, merge_states, state_to_replica
 from cardwatch.plans.storage import child_folders, is_complete, write_parquet
-from cardwatch.sources.schemas import PAYMENTS
+from cardwatch.sources.payments import conform_payments
+from cardwatch.sources.schemas import PAYMENT_QUARANTINE, PAYMENTS
 
 
 class ReplicaStore:
@@ -117,15 +120,17 @@ def read_payments_replica(spark: SparkSession, path: str) -> DataFrame:
     return state_to_replica(table) if "is_deleted" in table.columns else table
 
 
-def start_replication_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                             compact_every: int = 10, available_now: bool = False,
-                             store: ReplicaStore | None = None) -> StreamingQuery:
-    store = store or ReplicaStore(spark, root)
-
+def start_replicas(stream: DataFrame, stores: Sequence[ReplicaStore], checkpoint: str,
+                   compact_every: int = 10, available_now: bool = False) -> StreamingQuery:
+    """Keep several replicas current from one change stream."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            store.compact(batch_id)
+        if len(stores) > 1:
+            batch = batch.persist()
+        for store in stores:
+            store.write_batch(batch, batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                store.compact(batch_id)
+        batch.unpersist()
 
     writer = (stream.writeStream
               .option("checkpointLocation", checkpoint)
@@ -135,6 +140,22 @@ def start_replication_stream(spark: SparkSession, stream: DataFrame, root: str,
     return writer.start()
 
 
+def start_replication_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
+                             compact_every: int = 10, available_now: bool = False,
+                             store: ReplicaStore | None = None) -> StreamingQuery:
+    return start_replicas(stream, [store or ReplicaStore(spark, root)], checkpoint, compact_every, available_now)
+
+
+def payments_store(spark: SparkSession, root: str) -> ReplicaStore:
+    """A replica store for payments that also sets aside records whose date text doesn't parse."""
+    def prepare(batch: DataFrame) -> DataFrame:
+        rejected = conform_payments(batch).where("date_rejected")
+        write_parquet(rejected.select(*PAYMENT_QUARANTINE.names), f"{root.rstrip('/')}/quarantine", mode="append")
+        return apply_batch(None, batch)
+
+    return ReplicaStore(spark, root, prepare=prepare)
+
+
 def dimension_store(spark: SparkSession, root: str, table: str) -> ReplicaStore:
     """A replica store for one dimension of the change feed."""
     from cardwatch.sources.feed import FEED_TABLES, decode_feed
@@ -166,3 +187,16 @@ def dimension_replica(store: ReplicaStore, base: DataFrame) -> DataFrame:
         return base.select(*names)
     untouched = base.select(*names).join(state.select("id"), "id", "left_anti")
     return untouched.unionByName(state.where(~F.col("is_deleted")).select(*names))
+
+
+def replication_counts(base_ids: DataFrame, state: DataFrame) -> DataFrame:
+    """One row: the table's rows after replication, and how many ids its changes added, updated and
+    removed. ``base_ids`` has the ids before, each once; a change to equal values is an update."""
+    ids = base_ids.select("id", F.lit(True).alias("before")).join(
+        state.select("id", (~F.col("is_deleted")).alias("live")), "id", "full")
+    before, live, gone = F.col("before").isNotNull(), F.coalesce("live", F.lit(False)), F.col("live") == F.lit(False)
+    return ids.agg(
+        F.count_if(live | F.col("live").isNull()).alias("rows_after"),
+        F.count_if(live & ~before).alias("inserted_rows"),
+        F.count_if(live & before).alias("updated_rows"),
+        F.count_if(gone & before).alias("deleted_rows"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cardwatch.jobs import generation, marts, quality, replicas, reports, scoring, streams
+from cardwatch.jobs import generation, marts, quality, replicas, reports, scoring, streams, warehouse
 from cardwatch.jobs.oracles import oracle_queries
 from tests.conftest import assert_same_bag, duckdb_rows, folder
 
@@ -63,6 +63,8 @@ JOBS = {
     "rule_tuning_report": reports.rule_tuning_report,
     "country_category_dashboard": marts.country_category_dashboard,
     "seed_dimensions_if_empty": generation.seed_dimensions_if_empty,
+    "client_history": replicas.client_history,
+    "warehouse_replication": warehouse.warehouse_replication,
 }
 
 SQL = oracle_queries()
