@@ -1,20 +1,35 @@
 """Distinct counts, quantiles and heavy hitters that stay cheap under skew.
 
-Quantiles use Greenwald-Khanna sketches (``percentile_approx``), merged from
-the partial sketch of every map task, so a hot merchant or a busy day costs
-a bounded sketch, never a sort of its values.
+Quantiles count values by level, steps of two percent, so that every map task sends at most
+some thousand counts for a group. A hot merchant or a busy day costs no more than any
+other, and results don't depend on how rows are dealt out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.timefmt import micros_between
+from cardwatch.plans.storage import materialize
 from cardwatch.sources.payments import RECORD_KEY, conform_payments, distinct_records, is_live
 
-# Greenwald-Khanna accuracy: rank error at most 1/ACCURACY of the group size.
-QUANTILE_ACCURACY = 100_000
+# Logarithmic distance of two levels: a value is at most half a step, one percent, from its level.
+LEVEL_STEP = 0.02
+
+
+def quantiles(rows: DataFrame, key: str, value: Column, percents: dict[str, int], count: str) -> DataFrame:
+    """Per key the number of rows and, for each named percentage, the level of the smallest value
+    that so many percent of the values don't exceed. NULL values are counted but have no rank."""
+    size = F.exp(F.round(F.ln(F.abs(value)) / LEVEL_STEP) * LEVEL_STEP)
+    level = F.when(value == 0, 0.0).otherwise(F.signum(value) * size)
+    levels = rows.groupBy(key, level.alias("_level")).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = F.when(F.col("_level").isNotNull(), F.col("_n"))
+    of_key = Window.partitionBy(key)
+    levels = levels.withColumns({"_up_to": F.sum(ranked).over(of_key.orderBy("_level")), "_all": F.sum(ranked).over(of_key)})
+    return levels.groupBy(key).agg(F.sum("_n").alias(count), *[
+        F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * p, F.col("_level"))).alias(name)
+        for name, p in percents.items()])
 
 
 def distinct_cards_per_merchant(payments: DataFrame) -> DataFrame:
@@ -32,34 +47,20 @@ def distinct_cards_per_merchant(payments: DataFrame) -> DataFrame:
     return pairs.groupBy("merchant_id").agg(F.count("card_id").cast("double").alias("distinct_cards"))
 
 
-def amount_quantiles_by_category(payments: DataFrame, merchants: DataFrame,
-                                 accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Median, 90th and 99th percentile amounts per merchant category.
-
-    Percentiles do not compose from per-merchant results, so the category is
-    attached by a merchant lookup and one sketch per category is merged from
-    the partial sketches of every task.
-    """
+def amount_quantiles_by_category(payments: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile amounts per merchant category."""
     cats = merchants.select(F.col("id").alias("merchant_id"), "category")
     joined = payments.select("merchant_id", "amount").join(cats, "merchant_id")
-    q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
-    return (joined.groupBy("category")
-            .agg(F.count(F.lit(1)).alias("payments"), q.alias("_q"))
-            .select("category", "payments", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-                    F.col("_q")[2].alias("p99")))
+    return quantiles(joined, "category", F.col("amount").cast("double"), {"p50": 50, "p90": 90, "p99": 99}, "payments")
 
 
-def ingestion_lag_percentiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def ingestion_lag_percentiles(log: DataFrame) -> DataFrame:
     """Per arrival date, median and 99th percentile of arrival minus payment time (seconds)."""
     recs = conform_payments(distinct_records(log.where(is_live(F.col("__deleted")))))
     lag = micros_between(F.col("transaction_date"), F.col("ingested_at")).cast("double") / 1e6
     dated = recs.where(F.col("transaction_date").isNotNull()).select(
         F.to_date("ingested_at").alias("arrival_date"), lag.alias("lag"))
-    q = F.percentile_approx("lag", [0.5, 0.99], accuracy)
-    return (dated.groupBy("arrival_date")
-            .agg(F.count(F.lit(1)).alias("records"), q.alias("_q"))
-            .select("arrival_date", "records", F.col("_q")[0].alias("p50_lag"),
-                    F.col("_q")[1].alias("p99_lag")))
+    return quantiles(dated, "arrival_date", F.col("lag"), {"p50_lag": 50, "p99_lag": 99}, "records")
 
 
 def heavy_merchants(log: DataFrame, k: int = 10) -> DataFrame:
@@ -76,7 +77,7 @@ def heavy_merchants(log: DataFrame, k: int = 10) -> DataFrame:
        little more than k) have their records de-duplicated and counted.
     """
     keyed = log.where(F.col("merchant_id").isNotNull()).select(*RECORD_KEY, "merchant_id")
-    raw = keyed.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("raw")).persist()
+    raw = materialize(keyed.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("raw")))
 
     def exact_counts(merchants: DataFrame) -> DataFrame:
         return (keyed.join(merchants.select("merchant_id"), "merchant_id", "left_semi")
@@ -90,8 +91,6 @@ def heavy_merchants(log: DataFrame, k: int = 10) -> DataFrame:
     else:
         floor = int(floor_row[0])
     candidates = raw.where(F.col("raw") >= F.lit(floor))
-    result = (exact_counts(candidates)
-              .select("merchant_id", F.col("records").cast("double").alias("records"))
-              .orderBy(F.col("records").desc(), F.col("merchant_id")).limit(k))
-    raw.unpersist()
-    return result
+    return (exact_counts(candidates)
+            .select("merchant_id", F.col("records").cast("double").alias("records"))
+            .orderBy(F.col("records").desc(), F.col("merchant_id")).limit(k))
