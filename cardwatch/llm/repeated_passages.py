@@ -243,7 +243,7 @@ class Passages:
         if len(single):
             text_hash = mix(PrefixHashes(self.block.data).of(single, single + self.length))
             _, keep = np.unique(text_hash, return_index=True)  # the first has the smallest id
-            self.single, self.single_hash = single, text_hash
+            self.single, self.single_hash, self.single_entry = single, text_hash, np.repeat(wide, count)
             single, route = single[keep], np.concatenate([route, text_hash[keep]])
         order, bounds = B.by_bucket(route, self.buckets)
         low = np.concatenate([s.low[whole], single])[order]
@@ -280,14 +280,8 @@ class Passages:
         for b, (i, j) in enumerate(zip(bounds, bounds[1:])):
             if j > i:
                 masks[i:j] = np.frombuffer(second[b], np.uint64)
-        # an entry's mask holds for every stretch with its text
         by_entry = np.zeros(len(says), np.uint64)
         by_entry[entry[entry >= 0]] = masks[entry >= 0]
-        mine = by_entry[s.of]
-        for k in range(length - SEED + 1):
-            hit = s.low[(mine >> np.uint64(k)) & np.uint64(1) == 1] + k
-            np.add.at(goes, hit, 1)
-            np.add.at(goes, hit + length, -1)
         if (says == SEND_WINDOWS).any():
             # a window that went out once speaks for its equals in this block
             text_hash, first_at = np.unique(self.single_hash, return_index=True)
@@ -297,7 +291,14 @@ class Passages:
             of = np.searchsorted(text_hash, self.single_hash)
             leader = self.single[first_at][of]
             of_doc = block.ids[np.searchsorted(block.bounds, self.single, side="right") - 1]
-            hit = self.single[flag[leader] | (of_doc > of_doc[first_at][of])]
+            hit = flag[leader] | (of_doc > of_doc[first_at][of])
+            owner = self.single_entry[hit]
+            number = (self.single[hit] - s.low[s.entry[owner]]).astype(np.uint64)
+            np.bitwise_or.at(by_entry, owner, np.uint64(1) << number)
+        # an entry's mask holds for every stretch with its text
+        mine = by_entry[s.of]
+        for k in range(length - SEED + 1):
+            hit = s.low[(mine >> np.uint64(k)) & np.uint64(1) == 1] + k
             np.add.at(goes, hit, 1)
             np.add.at(goes, hit + length, -1)
         return np.cumsum(goes[:-1]) > 0

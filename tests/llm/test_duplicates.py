@@ -47,6 +47,17 @@ def test_repeated_passages_go_and_first_ones_stay(spark, wide):
         assert len(r.kept) == r.n_bytes - sum(s.end - s.start for s in r.spans)
 
 
+@pytest.mark.parametrize("wide", [repeated_passages.WIDE, 1])
+def test_a_passage_that_a_document_repeats_goes_everywhere(spark, wide):
+    r = np.random.default_rng(7)
+    text = lambda n: bytes(r.integers(97, 123, n).astype(np.uint8)).decode()
+    line = text(90)
+    again = text(40) + line + text(40)  # the same surroundings each time
+    rows = [(1, text(60) + line + text(60), 0), (2, again + text(80) + again + text(80) + again, 0), (3, text(30) + line, 0)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA).coalesce(1), wide=wide).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in got) == kept_by_hand(rows)
+
+
 def test_suffixes_are_sorted_with_many_ties():
     r = np.random.default_rng(0)
     text = b"".join(b"thonin " * r.integers(5, 12) + bytes(r.integers(97, 101, 3).astype(np.uint8)) for _ in range(20))
