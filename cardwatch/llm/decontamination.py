@@ -1,8 +1,10 @@
 """Documents that hold benchmark items, also edited or paraphrased ones.
 
-Rare n-grams of the items are seeds: runs of words that few items share. A document with a
-seed is aligned with the seed's item by the Smith-Waterman algorithm over words, near
-every place where seeds of the item meet. The score is the alignment's share of a perfect one.
+The n-grams of the items are seeds, however many items share them, so whether an item is found
+depends on no other item. A document with a seed is aligned with each of the seed's items by
+the Smith-Waterman algorithm over words, near every place where seeds of the item meet. The
+score is the alignment's share of a perfect one. Common seeds bring many places that only look
+alike; those with too few of the item's words to reach the score are left out before.
 
 Items go to all workers in slices of at most ``SLICE_WORDS`` words, so a benchmark of any
 size is compared with every document, slice by slice.
@@ -22,11 +24,13 @@ from cardwatch.llm.blocks import bound_arrow_batches
 from cardwatch.llm.text_arrays import flat_bytes, run_hashes, word_hashes
 
 WORDS = 4
-ITEMS_PER_SEED = 2
 SHARE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 SLICE_WORDS = 2_000_000
 CHUNK = 1_000_000
+#: Seeds found in a chunk, and words of windows, that are worked on at once.
+HITS = 1_000_000
+CELLS = 500_000
 LEAK_SCHEMA = "doc_id long, item_id long, score double, start long, end long"
 
 
@@ -57,14 +61,17 @@ def align(items: np.ndarray, item_length: np.ndarray, windows: np.ndarray) -> tu
 
 
 class Items:
-    """Benchmark items as word hashes, with their seeds."""
+    """Benchmark items as word hashes, with their seeds. Items with equal texts are one, with all their ids."""
 
     def __init__(self, ids: list[int | None], texts: pa.Array, words: int):
-        data, bounds = flat_bytes(texts)
-        self.ids, self.words, self.size = ids, word_hashes(data, bounds), words
+        same: dict[str, list] = {}
+        for item, text in zip(ids, texts.to_pylist()):
+            same.setdefault(text, []).append(item)
+        data, bounds = flat_bytes(pa.array(list(same), pa.string()))
+        self.ids, self.words, self.size = list(same.values()), word_hashes(data, bounds), words
         self.hashes, _, self.bounds = self.words
         self.length = np.diff(self.bounds)
-        owner = np.repeat(np.arange(len(ids)), self.length)
+        owner = np.repeat(np.arange(len(self.ids)), self.length)
         place = np.arange(len(owner)) - self.bounds[:-1][owner]
         left = self.length[owner] - place
         short = self.length < words
@@ -72,14 +79,23 @@ class Items:
         seed = run_hashes(self.hashes, left, words)[keep]
         owner, place = owner[keep], place[keep]
         order = np.lexsort((place, owner, seed))
-        seed, owner, place = seed[order], owner[order], place[order]
-        _, of = np.unique(seed, return_inverse=True)
-        pairs = np.unique(np.column_stack([of, owner]), axis=0)
-        rare = np.bincount(pairs[:, 0], minlength=of.max(initial=-1) + 1)[of] <= ITEMS_PER_SEED
-        self.seed, self.owner, self.place = seed[rare], owner[rare], place[rare]
+        self.owner, self.place = owner[order], place[order]
+        self.seed, self.of = np.unique(seed[order], return_inverse=True)
+        self.key = self.of * len(self.ids) + self.owner  # ascending
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.seed >> np.uint64(44)] = True
 
+    def portions(self, seeds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Ranges of items that have about ``HITS`` of the seeds found, or a single item."""
+        found = np.bincount(seeds, minlength=len(self.seed))
+        total = np.cumsum(np.bincount(self.owner, found[self.of], len(self.ids)))
+        first = 0
+        while first < len(self.ids):
+            before = total[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(total, before + HITS, side="right")))
+            yield first, last
+            first = last
+
     def leaks(self, data: np.ndarray, bounds: np.ndarray, share: float) -> list[tuple]:
         """(text, item, score, first word, last word + 1) of the texts that hold items."""
         words, _, cuts = word_hashes(data, bounds)
@@ -87,7 +103,19 @@ class Items:
         left = cuts[1:][text] - np.arange(len(words))
         value = run_hashes(words, left, self.size)
         at = np.flatnonzero(self.maybe[value >> np.uint64(44)])
-        low, high = np.searchsorted(self.seed, value[at]), np.searchsorted(self.seed, value[at], side="right")
+        seeds = np.minimum(np.searchsorted(self.seed, value[at]), len(self.seed) - 1)
+        known = self.seed[seeds] == value[at]
+        at, seeds = at[known], seeds[known]
+        found: list[tuple] = []
+        if len(at):
+            for first, last in self.portions(seeds):
+                low, high = (np.searchsorted(self.key, seeds * len(self.ids) + k) for k in (first, last))
+                found += self._aligned(words, cuts, text, at, low, high, share)
+        return found
+
+    def _aligned(self, words: np.ndarray, cuts: np.ndarray, text: np.ndarray, at: np.ndarray, low: np.ndarray,
+                 high: np.ndarray, share: float) -> list[tuple]:
+        """The leaks of the seeds [low, high) found at the words ``at``."""
         count = high - low
         at = np.repeat(at, count)
         hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -104,15 +132,25 @@ class Items:
         start = np.maximum(begin[first] - sizes // 4 - 1, cuts[:-1][doc[first]])
         stop = np.minimum(begin[last] + sizes + sizes // 4 + 1, cuts[1:][doc[first]])
         by_width = np.argsort(stop - start, kind="stable")
-        for k in range(0, len(first), 512):
-            group = by_width[k:k + 512]
+        done = 0
+        while done < len(first):
+            group = by_width[done:done + 512]
+            group = group[:max(1, int(np.searchsorted((stop - start)[group] * np.arange(1, len(group) + 1), CELLS)))]
+            done += len(group)
             who = item[first[group]]
             width, longest = int((stop - start)[group].max()), int(self.length[who].max())
             column = start[group][:, None] + np.arange(width)
             windows = np.where(column < stop[group][:, None], words[np.minimum(column, len(words) - 1)], 0)
             column = self.bounds[who][:, None] + np.arange(longest)
-            rows = np.where(np.arange(longest) < self.length[who][:, None],
-                            self.hashes[np.minimum(column, len(self.hashes) - 1)], 1)
+            inside = np.arange(longest) < self.length[who][:, None]
+            rows = np.where(inside, self.hashes[np.minimum(column, len(self.hashes) - 1)], 1)
+            # an alignment scores no more than the item's words that the window has, in any order
+            has, line = np.zeros((len(group), 1024), bool), np.arange(len(group))[:, None]
+            has[line, windows & np.uint64(1023)] = True
+            likely = (has[line, rows & np.uint64(1023)] & inside).sum(axis=1) / self.length[who] >= share
+            if not likely.any():
+                continue
+            group, who, rows, windows = group[likely], who[likely], rows[likely], windows[likely]
             best, end = align(rows, self.length[who], windows)
             score = best / (MATCH * self.length[who])
             for g in np.flatnonzero(score >= share):
@@ -123,7 +161,6 @@ class Items:
                     found[d, i] = row
         return list(found.values())
 
-
     def rows(self, ids: pa.Array, texts: pa.Array, share: float) -> list[tuple]:
         """The leaks of a batch, worked through in portions of bounded size."""
         data, bounds = flat_bytes(texts)
@@ -131,8 +168,8 @@ class Items:
         while first < len(texts) and len(self.seed):
             last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK)))
             last = min(last, len(texts))
-            found += [(ids[first + d].as_py(), self.ids[i], *rest) for d, i, *rest in self.leaks(
-                data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], share)]
+            found += [(ids[first + d].as_py(), item, *rest) for d, i, *rest in self.leaks(
+                data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], share) for item in self.ids[i]]
             first = last
         return found
 
@@ -145,7 +182,7 @@ def item_slices(benchmark: DataFrame, text_column: str = "text", item_column: st
     total = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     slices = int(total // SLICE_WORDS) + 1
     for k in range(slices):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == k).toArrow()
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).toArrow()
         yield Items(part.column(0).to_pylist(), part.column(1), words)
 
 

@@ -6,10 +6,11 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.llm import packing, personal_data, resharding, toxicity, url_reputation, warc
+from cardwatch.llm import decontamination, packing, personal_data, resharding, toxicity, url_reputation, warc
 from cardwatch.llm.decontamination import find_leaks, without_leaks
 from tests.llm.texts import SCHEMA, documents
 
@@ -61,6 +62,27 @@ def test_leaks_are_found_when_edited_and_clean_texts_stay(spark):
     assert sorted(x.doc_id for x in without_leaks(table, benchmark).collect()) == [3, 4, 5]
 
 
+def test_items_that_share_their_words_are_found_too(spark, monkeypatch):
+    r = np.random.default_rng(8)
+    text = lambda n: ["".join(r.choice(list("abcdefgh"), 6)) for _ in range(n)]
+    often, form = text(20), text(12)
+    items = [(k, " ".join(often)) for k in range(5)]  # one question in five splits
+    items += [(10 + k, " ".join(form[:6] + text(1) + form[6:])) for k in range(4)]  # a form with one word to fill in
+    docs = [(1, " ".join(text(30) + often + text(30)), 0), (2, " ".join(text(9)) + " " + items[7][1], 0),
+            (3, " ".join(text(50) + form[:5] + text(50)), 0)]
+    table = spark.createDataFrame(docs, SCHEMA)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(x.doc_id, x.item_id): x.score for x in find_leaks(table, benchmark).collect()}
+    assert set(found) == {(1, k) for k in range(5)} | {(2, 10 + k) for k in range(4)}
+    assert [k for k, score in found.items() if score == 1] == [k for k in found if k[0] == 1 or k == (2, 12)]
+    assert [x.doc_id for x in without_leaks(table, benchmark).collect()] == [3]
+    # work in small portions finds the same
+    monkeypatch.setattr(decontamination, "HITS", 5)
+    index = decontamination.Items([k for k, _ in items], pa.array([t for _, t in items]), 4)
+    rows = index.rows(pa.array([d for d, *_ in docs]), pa.array([t for _, t, _ in docs]), 0.5)
+    assert {(d, k): score for d, k, score, *_ in rows} == found
+
+
 def test_urls_follow_rules_then_reputation(spark):
     rules = {"com/": "allow", "bad.com/en/": "block", "www.bad.com/en/": "allow"}
     urls = ["http://x.com/a", "https://BAD.com/en/1?q", "http://www.bad.com/en/#a", "http://notbad.com/en/", None, "nourl",
