@@ -31,19 +31,19 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens lo
 
 
 def byte_level_encoding(path: str):
-    """An encoder for a byte-level BPE vocabulary file (JSON). Special tokens in a text are
-    ordinary text."""
+    """An encoder for a byte-level BPE vocabulary file (JSON). A text that holds one of the
+    file's added tokens gets that token's id there, if encoded with ``allowed_special="all"``."""
     import tiktoken
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
-    special = {t["content"] for t in model.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
     # bytes that don't print are written as the characters from U+0100 on
     printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte_of = {chr(b): b for b in printed}
     byte_of |= {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in set(printed))}
     ranks = {bytes(byte_of[c] for c in token): rank
              for token, rank in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def fill(counts: list[int], room: int) -> list[int]:
@@ -130,7 +130,7 @@ def pack_sequences(documents: DataFrame, tokenizer_path: str, id_column: str = "
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or ""), END_ID).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
                 whole = len(ids) - len(ids) % window
                 for start in range(0, whole, window):
                     sequence([(doc, start, ids[start:start + window], len(ids))])

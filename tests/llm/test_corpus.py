@@ -133,6 +133,9 @@ def test_packing_is_a_round_trip_with_little_padding(spark):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     rows = [r for r in documents(200) if r[0] is not None]
     rows = list({r[0]: r for r in rows}.values())
+    # made-up texts that hold the vocabulary's added token
+    rows += [(20_000 + k, t, 0) for k, t in enumerate(
+        ["a<|endoftext|>b", "<|endoftext|>", "one  <|endoftext|>  two\n<|endoftext|><|endoftext|> <|endoftext", "é<|ENDOFTEXT|>"])]
     pieces = packing.pack_sequences(spark.createDataFrame(rows, SCHEMA).repartition(2), VOCABULARY, window=256).collect()
     for doc, text, _ in rows:
         mine = sorted((p for p in pieces if p.doc_id == doc), key=lambda p: p.start)
