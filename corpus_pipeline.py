@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardwatch.llm.blocks import saved
 from cardwatch.llm.corpus_jobs import TOXIC_FROM, held_out, vocabulary_file
 from cardwatch.llm.decontamination import without_leaks
 from cardwatch.llm.exact_dedup import SPACES, exact_duplicates
@@ -40,10 +41,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicate_components(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id. Rows that share
+    an id are told apart by their texts."""
+    rows = docs.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = near_duplicate_components(rows, "_row").selectExpr("doc_id AS _row", "component_id AS _group", "NULL AS _id")
+    ids = rows.selectExpr("_row", "NULL AS _group", "doc_id AS _id")
+    members = saved(groups.unionByName(ids).where("_row IS NOT NULL").groupBy("_row").agg(
+        F.max("_group").alias("_group"), F.max("_id").alias("_id")), "near-copy-groups")
+    stay = members.groupBy("_group").agg(F.min(F.struct("_id", "_row")).alias("first")).select("first._row")
+    copies = members.select("_row").join(stay, "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -187,6 +187,16 @@ def test_pipeline_on_an_awkward_table(spark, tmp_path):
     assert packed and packed <= {i for i, _, _ in rows}
 
 
+def test_near_copies_go_without_other_rows_of_their_id(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    r = np.random.default_rng(9)
+    one, two, three = (" ".join("".join(r.choice(list("abcdefgh"), 6)) for _ in range(60)) for _ in range(3))
+    rows = [(1, one, 0), (5, one + " more", 1), (5, two, 2), (6, two + " more", 3), (7, three, 4), (7, three + " more", 5),
+            (None, one + " again", 6)]
+    kept = sorted(x.component for x in pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "").collect())
+    assert kept in ([0, 2, 4, 6], [0, 2, 5, 6])
+
+
 def test_personal_data_job_counts_and_lists_spans(spark, tmp_path):
     from cardwatch.llm.corpus_jobs import personal_data_spans
     # all addresses are invented
