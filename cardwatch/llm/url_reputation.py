@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLOCK_ABOVE = 0.5
 MARGIN = 1.64
+#: Suffixes of two labels under which unrelated sites are registered; any other suffix is the last label.
+LONG_SUFFIXES = """
+    ac.uk co.uk gov.uk ltd.uk me.uk net.uk nhs.uk org.uk plc.uk sch.uk com.au edu.au gov.au id.au net.au org.au
+    ac.nz co.nz govt.nz net.nz org.nz ac.jp co.jp go.jp ne.jp or.jp ac.kr co.kr go.kr or.kr ac.in co.in gov.in net.in org.in
+    com.br gov.br net.br org.br com.ar com.co com.mx com.pe com.tr org.tr com.ua com.pl com.cn edu.cn gov.cn net.cn org.cn
+    com.hk com.sg com.tw com.my com.ph com.vn ac.id co.id or.id ac.th co.th ac.il co.il org.il ac.za co.za org.za co.ke com.ng com.eg
+""".split()
 
 
 def host_of(url: Column) -> Column:
@@ -60,9 +67,13 @@ def _shrunk(groups: DataFrame, key: str) -> DataFrame:
 def host_reputation(hosts: DataFrame) -> DataFrame:
     """From host, n and bad (labelled and blocked pages) to host, rate and weight of its posterior."""
     parts = F.split("host", r"\.")
-    last = F.element_at(parts, -1)
-    hosts = hosts.withColumns({"suffix": last, "domain": F.when(F.size(parts) > 1, F.concat_ws(
-        ".", F.element_at(parts, F.greatest(-F.size(parts), F.lit(-2))), last)).otherwise(last)})
+
+    def ending(labels: int) -> Column:
+        return F.concat_ws(".", F.slice(parts, F.greatest(F.size(parts) - labels, F.lit(0)) + 1, labels))
+
+    long = ending(2).isin(LONG_SUFFIXES)
+    hosts = hosts.withColumns({"suffix": F.when(long, ending(2)).otherwise(ending(1)),
+                               "domain": F.when(long, ending(3)).otherwise(ending(2))})
     totals = hosts.agg(F.sum("bad"), F.sum("n")).first()
     overall = (totals[0] or 0) / totals[1] if totals[1] else 0.0
 

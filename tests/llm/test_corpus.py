@@ -95,6 +95,11 @@ def test_urls_follow_rules_then_reputation(spark):
                                   "host string, n long, bad long")
     rate = {r.host: r.rate for r in url_reputation.host_reputation(hosts).collect()}
     assert rate["a.x.net"] > rate["b.x.net"] > 0.5 > rate["d.y.org"] > rate["c.y.org"]
+    # sites under a suffix of two labels are unrelated: a new host follows its own site
+    hosts = spark.createDataFrame([("a.x.co.uk", 50, 50), ("new.x.co.uk", 0, 0), ("a.y.co.uk", 50, 0), ("new.y.co.uk", 0, 0)],
+                                  "host string, n long, bad long")
+    rate = {r.host: r.rate for r in url_reputation.host_reputation(hosts).collect()}
+    assert rate["new.x.co.uk"] > 0.5 > rate["new.y.co.uk"]
 
 
 def test_archives_read_back_as_written(spark):
