@@ -15,6 +15,8 @@ from cardwatch.llm.packing import pack_sequences
 from cardwatch.llm.personal_data import KINDS, personal_data
 from cardwatch.llm.repeated_passages import remove_repeated_passages
 from cardwatch.llm.resharding import reshard
+from cardwatch.llm import text_quality
+from cardwatch.llm.token_alignment import align_tokens, with_link_counts
 from cardwatch.llm.toxicity import score_toxicity, train
 from cardwatch.llm.url_reputation import judge_urls
 from cardwatch.llm.warc import archive_pages
@@ -23,10 +25,11 @@ from cardwatch.llm.warc import archive_pages
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
              "net/es/": "block", "net/fr/": "block"}
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 
 
-def vocabulary_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +115,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train(texts, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out()))
     return score_toxicity(texts, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by trees trained on the marks of four fifths, chosen by id."""
+    texts, marks = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    fifth = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    model = text_quality.train(texts, marks.where(~fifth))
+    return text_quality.score_quality(texts, model).select(
+        "doc_id", fifth.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens by two vocabularies: how they group, and how usual their links are."""
+    rows = align_tokens(documents(spark, data_dir), vocabulary_file(), vocabulary_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return with_link_counts(rows.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

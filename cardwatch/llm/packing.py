@@ -10,8 +10,9 @@ only the last sequence of a task may stay partly empty.
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,19 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens lo
                 "sequence_id long, offset long")
 
 
-def byte_level_encoding(path: str):
-    """An encoder for a byte-level BPE vocabulary file (JSON). A text that holds one of the
-    file's added tokens gets that token's id there, if encoded with ``allowed_special="all"``."""
+#: A run of white space on which the splitting pattern would run out of room for backtracking.
+LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000}")
+
+
+def byte_level_encoder(path: str, added_tokens: bool = False) -> tuple[Callable[[str], np.ndarray], list[bytes]]:
+    """A function from a text to its ids by a byte-level BPE vocabulary file (JSON), and the bytes of each id.
+
+    With ``added_tokens`` a text that holds one of the file's added tokens gets that token's id there;
+    otherwise it is ordinary text. Texts with very long gaps are encoded by ``tokenizers``, which
+    gives the same ids more slowly.
+    """
     import tiktoken
+    import tokenizers
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
     special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
@@ -43,7 +53,18 @@ def byte_level_encoding(path: str):
     byte_of |= {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in set(printed))}
     ranks = {bytes(byte_of[c] for c in token): rank
              for token, rank in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    slow = tokenizers.Tokenizer.from_file(path)
+    slow.encode_special_tokens = not added_tokens
+    allowed = "all" if added_tokens else set()
+
+    def encode(text: str) -> np.ndarray:
+        if LONG_GAP.search(text):
+            return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+        return fast.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+
+    entries = {**{i: e for e, i in ranks.items()}, **{i: t.encode() for t, i in special.items()}}
+    return encode, [entries.get(i, b"") for i in range(max(entries) + 1)]
 
 
 def fill(counts: list[int], room: int) -> list[int]:
@@ -116,7 +137,7 @@ def pack_sequences(documents: DataFrame, tokenizer_path: str, id_column: str = "
     bound_arrow_batches(documents.sparkSession)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer_path)
+        encode, _ = byte_level_encoder(tokenizer_path, added_tokens=True)
         pool, number, out, held = Pool(window), TaskContext.get().partitionId() << 40, [], 0
 
         def sequence(parts: list) -> None:
@@ -130,7 +151,7 @@ def pack_sequences(documents: DataFrame, tokenizer_path: str, id_column: str = "
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(encode(text or ""), END_ID).astype("<u4")
                 whole = len(ids) - len(ids) % window
                 for start in range(0, whole, window):
                     sequence([(doc, start, ids[start:start + window], len(ids))])
