@@ -116,9 +116,18 @@ def expected_alignment(texts):
             (*r[:3], len(r[3]), sum(counts[p] == best[p[1]] for p in r[3]), sum(counts[p] for p in r[3]), r[4]) for r in rows]
 
 
-@pytest.mark.parametrize("part,block", [(400_000, 1_000_000), (40, 50)])
-def test_alignment_equals_comparing_all_tokens(spark, monkeypatch, part, block):
-    monkeypatch.setattr(token_alignment, "PART", part)
+def test_long_texts_are_aligned_in_parts(monkeypatch):
+    texts = [t for _, t, _ in documents(60, 8) if t] + ["it's 12 o'clock , isn't it ? " * 9, "word  gap  " * 20]
+    aligner = token_alignment.Aligner(BYTE_LEVEL, PIECES)
+    whole = [token_alignment._joined(aligner.align([t])) for t in texts]
+    monkeypatch.setattr(token_alignment, "PART", 40)
+    parts = [token_alignment.parts_of(t) for t in texts]
+    assert max(map(len, parts)) > 5
+    assert [token_alignment._joined(aligner.align(p)) for p in parts] == whole
+
+
+@pytest.mark.parametrize("block", [1_000_000, 50])
+def test_alignment_equals_comparing_all_tokens(spark, monkeypatch, block):
     monkeypatch.setattr(token_alignment, "BLOCK_PAIRS", block)
     r = random.Random(2)
     texts = [t for _, t, _ in documents(30)] + [
