@@ -33,11 +33,11 @@ def alert_stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def payment_replication_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                               max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
+                               max_files_per_trigger: int | None = None, merge_at: int = 10) -> DataFrame:
     """Keep the payments replica current from the stream; returns the replica."""
     out = work_dir(spark, output_dir, "replication_stream")
     stream = read_table_stream(spark, data_dir, "payment_stream", max_files_per_trigger)
-    start_replication_stream(spark, stream, f"{out}/replica", f"{out}/checkpoint", compact_every,
+    start_replication_stream(spark, stream, f"{out}/replica", f"{out}/checkpoint", merge_at,
                              available_now=True).awaitTermination()
     return ReplicaStore(spark, f"{out}/replica").replica().select(*PAYMENT_COLUMNS)
 
@@ -53,12 +53,12 @@ def live_alert_counts_by_hour(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def card_replica_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                        max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
+                        max_files_per_trigger: int | None = None, merge_at: int = 10) -> DataFrame:
     """Keep the cards replica current from the dimension feed read as a stream;
     returns the replica (equal to the batch refresh on the same records)."""
     out = work_dir(spark, output_dir, "card_stream")
     stream = read_table_stream(spark, data_dir, "dimension_feed", max_files_per_trigger)
-    start_dimension_stream(spark, stream, "cards", f"{out}/replica", f"{out}/checkpoint", compact_every,
+    start_dimension_stream(spark, stream, "cards", f"{out}/replica", f"{out}/checkpoint", merge_at,
                            available_now=True).awaitTermination()
     store = dimension_store(spark, f"{out}/replica", "cards")
     return dimension_replica(store, read_table(spark, data_dir, "cards"))

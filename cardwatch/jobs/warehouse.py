@@ -38,7 +38,7 @@ REFRESH = {
 
 
 def warehouse_replication(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                          max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
+                          max_files_per_trigger: int | None = None, merge_at: int = 10) -> DataFrame:
     """Keep all six warehouse tables current from their change streams; one row per table says what
     changed and how many records were set aside. The tables are written to ``tables/<name>``.
 
@@ -52,7 +52,7 @@ def warehouse_replication(spark: SparkSession, data_dir: str, output_dir: str |
         stores |= {name: dimension_store(spark, f"{out}/{name}", source) for name, source in names.items()}
         by_log[log] = [stores[name] for name in names]
     running = [start_replicas(read_table_stream(spark, data_dir, log, max_files_per_trigger), fed,
-                              f"{out}/checkpoints/{log}", compact_every, available_now=True)
+                              f"{out}/checkpoints/{log}", merge_at, available_now=True)
                for log, fed in by_log.items()]
     for query in running:
         query.awaitTermination()

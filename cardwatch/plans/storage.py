@@ -70,6 +70,13 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in system.listStatus(folder) if s.isDirectory())
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern of the cluster's file system (no job)."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder)
+    return [status.getPath().toString() for status in found or []]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the job that wrote a folder came to its end."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")

@@ -1,18 +1,21 @@
-"""Continuous payments replication with periodic compaction.
-
-Each micro-batch resolves its records per id and is written to
-``changes/batch=N`` (overwrite, so a replayed batch replaces itself). Every
-``compact_every`` batches the last compacted copy and the newer change
-folders are merged into a new compacted copy in a new folder. Both keep the
-offset and delete marker of every id, so order is by offset, never by
-arrival or batch, and a record seen again changes nothing. The replica is
-the latest compacted copy plus any newer change folders. A copy is built
-only from older ones, so it can be built again when a batch is replayed.
+"""Continuous replication into key buckets with tiered merging.
+
+A replica is a set of runs. A run holds the latest change of each of its ids, with offset and
+delete marker, in one folder per bucket of ids: ``runs/level=L/batch=N/bucket=K``. Each
+micro-batch writes a run of level 0 with the buckets that it touches. Once a bucket has
+``merge_at`` runs of a level, they become one run of the next level; other buckets
+stay as they are. So a change is rewritten once a level, however large the replica grows, and what
+doesn't change is never rewritten.
+
+Order is by offset, never by arrival or batch, so a record seen again changes nothing. Every run can be built again
+from older ones when a batch is replayed.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,58 +23,75 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.operators.changes import latest_per_key
 from cardwatch.plans.replication import STATE_COLUMNS, apply_batch, merge_states, state_to_replica
-from cardwatch.plans.storage import child_folders, is_complete, write_parquet
+from cardwatch.plans.storage import child_folders, matching_paths, write_parquet
 from cardwatch.sources.payments import conform_payments
 from cardwatch.sources.schemas import PAYMENT_QUARANTINE, PAYMENTS
 
 
+class Run(NamedTuple):
+    """One bucket of one run; those of higher levels hold all older ones of lower levels."""
+
+    level: int
+    batch: int
+    bucket: int
+
+
 class ReplicaStore:
-    """Folder layout of a streamed replica: compacted copies plus change batches.
+    """The runs of a streamed replica.
 
     ``columns`` are the state columns (key, sequence, delete marker, values);
     ``prepare`` turns one micro-batch of raw records into state rows. The
-    defaults are those of the payments replica.
+    defaults are those of the payments replica. ``buckets`` should keep a bucket to a few gigabytes; a
+    replica that exists keeps its own number.
     """
 
     def __init__(self, spark: SparkSession, root: str, columns=None, key: str = "id",
-                 seq: str = "topic_offset", prepare=None):
+                 seq: str = "topic_offset", prepare=None, buckets: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.changes = f"{self.root}/changes"
-        self.compacted = f"{self.root}/compacted"
+        known = [int(n[8:]) for n in child_folders(spark, self.root) if n.startswith("buckets=")]
+        self.buckets = known[0] if known else buckets
+        self.runs = f"{self.root}/buckets={self.buckets}"
         self.columns = list(columns or STATE_COLUMNS)
         self.key = key
         self.seq = seq
         self.prepare = prepare or (lambda batch: apply_batch(None, batch))
-        self.written: list[str] = []  # folders that this object wrote
+        self.written: set[Run] = set()  # what this object wrote
 
     def _resolve(self, df: DataFrame) -> DataFrame:
         payload = [c for c in self.columns if c not in (self.key, self.seq)]
         return latest_per_key(df.select(*self.columns), [self.key], self.seq, payload).select(*self.columns)
 
-    def _batches(self, folder: str) -> list[int]:
-        """Numbers of the complete batches in a folder, from its listing."""
-        names = [n for n in child_folders(self.spark, folder) if n.startswith("batch=")]
-        return sorted(int(n[6:]) for n in names if is_complete(self.spark, f"{folder}/{n}"))
-
-    def _read(self, folder: str, batches: list[int]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{folder}/batch={b}" for b in batches]).select(*self.columns)
-
-    def state(self, up_to: int | None = None) -> DataFrame | None:
-        """Current state: the latest compacted copy plus every newer change batch.
-
-        With ``up_to``, the state after that batch, from copies older than it. The newer
-        changes are resolved among themselves, then merged into the compacted
-        copy touching only the keys they change.
-        """
-        copies = [b for b in self._batches(self.compacted) if up_to is None or b < up_to]
-        latest = copies[-1] if copies else -1
-        newer = [b for b in self._batches(self.changes) if b > latest and (up_to is None or b <= up_to)]
-        base = self._read(self.compacted, [latest]) if copies else None
-        if not newer:
-            return base
-        changes = self._resolve(self._read(self.changes, newer))
-        return changes if base is None else merge_states(base, changes, self.key, self._resolve)
+    def _path(self, run: Run) -> str:
+        return f"{self.runs}/level={run.level}/batch={run.batch}/bucket={run.bucket}"
+
+    def all_runs(self) -> list[Run]:
+        """The buckets of all complete runs, from the folders' listing."""
+        complete = {p.rsplit("/", 1)[0] for p in matching_paths(self.spark, f"{self.runs}/level=*/batch=*/_SUCCESS")}
+        found = [p.rsplit("/", 1) for p in matching_paths(self.spark, f"{self.runs}/level=*/batch=*/bucket=*")]
+        return sorted(Run(*(int(part.partition("=")[2]) for part in [*run.split("/")[-2:], bucket]))
+                      for run, bucket in found if run in complete)
+
+    @staticmethod
+    def _live(runs: list[Run]) -> dict[int, list[Run]]:
+        """By bucket, the runs that no higher level holds, highest level and oldest batch first."""
+        by_bucket = defaultdict(list)
+        for run in sorted(runs, key=lambda r: (-r.level, r.batch)):
+            if not any(r.level > run.level and r.batch >= run.batch for r in by_bucket[run.bucket]):
+                by_bucket[run.bucket].append(run)
+        return by_bucket
+
+    def _read(self, runs: list[Run]) -> DataFrame:
+        return self.spark.read.parquet(*[self._path(r) for r in runs]).select(*self.columns)
+
+    def state(self) -> DataFrame | None:
+        """The latest change of every id. Of each bucket the largest run is taken as it is, but for ids that
+        newer runs change."""
+        live = self._live(self.all_runs()).values()
+        if not live:
+            return None
+        base, newer = self._read([runs[0] for runs in live]), [r for runs in live for r in runs[1:]]
+        return merge_states(base, self._resolve(self._read(newer)), self.key, self._resolve) if newer else base
 
     def replica(self) -> DataFrame:
         """The payments table; without any batch it has no rows."""
@@ -80,38 +100,47 @@ class ReplicaStore:
             return self.spark.createDataFrame([], PAYMENTS)
         return state_to_replica(state)
 
-    def _write(self, df: DataFrame, path: str) -> None:
-        write_parquet(df, path)
-        self.written.append(path)
+    def _write(self, rows: DataFrame, level: int, batch_id: int) -> None:
+        """Write a run: one task and one file for each bucket."""
+        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
+        write_parquet(rows.withColumn("bucket", bucket), f"{self.runs}/level={level}/batch={batch_id}", partition_by=["bucket"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._write(self._resolve(self.prepare(batch)), f"{self.changes}/batch={batch_id}")
-
-    def compact(self, batch_id: int) -> None:
-        """Write the state after a batch as one copy, then remove what it and the copy before it replace."""
-        state = self.state(up_to=batch_id)
-        if state is None:
-            return
-        self._write(state, f"{self.compacted}/batch={batch_id}")
-        copies = self._batches(self.compacted)
-        if len(copies) > 1:
-            self._remove_before(copies[-2])
-
-    def _remove_before(self, copy: int) -> None:
-        """Remove folders that a replay can't need any more, of those this object wrote."""
-        for path in list(self.written):
-            batch, is_copy = int(path.rpartition("=")[2]), path.startswith(self.compacted)
-            if batch < copy or batch == copy and not is_copy:
-                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
-                self.written.remove(path)
+        self._write(self._resolve(self.prepare(batch)).repartition(self.buckets, self.key), 0, batch_id)
+
+    def compact(self, batch_id: int, merge_at: int) -> None:
+        """After a batch, merge the runs of those buckets that have ``merge_at`` of one level (2 at least)."""
+        known = self.all_runs()
+        self.written |= {r for r in known if r.batch == batch_id and r.level == 0}
+        # merges of this batch may be left from a try that failed; they are made again
+        runs = [r for r in known if r.batch < batch_id or r.batch == batch_id and r.level == 0]
+        due = defaultdict(list)
+        for bucket_runs in self._live(runs).values():
+            taken, level = [], 0
+            while len(same := [r for r in bucket_runs if r.level == level]) + (level > 0) >= max(merge_at, 2):
+                taken, level = taken + same, level + 1
+            due[level] += taken
+        for level, taken in due.items():
+            if taken:
+                # the runs' rows go to one task per bucket, which resolves and writes them without another exchange
+                self._write(self._resolve(self._read(taken).repartition(self.buckets, self.key)), level, batch_id)
+                self.written |= {Run(level, batch_id, r.bucket) for r in taken}
+        self._remove_merged(runs)
+
+    def _remove_merged(self, runs: list[Run]) -> None:
+        """Remove what this object wrote and earlier batches merged; a replay can't need it any more."""
+        live = {r for bucket_runs in self._live(runs).values() for r in bucket_runs}
+        for run in self.written.intersection(runs) - live:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self._path(run))
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self.written.remove(run)
 
 
 def read_payments_replica(spark: SparkSession, path: str) -> DataFrame:
     """The payments table from any folder that replication writes: a streamed replica, daily
     compacted copies, a laid-out table or a plain one. Deleted payments are left out."""
     folders = child_folders(spark, path)
-    if "changes" in folders:
+    if any(name.startswith("buckets=") for name in folders):
         return ReplicaStore(spark, path).replica()
     if "compacted" in folders:
         copies = child_folders(spark, f"{path}/compacted")
@@ -121,15 +150,15 @@ def read_payments_replica(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_replicas(stream: DataFrame, stores: Sequence[ReplicaStore], checkpoint: str,
-                   compact_every: int = 10, available_now: bool = False) -> StreamingQuery:
-    """Keep several replicas current from one change stream."""
+                   merge_at: int = 10, available_now: bool = False) -> StreamingQuery:
+    """Keep several replicas current from one change stream. ``merge_at`` runs of a bucket become one (0: never)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         if len(stores) > 1:
             batch = batch.persist()
         for store in stores:
             store.write_batch(batch, batch_id)
-            if compact_every and (batch_id + 1) % compact_every == 0:
-                store.compact(batch_id)
+            if merge_at:
+                store.compact(batch_id, merge_at)
         batch.unpersist()
 
     writer = (stream.writeStream
@@ -141,9 +170,9 @@ def start_replicas(stream: DataFrame, stores: Sequence[ReplicaStore], checkpoint
 
 
 def start_replication_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                             compact_every: int = 10, available_now: bool = False,
+                             merge_at: int = 10, available_now: bool = False,
                              store: ReplicaStore | None = None) -> StreamingQuery:
-    return start_replicas(stream, [store or ReplicaStore(spark, root)], checkpoint, compact_every, available_now)
+    return start_replicas(stream, [store or ReplicaStore(spark, root)], checkpoint, merge_at, available_now)
 
 
 def payments_store(spark: SparkSession, root: str) -> ReplicaStore:
@@ -172,10 +201,10 @@ def dimension_store(spark: SparkSession, root: str, table: str) -> ReplicaStore:
 
 
 def start_dimension_stream(spark: SparkSession, feed_stream: DataFrame, table: str, root: str,
-                           checkpoint: str, compact_every: int = 10,
+                           checkpoint: str, merge_at: int = 10,
                            available_now: bool = False) -> StreamingQuery:
     """Keep one dimension's changes current from the feed stream (one query per table)."""
-    return start_replication_stream(spark, feed_stream, root, checkpoint, compact_every, available_now,
+    return start_replication_stream(spark, feed_stream, root, checkpoint, merge_at, available_now,
                                     store=dimension_store(spark, root, table))
 
 

@@ -40,11 +40,11 @@ def test_replication_stream_with_restart(spark, tmp_path):
     os.makedirs(src)
     half = len(rows) // 2
     write_chunks(src, rows, 0, half, 15)
-    streams.payment_replication_stream(spark, src, output_dir=out, max_files_per_trigger=1, compact_every=2)
+    streams.payment_replication_stream(spark, src, output_dir=out, max_files_per_trigger=1, merge_at=2)
     write_chunks(src, rows, half, len(rows), 15)
     # a copy of an early record arriving again changes nothing
     write_chunks(src, rows[:5], 0, 5, 5, name_from=90000)
-    final = streams.payment_replication_stream(spark, src, output_dir=out, max_files_per_trigger=1, compact_every=2)
+    final = streams.payment_replication_stream(spark, src, output_dir=out, max_files_per_trigger=1, merge_at=2)
     assert bag(final.collect()) == bag(current_payments(frame(spark, "payment_stream", rows)).collect())
 
 
@@ -157,7 +157,7 @@ def test_streams_keep_records_that_arrive_weeks_late_and_read_folder_tables(spar
         pq.write_table(table, folder / f"part-{k:05d}.parquet")
         os.utime(folder / f"part-{k:05d}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
     src, log = str(tmp_path / "src"), frame(spark, "payment_stream", rows)
-    replica = streams.payment_replication_stream(spark, src, str(tmp_path / "a"), 1, compact_every=2)
+    replica = streams.payment_replication_stream(spark, src, str(tmp_path / "a"), 1, merge_at=2)
     assert bag(replica.collect()) == bag(current_payments(log).collect())
     accepted, _ = split_valid_alerts(detect_alerts(distinct_records(log)))
     stored = streams.alert_stream_scoring(spark, src, str(tmp_path / "b"), 1).drop("alert_id", "created_at")
@@ -172,16 +172,46 @@ def test_streams_over_an_empty_table_return_no_rows(spark, tmp_path):
         assert job(spark, str(tmp_path), str(tmp_path / job.__name__)).count() == 0
 
 
-def test_compaction_can_be_replayed(spark, tmp_path):
+def test_merging_can_be_replayed(spark, tmp_path):
     from cardwatch.streaming.replication import ReplicaStore, read_payments_replica
     rows = payment_log(40, seed=3)
-    store = ReplicaStore(spark, str(tmp_path))
-    for batch in range(6):
-        store.write_batch(frame(spark, "payment_stream", rows[batch::6]), batch)
-        if batch % 2:
-            store.compact(batch)
-            store.compact(batch)  # the query stopped before it committed the batch
+    store = ReplicaStore(spark, str(tmp_path), buckets=3)
+    for batch in range(9):
+        for _ in range(1 + batch % 2):  # the query stopped before it committed the batch
+            store.write_batch(frame(spark, "payment_stream", rows[batch::9]), batch)
+            store.compact(batch, 2)
     want = bag(current_payments(frame(spark, "payment_stream", rows)).collect())
     assert bag(store.replica().collect()) == want
     assert bag(read_payments_replica(spark, str(tmp_path)).collect()) == want
-    assert sorted(os.listdir(tmp_path / "compacted")) == ["batch=3", "batch=5"]
+    assert ReplicaStore(spark, str(tmp_path), buckets=99).buckets == 3
+    # runs of 2, 4 and 8 batches replaced those they hold, but for the last batch's own inputs
+    assert max(r.level for r in store.all_runs()) == 3
+    assert all(len(runs) <= 4 for runs in store._live(store.all_runs()).values())
+    assert {r.batch for r in store.all_runs()} == {7, 8}
+
+
+def test_merging_rewrites_only_buckets_that_changed(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cardwatch.streaming.replication import ReplicaStore
+    log = frame(spark, "payment_stream", payment_log(200, seed=8))
+    store = ReplicaStore(spark, str(tmp_path), buckets=4)
+    bucket = F.pmod(F.hash("id"), F.lit(4))
+
+    def files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("bucket=*/*.parquet")}
+
+    store.write_batch(log.where("topic_offset % 2 = 0"), 0)
+    store.write_batch(log.where("topic_offset % 2 = 1"), 1)
+    store.compact(1, 2)
+    store.compact(2, 2)
+    before = {p: t for p, t in files().items() if "level=1" in str(p)}
+    assert len(before) == 4
+    for batch in (3, 4, 5):  # only one bucket changes
+        store.write_batch(log.where(bucket == 2), batch)
+        store.compact(batch, 2)
+    after = files()
+    untouched = {p for p in before if "bucket=2" not in str(p)}
+    assert len(untouched) == 3 and all(after.get(p) == before[p] for p in untouched)
+    assert {r.bucket for r in store.all_runs() if r.batch > 1} == {2}
+    assert bag(store.replica().collect()) == bag(current_payments(log).collect())

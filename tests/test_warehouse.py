@@ -40,8 +40,8 @@ def test_rebuild_equals_marts_over_rebuilt_tables(spark, scale):
 
 def test_replication_goes_on_after_a_stop(spark, scratch_dir):
     once = warehouse_replication(spark, folder("sf0.001"), f"{scratch_dir}/once").collect()
-    warehouse_replication(spark, folder("sf0.001"), f"{scratch_dir}/again", compact_every=1)
-    again = warehouse_replication(spark, folder("sf0.001"), f"{scratch_dir}/again", compact_every=1).collect()
+    warehouse_replication(spark, folder("sf0.001"), f"{scratch_dir}/again", merge_at=1)
+    again = warehouse_replication(spark, folder("sf0.001"), f"{scratch_dir}/again", merge_at=1).collect()
     assert as_bag(once) == as_bag(again)
     for row in once:
         assert spark.read.parquet(f"{scratch_dir}/again/tables/{row.table_name}").count() == row.rows_after
