@@ -20,7 +20,6 @@ from cardwatch.functions.timefmt import DEFAULT_OFFSET_HOURS
 from cardwatch.operators.encode import alert_records
 from cardwatch.operators.scoring import alert_id, detect_alerts, split_valid_alerts
 from cardwatch.plans.storage import PARQUET_OPTIONS
-from cardwatch.sources.payments import RECORD_KEY
 from cardwatch.sources.schemas import ALERT_COLUMNS
 from cardwatch.streaming.seen import SeenRecords
 
@@ -51,9 +50,9 @@ def write_alert_batch(batch: DataFrame, batch_id: int, sinks: AlertSinks) -> Non
     The new alerts are kept in memory for the writes (if an executor is lost, Spark
     recomputes the lost blocks from the batch's input).
     """
-    seen = SeenRecords(sinks.seen, RECORD_KEY)
+    seen = SeenRecords(sinks.seen)
     alerts = seen.new_in(detect_alerts(batch), batch_id).withColumn("alert_id", alert_id()).persist()
-    seen.remember(alerts, batch_id)
+    seen.remember(batch, batch_id)
     accepted, rejected = split_valid_alerts(alerts)
     part = f"batch={batch_id:09d}"
     (rejected.select("topic_partition", "topic_offset", "transaction_id", "reasons", "ingested_at")

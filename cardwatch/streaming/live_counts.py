@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.operators.scoring import detect_alerts
 from cardwatch.plans.storage import read_partitioned, write_parquet
-from cardwatch.sources.payments import RECORD_KEY
 from cardwatch.streaming.seen import SeenRecords
 
 COUNTS_SCHEMA = "event_hour timestamp_ntz, alerts long, high_alerts long, total_amount decimal(25,2)"
@@ -49,11 +48,11 @@ def read_live_counts(spark: SparkSession, target: str) -> DataFrame:
 def start_live_counts(stream: DataFrame, target: str, seen: str, checkpoint: str,
                       available_now: bool = False) -> StreamingQuery:
     """Start the counting query; ``seen`` is its folder of counted records."""
-    records = SeenRecords(seen, RECORD_KEY)
+    records = SeenRecords(seen)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         alerts = records.new_in(detect_alerts(batch), batch_id).persist()
-        records.remember(alerts, batch_id)
+        records.remember(batch, batch_id)
         write_parquet(count_by_hour(alerts), f"{target}/batch={batch_id}")
         alerts.unpersist()
 

@@ -215,3 +215,26 @@ def test_merging_rewrites_only_buckets_that_changed(spark, tmp_path):
     assert len(untouched) == 3 and all(after.get(p) == before[p] for p in untouched)
     assert {r.bucket for r in store.all_runs() if r.batch > 1} == {2}
     assert bag(store.replica().collect()) == bag(current_payments(log).collect())
+
+
+def test_seen_offsets_stay_few_intervals_however_many_batches(spark, tmp_path):
+    import random
+
+    from cardwatch.streaming import seen as seen_module
+    from cardwatch.streaming.seen import SeenRecords
+    r = random.Random(4)
+    offsets = [(p, o) for p in range(3) for o in range(60_000 * p, 60_000 * p + 400)] + [(0, 65_535), (0, 65_536), (0, 65_537)]
+    late = set(r.sample(offsets, 20))
+    order = [x for x in sorted(offsets, key=lambda x: x[1]) if x not in late] + sorted(late)
+    seen, handled = SeenRecords(str(tmp_path)), []
+    for batch in range(6):
+        rows = order[batch * 201:(batch + 1) * 201] + r.sample(order[:batch * 201 + 1], 1) * 2 + order[:batch]
+        records = spark.createDataFrame(rows, "topic_partition int, topic_offset long")
+        for _ in range(2):  # a replayed batch gives the same
+            new = sorted(map(tuple, seen.new_in(records, batch).collect()))
+            seen.remember(records, batch)
+        assert new == sorted(set(rows) - set(handled))
+        handled += new
+    assert sorted(handled) == sorted(offsets)
+    intervals = spark.read.schema(seen_module.INTERVALS).parquet(f"{tmp_path}/batch=5").collect()
+    assert sorted(map(tuple, intervals)) == [(0, 0, 399), (0, 65_535, 65_537), (1, 60_000, 60_399), (2, 120_000, 120_399)]
