@@ -6,11 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardwatch.jobs import replicas
 from cardwatch.jobs.common import BACKFILL_FIRST, BACKFILL_LAST, table, work_dir
 from cardwatch.jobs.marts import stacked
-from cardwatch.operators.marts import EFFECTIVENESS_COLUMNS, SUMMARY_COLUMNS, RunSpan
+from cardwatch.operators.marts import (
+    EFFECTIVENESS_COLUMNS, SUMMARY_COLUMNS, RunSpan, card_type_effectiveness, daily_fraud_summary,
+)
 from cardwatch.operators.scoring import alert_id, detect_alerts, split_valid_alerts
 from cardwatch.plans import daily
 from cardwatch.plans.storage import read_partitioned, write_parquet
@@ -19,6 +22,7 @@ from cardwatch.sources.payments import RECORD_KEY, distinct_records
 from cardwatch.sources.schemas import ALERT_COLUMNS, DIMENSION_FEED, PAYMENT_QUARANTINE
 from cardwatch.sources.tables import read_table_stream
 from cardwatch.streaming.alerts import store_time
+from cardwatch.streaming.live_marts import LiveMarts, start_live_marts
 from cardwatch.streaming.replication import (
     dimension_replica, dimension_store, payments_store, replication_counts, start_replicas,
 )
@@ -100,6 +104,29 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str, first_as_of: str = BAC
     summary = daily.run_summary(alerts, tables["bank_clients"], tables["merchants"], paths[daily.SUMMARY_MART], span)
     types = daily.run_effectiveness(alerts, tables["payments"], tables["cards"], tables["card_types"],
                                     paths[daily.CARD_TYPE_MART], span)
+    return _both_marts(spark, paths, summary.schema, types.schema)
+
+
+def _both_marts(spark: SparkSession, paths: dict[str, str], summary: StructType, types: StructType) -> DataFrame:
     return stacked({
-        daily.SUMMARY_MART: read_partitioned(spark, paths[daily.SUMMARY_MART], summary.schema).select(*SUMMARY_COLUMNS),
-        daily.CARD_TYPE_MART: read_partitioned(spark, paths[daily.CARD_TYPE_MART], types.schema).select(*EFFECTIVENESS_COLUMNS)})
+        daily.SUMMARY_MART: read_partitioned(spark, paths[daily.SUMMARY_MART], summary).select(*SUMMARY_COLUMNS),
+        daily.CARD_TYPE_MART: read_partitioned(spark, paths[daily.CARD_TYPE_MART], types).select(*EFFECTIVENESS_COLUMNS)})
+
+
+def live_marts(spark: SparkSession, data_dir: str, first_as_of: str = BACKFILL_FIRST, last_as_of: str = BACKFILL_LAST,
+               output_dir: str | None = None, max_files_per_trigger: int | None = None, merge_at: int = 10) -> DataFrame:
+    """Keep both marts current from the payment log and the dimension feed, read as streams; returns their rows.
+
+    After every batch they equal a rebuild from the records read so far: late records count in their own day, changed and
+    deleted payments leave their old one, and a changed dimension row applies to all its past alerts and
+    payments. A run with the same ``output_dir`` goes on where the last one stopped.
+    """
+    out = work_dir(spark, output_dir, "live_marts")
+    base = {source: table(spark, data_dir, name) for name, source in FEEDS["dimension_feed"].items()}
+    span = RunSpan.between(first_as_of, last_as_of)
+    marts = LiveMarts(spark, f"{out}/marts", base, span, merge_at)
+    start_live_marts(*(read_table_stream(spark, data_dir, log, max_files_per_trigger) for log in ("payment_stream", "dimension_feed")),
+                     marts, f"{out}/checkpoint", available_now=True).awaitTermination()
+    none = table(spark, data_dir, "fraud_alerts").limit(0)
+    return _both_marts(spark, marts.marts, daily_fraud_summary(none, base["clients"], base["merchants"], span).schema,
+                       card_type_effectiveness(none, none.withColumn("id", F.lit(0)), base["cards"], base["card_types"], span).schema)

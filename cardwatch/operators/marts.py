@@ -80,7 +80,12 @@ SUMMARY_COLUMNS = ["analysis_date", "country", "merchant_category", "total_alert
 def daily_fraud_summary(alerts: DataFrame, clients: DataFrame, merchants: DataFrame,
                         span: RunSpan) -> DataFrame:
     """Open alerts by client country and merchant category, per run."""
-    return _summary_measures(alerts, clients, merchants, span).select(
+    return summary_rows(_summary_measures(alerts, clients, merchants, span), span)
+
+
+def summary_rows(measures: DataFrame, span: RunSpan) -> DataFrame:
+    """The summary mart from its sums (n, amount, score, high, medium) by ``_run``, country and category."""
+    return measures.select(
         span.analysis_date(F.col("_run")).alias("analysis_date"),
         "country", "merchant_category",
         F.col("n").cast("bigint").alias("total_alerts"),
@@ -191,8 +196,12 @@ def card_type_effectiveness(alerts: DataFrame, payments: DataFrame, cards: DataF
     then left-joined to the two per-type aggregates, whose size is bounded by
     card types times runs.
     """
-    stats = alert_stats_by_card_type(alerts, cards, span)
-    volume = volume_by_card_type(payments, cards, span)
+    return effectiveness_rows(card_types, alert_stats_by_card_type(alerts, cards, span),
+                              volume_by_card_type(payments, cards, span), span)
+
+
+def effectiveness_rows(card_types: DataFrame, stats: DataFrame, volume: DataFrame, span: RunSpan) -> DataFrame:
+    """The card-type mart from the alert sums and the payment counts by ``_run`` and card type."""
     types = (card_types.select(F.col("id").alias("card_type_id"), "card_type", "currency", "max_limit")
              .withColumn("_run", F.explode(span.run_indexes())))
     joined = (types.join(stats, ["_run", "card_type_id"], "left")

@@ -28,6 +28,10 @@ from cardwatch.sources.payments import conform_payments
 from cardwatch.sources.schemas import PAYMENT_QUARANTINE, PAYMENTS
 
 
+#: Ranges of keys that a lookup passes to the scan.
+KEY_RANGES = 100
+
+
 class Run(NamedTuple):
     """One bucket of one run; those of higher levels hold all older ones of lower levels."""
 
@@ -41,12 +45,12 @@ class ReplicaStore:
 
     ``columns`` are the state columns (key, sequence, delete marker, values);
     ``prepare`` turns one micro-batch of raw records into state rows. The
-    defaults are those of the payments replica. ``buckets`` should keep a bucket to a few gigabytes; a
+    defaults are those of the payments replica. Rows equal in ``together`` (by default the key) share a bucket. ``buckets`` should keep a bucket to a few gigabytes; a
     replica that exists keeps its own number.
     """
 
     def __init__(self, spark: SparkSession, root: str, columns=None, key: str = "id",
-                 seq: str = "topic_offset", prepare=None, buckets: int = 8):
+                 seq: str = "topic_offset", prepare=None, buckets: int = 8, together: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         known = [int(n[8:]) for n in child_folders(spark, self.root) if n.startswith("buckets=")]
@@ -54,6 +58,7 @@ class ReplicaStore:
         self.runs = f"{self.root}/buckets={self.buckets}"
         self.columns = list(columns or STATE_COLUMNS)
         self.key = key
+        self.together = list(together) or [key]
         self.seq = seq
         self.prepare = prepare or (lambda batch: apply_batch(None, batch))
         self.written: set[Run] = set()  # what this object wrote
@@ -101,12 +106,41 @@ class ReplicaStore:
         return state_to_replica(state)
 
     def _write(self, rows: DataFrame, level: int, batch_id: int) -> None:
-        """Write a run: one task and one file for each bucket."""
-        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
-        write_parquet(rows.withColumn("bucket", bucket), f"{self.runs}/level={level}/batch={batch_id}", partition_by=["bucket"])
+        """Write a run: one task and one file for each bucket, in the order of the key, so that ``lookup`` can skip pages."""
+        rows = rows.withColumn("bucket", F.pmod(F.hash(*self.together), F.lit(self.buckets))).sortWithinPartitions("bucket", self.key)
+        write_parquet(rows, f"{self.runs}/level={level}/batch={batch_id}", partition_by=["bucket"])
+
+    def lookup(self, keys: DataFrame, batch_id: int, after: bool) -> DataFrame | None:
+        """The rows of some keys as they stood before a batch or ``after`` it; None if there was nothing yet.
+
+        Only pages near the keys are read: the keys lie in at most ``KEY_RANGES`` ranges, which
+        reach the scan.
+        """
+        runs = [r for r in self.all_runs() if r.batch < batch_id or after and r.batch == batch_id and r.level == 0]
+        if not runs:
+            return None
+        keys = keys.select(self.key).where(F.col(self.key).isNotNull()).distinct()
+        low, high = keys.agg(F.min(self.key), F.max(self.key)).first()
+        near = F.lit(False)
+        if low is not None:
+            width = (high - low) // KEY_RANGES + 1
+            for _, a, b in keys.groupBy(F.floor((F.col(self.key) - low) / width)).agg(F.min(self.key), F.max(self.key)).collect():
+                near |= F.col(self.key).between(a, b)
+        live = [r for bucket_runs in self._live(runs).values() for r in bucket_runs]
+        return self._resolve(self._read(live).where(near).join(keys, self.key, "left_semi"))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The changes that a batch brought."""
+        return self._read([r for r in self.all_runs() if r.batch == batch_id and r.level == 0])
+
+    def seed(self, rows: DataFrame) -> None:
+        """Put a table's rows before the first batch. Without an offset of their own, any change replaces them."""
+        own = {self.seq: F.lit(-1).cast("long"), "is_deleted": F.lit(False)}
+        self._write(rows.select(*[own.get(c, F.col(c) if c in rows.columns else F.lit(None)).alias(c) for c in self.columns])
+                    .repartition(self.buckets, *self.together), 0, -1)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._write(self._resolve(self.prepare(batch)).repartition(self.buckets, self.key), 0, batch_id)
+        self._write(self._resolve(self.prepare(batch)).repartition(self.buckets, *self.together), 0, batch_id)
 
     def compact(self, batch_id: int, merge_at: int) -> None:
         """After a batch, merge the runs of those buckets that have ``merge_at`` of one level (2 at least)."""
@@ -123,7 +157,7 @@ class ReplicaStore:
         for level, taken in due.items():
             if taken:
                 # the runs' rows go to one task per bucket, which resolves and writes them without another exchange
-                self._write(self._resolve(self._read(taken).repartition(self.buckets, self.key)), level, batch_id)
+                self._write(self._resolve(self._read(taken).repartition(self.buckets, *self.together)), level, batch_id)
                 self.written |= {Run(level, batch_id, r.bucket) for r in taken}
         self._remove_merged(runs)
 
