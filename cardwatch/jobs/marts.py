@@ -159,7 +159,7 @@ def stacked(tables: dict[str, DataFrame]) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str, as_of: str = DAILY_AS_OF, output_dir: str | None = None) -> DataFrame:
     """The whole daily run in order; returns the rows of its three warehouse tables, each with its
     table's name and NULL in the columns that the table lacks."""
-    names = ("fraud_alerts", "bank_clients", "merchants", "cards", "card_types")
+    names = ("fraud_alerts", "bank_clients", "merchants", "cards", "card_types", "payment_details")
     tables = {n: table(spark, data_dir, n) for n in names}
     tables["payments"] = payments(spark, data_dir, MART_PAYMENT_COLUMNS)
     paths = daily.run_daily(spark, tables, work_dir(spark, output_dir, "daily_run"), as_of)

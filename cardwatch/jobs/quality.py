@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch.jobs.common import payments, table
 from cardwatch.operators.quality import duplicate_keys, orphan_report, table_counts
 from cardwatch.sources.payments import distinct_records
-
-# Columns the source declares unique: (table, column).
-UNIQUE_KEYS = [
-    ("bank_clients", "id"), ("merchants", "id"), ("card_types", "id"), ("card_types", "card_type"),
-    ("cards", "id"), ("cards", "card_number"), ("payment_details", "id"), ("fraud_alerts", "alert_id"),
-]
+from cardwatch.sources.schemas import UNIQUE_KEYS
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from cardwatch.operators import alerts as reports
 from cardwatch.operators import sketches
 from cardwatch.operators.encode import alert_records
 from cardwatch.operators.limits import daily_limit_breaches
+from cardwatch.sources.feed import decode_feed
 
 
 def enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,15 @@ def enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
                                    table(spark, data_dir, "card_types"))
 
 
+def alert_context_at_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert with the client, merchant and card data that held when its payment was made."""
+    feed = table(spark, data_dir, "dimension_feed")
+    names = {"clients": "bank_clients", "merchants": "merchants", "cards": "cards", "card_types": "card_types"}
+    return reports.alert_context_at_event_time(
+        table(spark, data_dir, "fraud_alerts"), {source: table(spark, data_dir, name) for source, name in names.items()},
+        {source: decode_feed(feed, source)[0] for source in names})
+
+
 def duplicate_alerts_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments with two or more stored alerts."""
     return reports.duplicate_alerts_per_transaction(table(spark, data_dir, "fraud_alerts"))

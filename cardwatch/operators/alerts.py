@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cardwatch.functions.decimals import safe_ratio
+from cardwatch.functions.rules import DEFAULT_AMOUNT_THRESHOLD, DEFAULT_NIGHT_HOURS
+from cardwatch.operators.asof import as_of_join
 from cardwatch.operators.components import connected_components
 
 
@@ -36,6 +38,24 @@ def enriched_alerts(alerts: DataFrame, clients: DataFrame, merchants: DataFrame,
                     "client_country", "merchant_category", "merchant_country", "card_type"))
 
 
+def alert_context_at_event_time(alerts: DataFrame, bases: dict[str, DataFrame], changes: dict[str, DataFrame]) -> DataFrame:
+    """Every alert with the client, merchant and card data that held at its payment's time.
+
+    ``bases`` and ``changes`` hold the dimension tables before the feed and their decoded feed records, by
+    the feed's names. The card type is that of the card at the time, named as it was then.
+    """
+    rows = alerts.select("alert_id", "transaction_date", "amount", "alert_level", "status", "client_id", "merchant_id", "card_id")
+    for name, key, found in (
+            ("clients", "client_id", {"country": "client_country"}),
+            ("merchants", "merchant_id", {"category": "merchant_category", "country": "merchant_country"}),
+            ("cards", "card_id", {"card_type_id": "card_type_id", "is_active": "card_is_active", "daily_limit": "card_daily_limit"}),
+            ("card_types", "card_type_id", {"card_type": "card_type"})):
+        joined = as_of_join(rows, key, "transaction_date", bases[name], changes[name], list(found))
+        rows = joined.select(*[c for c in rows.columns if c != key], *[F.col(f"as_of.{c}").alias(a) for c, a in found.items()])
+    return rows.select("alert_id", "transaction_date", "amount", "alert_level", "status", "client_country", "merchant_category",
+                       "merchant_country", "card_type", "card_is_active", "card_daily_limit")
+
+
 def duplicate_alerts_per_transaction(alerts: DataFrame) -> DataFrame:
     """Payments that raised two or more alerts, with first and last store time
     and the distinct alert levels (a bounded set) in ascending order."""
@@ -86,10 +106,9 @@ def top_clients_by_alert_amount(alerts: DataFrame, k: int = 100) -> DataFrame:
     return top.withColumn("client_rank", rank.cast("int"))
 
 
-def hourly_payment_profile(payments: DataFrame, threshold="50000.00",
-                           night_hours=(0, 1, 2, 3, 4, 5, 6)) -> DataFrame:
+def hourly_payment_profile(payments: DataFrame, threshold=DEFAULT_AMOUNT_THRESHOLD,
+                           night_hours=DEFAULT_NIGHT_HOURS) -> DataFrame:
     """Current payments with a valid time, by hour of day."""
-    from decimal import Decimal
     limit = F.lit(Decimal(str(threshold))).cast("decimal(15,2)")
     dated = payments.where(F.col("transaction_date").isNotNull()).withColumn("hour", F.hour("transaction_date"))
     return (dated.groupBy("hour")

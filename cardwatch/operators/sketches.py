@@ -20,13 +20,14 @@ LEVEL_STEP = 0.02
 
 def quantiles(rows: DataFrame, key: str, value: Column, percents: dict[str, int], count: str) -> DataFrame:
     """Per key the number of rows and, for each named percentage, the level of the smallest value
-    that so many percent of the values don't exceed. NULL values are counted but have no rank."""
+    that so many percent of the rows don't exceed. NULL values count as rows but exceed nothing, so a
+    percentage that the other values can't reach gives NULL."""
     size = F.exp(F.round(F.ln(F.abs(value)) / LEVEL_STEP) * LEVEL_STEP)
     level = F.when(value == 0, 0.0).otherwise(F.signum(value) * size)
     levels = rows.groupBy(key, level.alias("_level")).agg(F.count(F.lit(1)).alias("_n"))
     ranked = F.when(F.col("_level").isNotNull(), F.col("_n"))
     of_key = Window.partitionBy(key)
-    levels = levels.withColumns({"_up_to": F.sum(ranked).over(of_key.orderBy("_level")), "_all": F.sum(ranked).over(of_key)})
+    levels = levels.withColumns({"_up_to": F.sum(ranked).over(of_key.orderBy("_level")), "_all": F.sum("_n").over(of_key)})
     return levels.groupBy(key).agg(F.sum("_n").alias(count), *[
         F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * p, F.col("_level"))).alias(name)
         for name, p in percents.items()])

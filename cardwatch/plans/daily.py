@@ -1,4 +1,4 @@
-"""The daily warehouse run: alert load, both marts, retention.
+"""The daily warehouse run, alert load and both marts, and retention, which runs on its own.
 
 Each step takes its own ``as_of`` (a UTC instant), so a past day can be
 rerun (a backfill) and the steps can be scheduled apart. Every write is
@@ -21,7 +21,7 @@ from cardwatch.plans.storage import (
     PARQUET_OPTIONS, materialize, read_partitioned, replace_partition, replace_partitions,
     write_parquet,
 )
-from cardwatch.sources.schemas import ALERT_COLUMNS, FRAUD_ALERTS
+from cardwatch.sources.schemas import ALERT_COLUMNS, FRAUD_ALERTS, UNIQUE_KEYS
 
 SUMMARY_MART = "daily_fraud_summary"
 CARD_TYPE_MART = "card_type_fraud_effectiveness"
@@ -116,9 +116,9 @@ def apply_retention(spark: SparkSession, mart_path: str, as_of, days: int = 90,
 
 def run_daily(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, as_of,
               offset_hours: int = DEFAULT_OFFSET_HOURS) -> dict[str, str]:
-    """One daily run: load alerts, build both marts from the loaded ones, apply retention.
+    """One daily run: load alerts, then build both marts from the loaded ones. Other days' rows stay as they are.
 
-    ``tables`` holds fraud_alerts, bank_clients, merchants, cards, card_types
+    ``tables`` holds fraud_alerts, bank_clients, merchants, cards, card_types, payment_details
     and payments (the current payments replica). Returns the written paths.
     """
     paths = {
@@ -127,14 +127,11 @@ def run_daily(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str,
         CARD_TYPE_MART: f"{warehouse}/{CARD_TYPE_MART}",
     }
     # repeated keys don't stop the load, they are flagged beside it
-    write_parquet(duplicate_keys({"fraud_alerts": tables["fraud_alerts"]}, [("fraud_alerts", "alert_id")]),
-                  f"{warehouse}/duplicate_keys")
+    write_parquet(duplicate_keys(tables, UNIQUE_KEYS), f"{warehouse}/duplicate_keys")
     load_alerts(spark, tables["fraud_alerts"], paths["alerts"], as_of, offset_hours)
     alerts = read_warehouse_alerts(spark, paths["alerts"])
     span = RunSpan(as_of, 1, offset_hours)
     run_summary(alerts, tables["bank_clients"], tables["merchants"], paths[SUMMARY_MART], span)
     run_effectiveness(alerts, tables["payments"], tables["cards"], tables["card_types"],
                       paths[CARD_TYPE_MART], span)
-    for mart in (SUMMARY_MART, CARD_TYPE_MART):
-        apply_retention(spark, paths[mart], as_of, offset_hours=offset_hours)
     return paths

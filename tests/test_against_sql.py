@@ -45,6 +45,7 @@ JOBS = {
     "alert_load_daily": marts.alert_load_daily,
     "late_alerts_missed_by_marts": marts.late_alerts_missed_by_marts,
     "enriched_alerts": reports.enriched_alerts,
+    "alert_context_at_event_time": reports.alert_context_at_event_time,
     "duplicate_alerts_per_transaction": reports.duplicate_alerts_per_transaction,
     "alert_status_daily": reports.alert_status_daily,
     "merchant_alert_rate": reports.merchant_alert_rate,

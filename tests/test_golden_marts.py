@@ -173,7 +173,9 @@ def test_daily_run_loads_builds_and_is_rerun_safe(spark, golden_dir, tmp_path):
     from cardwatch.plans.daily import read_warehouse_alerts, run_daily
     from cardwatch.plans.storage import read_partitioned
     tables = {n: table(spark, golden_dir, n) for n in ("fraud_alerts", "bank_clients", "merchants", "cards",
-                                                        "card_types")}
+                                                        "card_types", "payment_details")}
+    tables["merchants"] = tables["merchants"].unionByName(tables["merchants"].orderBy("id").limit(1).withColumn("id", F.lit(-7))
+                                                          .crossJoin(spark.range(2).select()))
     tables["payments"] = payments(spark, golden_dir)
     warehouse = str(tmp_path / "wh")
     paths = run_daily(spark, tables, warehouse, AS_OF)
@@ -186,6 +188,13 @@ def test_daily_run_loads_builds_and_is_rerun_safe(spark, golden_dir, tmp_path):
               read_partitioned(spark, paths["card_type_fraud_effectiveness"]).count())
     assert first == second
     assert first[1:] == (2, 4)
+    flagged = spark.read.parquet(f"{warehouse}/duplicate_keys").collect()
+    assert [(r.table_name, r.key_value, r.occurrences) for r in flagged] == [("merchants", "-7", 2)]
+    # a run long after leaves the day's rows, however old they are
+    before = read_partitioned(spark, paths["card_type_fraud_effectiveness"]).collect()
+    run_daily(spark, tables, warehouse, "2027-03-01 04:30:00")
+    after = read_partitioned(spark, paths["card_type_fraud_effectiveness"]).collect()
+    assert set(before) <= set(after) and len(after) == 2 * len(before)
 
 
 def test_span_rewrite_clears_days_that_lost_their_rows(spark, tmp_path):

@@ -35,10 +35,13 @@ def test_amount_quantiles_within_two_percent(spark, scale):
     assert set(got) == set(amounts)
     for cat, vals in amounts.items():
         assert got[cat].payments == len(vals)
-        vals = [v for v in vals if v is not None]
+        known = sorted(v for v in vals if v is not None)
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
-            exact = exact_quantile(vals, q)
-            assert abs(getattr(got[cat], col) - exact) <= 0.02 * abs(exact) + 1e-9
+            place = max(1, math.ceil(q * len(vals)))  # of all payments, also those without an amount
+            if place > len(known):
+                assert getattr(got[cat], col) is None
+                continue
+            assert abs(getattr(got[cat], col) - known[place - 1]) <= 0.02 * abs(known[place - 1]) + 1e-9
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
