@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,8 +45,15 @@ def apply_changes(base: DataFrame, changes: DataFrame, key: str, seq: str,
     return untouched.unionByName(upserts)
 
 
+def changed_columns(columns: Sequence[str]) -> Column:
+    """The names of the columns in which an update's ``before`` and ``after`` differ, in order; NULL for other changes.
+    Two NULLs are equal."""
+    differing = F.array(*[F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), F.lit(c)) for c in columns])
+    return F.when(F.col("op") == "u", F.array_compact(differing))
+
+
 def unwrap(changes: DataFrame, columns: Sequence[str], key: str = "id",
-           drop_tombstones: bool = False) -> DataFrame:
+           drop_tombstones: bool = False, keep: Sequence[str] = ("seq",)) -> DataFrame:
     """Flatten change envelopes to row states with a delete flag.
 
     Envelopes have ``op`` ('r' snapshot, 'c' insert, 'u' update, 'd' delete),
@@ -54,7 +61,7 @@ def unwrap(changes: DataFrame, columns: Sequence[str], key: str = "id",
     (row structs). Inserts and updates give the ``after`` row; a delete is
     rewritten to its ``before`` row flagged ``__deleted``; a tombstone (no
     value at all) keeps only the key from ``key`` and is flagged too, unless
-    ``drop_tombstones``.
+    ``drop_tombstones``. Columns in ``keep`` stay as they are.
     """
     op = F.col("op")
     tombstone = op.isNull() & F.col("after").isNull() & F.col("before").isNull()
@@ -66,7 +73,7 @@ def unwrap(changes: DataFrame, columns: Sequence[str], key: str = "id",
         else:
             value = F.when(op == "d", F.col(f"before.{c}")).otherwise(F.col(f"after.{c}"))
         cols.append(value.alias(c))
-    out = changes.select(F.col("seq"), *cols, deleted.alias("__deleted"))
+    out = changes.select(*keep, *cols, deleted.alias("__deleted"))
     return out.where(~tombstone) if drop_tombstones else out
 
 
