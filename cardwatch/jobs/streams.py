@@ -7,18 +7,21 @@ functions run with a processing-time trigger.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.jobs.common import work_dir
 from cardwatch.plans.storage import read_partitioned
-from cardwatch.sources.schemas import ALERT_COLUMNS, FRAUD_ALERTS, PAYMENT_COLUMNS
-from cardwatch.sources.tables import read_table_stream
+from cardwatch.sources.schemas import ALERT_COLUMNS, FRAUD_ALERTS, PAYMENT_COLUMNS, UNIQUE_KEYS
+from cardwatch.sources.tables import read_table, read_table_stream
 from cardwatch.streaming.alerts import AlertSinks, start_alert_stream
+from cardwatch.streaming.known_keys import REPEATS, KnownKeys, start_key_check
 from cardwatch.streaming.live_counts import read_live_counts, start_live_counts
 from cardwatch.streaming.replication import (
     ReplicaStore, dimension_replica, dimension_store, start_dimension_stream, start_replication_stream,
 )
-from cardwatch.sources.tables import read_table
 
 
 def alert_stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -62,3 +65,18 @@ def card_replica_stream(spark: SparkSession, data_dir: str, output_dir: str | No
                            available_now=True).awaitTermination()
     store = dimension_store(spark, f"{out}/replica", "cards")
     return dimension_replica(store, read_table(spark, data_dir, "cards"))
+
+
+def repeated_key_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ids that arrive again in tables whose ids are unique, with the number of rows too many; each batch is compared
+    with bitmaps of all earlier ids, not with the rows."""
+    out = work_dir(spark, output_dir, "key_check")
+    keys = [(name, key) for name, key in UNIQUE_KEYS if key in ("id", "alert_id")]
+    running = [start_key_check(read_table_stream(spark, data_dir, name, max_files_per_trigger), key, KnownKeys(spark, f"{out}/{name}/known"),
+                               f"{out}/{name}/repeats", f"{out}/{name}/checkpoint", available_now=True) for name, key in keys]
+    for query in running:
+        query.awaitTermination()
+    found = [read_partitioned(spark, f"{out}/{name}/repeats", REPEATS).groupBy("id").agg(F.sum("repeats").alias("repeats"))
+             .select(F.lit(name).alias("table_name"), "id", "repeats") for name, _ in keys]
+    return reduce(DataFrame.unionByName, found)

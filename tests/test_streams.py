@@ -238,3 +238,23 @@ def test_seen_offsets_stay_few_intervals_however_many_batches(spark, tmp_path):
     assert sorted(handled) == sorted(offsets)
     intervals = spark.read.schema(seen_module.INTERVALS).parquet(f"{tmp_path}/batch=5").collect()
     assert sorted(map(tuple, intervals)) == [(0, 0, 399), (0, 65_535, 65_537), (1, 60_000, 60_399), (2, 120_000, 120_399)]
+
+
+def test_repeated_ids_are_found_in_bitmaps(spark, tmp_path):
+    import random
+    from collections import Counter
+
+    from cardwatch.streaming.known_keys import KnownKeys
+    r = random.Random(9)
+    known, seen = KnownKeys(spark, str(tmp_path)), set()
+    for batch in range(5):
+        ids = [r.choice([r.randint(1, 60), r.randint(32_760, 32_775), r.randint(1, 10**12), -3, 0, None]) for _ in range(60)]
+        table = spark.createDataFrame([(i,) for i in ids], "id long")
+        for _ in range(2):  # a replayed batch finds the same
+            got = {x.id: x.repeats for x in known.repeats(table, batch).collect()}
+            known.write_batch(table, batch)
+            known.compact(batch, 2)
+        counts = Counter(i for i in ids if i is not None)
+        assert got == {i: n - 1 + (i in seen) for i, n in counts.items() if n - 1 + (i in seen)}
+        seen |= set(counts)
+        assert known.marks() == (len(seen), max(seen))
