@@ -13,11 +13,12 @@ from cardwatch.operators.changes import snapshot_changes
 from cardwatch.operators.replicas import (
     deleted_payments, dimension_history, payments_as_of, payments_upsert_only, refresh_dimension, status_transitions,
 )
+from cardwatch.plans.clustered import write_clustered
 from cardwatch.plans.replication import replicate_in_daily_batches, state_to_replica, write_payments_layout
 from cardwatch.plans.storage import read_partitioned, write_parquet
 from cardwatch.sources.feed import FEED_TABLES, decode_feed, route_feed
 from cardwatch.sources.payments import conform_payments, distinct_records
-from cardwatch.sources.schemas import PAYMENT_COLUMNS
+from cardwatch.sources.schemas import PAYMENT_COLUMNS, PAYMENTS
 
 CONFORMED_COLUMNS = ["topic_partition", "topic_offset"] + PAYMENT_COLUMNS + [
     "is_deleted", "date_rejected", "ingested_at"]
@@ -173,3 +174,10 @@ def warehouse_layout_write(spark: SparkSession, data_dir: str, output_dir: str |
     out = work_dir(spark, output_dir, "payments_layout")
     name = table_name or f"payments_{uuid.uuid4().hex[:10]}"
     return write_payments_layout(spark, payments(spark, data_dir), name, f"{out}/payments")
+
+
+def payment_clustered_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The payments replica laid out so that filters on client, merchant or time each skip most of it, read back."""
+    path = f"{work_dir(spark, output_dir, 'payments_clustered')}/payments"
+    write_clustered(payments(spark, data_dir), path, ["client_id", "merchant_id", "transaction_date"])
+    return spark.read.schema(PAYMENTS).parquet(path)

@@ -13,6 +13,7 @@ JOBS = {
     "payment_replica_daily_batches": replicas.payment_replica_daily_batches,
     "payment_replication_stream": streams.payment_replication_stream,
     "warehouse_layout_write": replicas.warehouse_layout_write,
+    "payment_clustered_write": replicas.payment_clustered_write,
     "payment_upsert_only": replicas.payment_upsert_only,
     "payment_replica_as_of": replicas.payment_replica_as_of,
     "payment_conform": replicas.payment_conform,

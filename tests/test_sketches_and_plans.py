@@ -187,3 +187,23 @@ def test_reports_read_a_maintained_replica_alike(spark, tmp_path):
         from_log = sorted(map(tuple, job(spark, d).collect()), key=str)
         from_replica = sorted(map(tuple, job(spark, d, replica_dir=f"{out}/payments").collect()), key=str)
         assert from_log == from_replica, job.__name__
+
+
+def test_clustered_table_skips_most_row_groups_for_each_column(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from cardwatch.plans.clustered import write_clustered
+    columns = ["client_id", "merchant_id", "transaction_date"]
+    rows = payments(spark, folder("sf0.1"))
+    write_clustered(rows, str(tmp_path), columns, files=256)
+    groups = []
+    for file in tmp_path.glob("*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        for g in range(meta.num_row_groups):
+            by_name = {meta.row_group(g).column(c).path_in_schema: meta.row_group(g).column(c).statistics for c in range(meta.num_columns)}
+            groups.append([by_name[c] for c in columns])
+    assert len(groups) >= 250
+    picks = rows.where("transaction_date IS NOT NULL AND client_id IS NOT NULL AND merchant_id > 1").orderBy(F.xxhash64("id")).limit(30).collect()
+    for place, column in enumerate(columns):
+        read = [sum(s[place].has_min_max and s[place].min <= p[column] <= s[place].max for s in groups) for p in picks]
+        assert sum(read) / len(picks) < 0.3 * len(groups), column
