@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -98,6 +99,36 @@ def test_near_duplicates_lose_no_link(spark, words, percent):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(groups_by_hand(rows, words, percent), key=str)
 
 
+def test_large_clusters_fall_into_parts_and_stay_together(spark, monkeypatch):
+    from cardwatch.llm import jaccard_join
+    r = random.Random(12)
+    words = [f"w{k}" for k in range(300)]
+    rows = []
+    for cluster in range(3):  # near copies of one text, in chains: each differs in a word from some earlier one
+        texts = [r.sample(words, 60)]
+        for _ in range(70):
+            text = r.choice(texts).copy()
+            text[r.randrange(60)] = r.choice(words)
+            texts.append(text)
+        rows += [(len(rows) + k, " ".join(t), None) for k, t in enumerate(texts)]
+    monkeypatch.setattr(jaccard_join, "GROUP_TOKENS", 300)
+    got = near_duplicate_components(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(groups_by_hand(rows, 5, 80), key=str)
+
+
+def test_comparing_a_cluster_grows_with_its_size_only():
+    import time
+
+    from cardwatch.llm.jaccard_join import _Group, group_links
+    random_tokens = np.random.default_rng(2).integers(1, 2**62, (20_000, 21)).astype(np.uint64)
+    tokens = np.repeat(random_tokens[:1, :20], 20_000, axis=0)
+    tokens[np.arange(20_000), np.arange(20_000) % 20] = random_tokens[:, 20]
+    group = _Group([{"node": k, "label": k, "n_shingles": 20, "tokens": t.tobytes()} for k, t in enumerate(tokens)])
+    start = time.process_time()
+    assert len(group_links(group, group, 80)) == 19_999
+    assert time.process_time() - start < 10  # all pairs would take minutes
+
+
 @pytest.mark.parametrize("table_bytes", [64_000_000, 500])
 def test_exact_duplicates_with_and_without_spilling(spark, table_bytes):
     rows = documents(seed=2)
