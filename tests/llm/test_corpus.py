@@ -132,6 +132,26 @@ def test_personal_data_patterns_and_field():
     assert spans[1:5] == [[], [], [], []]
 
 
+def test_personal_data_model_on_patterns_it_has_not_seen():
+    patterns = [p for p in personal_data.PATTERNS.split("\n") if p]
+    hits = {kind: [0, 0, 0] for kind in personal_data.LABELS[1:]}  # found rightly, found, there
+    for part in range(4):
+        lines = [personal_data.labelled_lines("\n".join(p for k, p in enumerate(patterns) if (k % 4 == part) == held), 3, seed=part + 5)
+                 for held in (False, True)]
+        field = personal_data.train_field(lines[0])
+        for line in lines[1]:
+            text, marks = personal_data.unmarked(line)
+            found = personal_data.find_personal_data([text], field)[0]
+            for number, start, end, _ in found:
+                kind = personal_data.KINDS[number]
+                hits[kind][1] += 1
+                hits[kind][0] += any(personal_data.LABELS[k] == kind and a < end and start < b for a, b, k in marks)
+            for *_, k in marks:
+                hits[personal_data.LABELS[k]][2] += 1
+    right, found, there = map(sum, zip(*hits.values()))
+    assert right / found > 0.8 and right / there > 0.8, hits
+
+
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary file")
 def test_packing_is_a_round_trip_with_little_padding(spark):
     from tokenizers import Tokenizer
