@@ -80,6 +80,21 @@ def min_cost_flow(supply: list[int], capacity: list[int], cost) -> np.ndarray:
     return flow
 
 
+def cheapest_flow(supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """The same for many old shards. Those with equal costs count as one, of which at most one more than there are new
+    shards is left by default; its flow is then dealt to them in order, which costs the same."""
+    kinds, of = np.unique(np.asarray(cost, np.int64).reshape(len(supply), len(capacity)), axis=0, return_inverse=True)
+    of = of.ravel()
+    of_kinds = min_cost_flow(np.bincount(of, supply, len(kinds)).astype(np.int64).tolist(), capacity.tolist(), kinds)
+    flow = np.zeros((len(supply), len(capacity)), np.int64)
+    for kind in range(len(kinds)):
+        mine = np.flatnonzero(of == kind)
+        ends, cuts = np.cumsum(supply[mine])[:, None], np.cumsum(of_kinds[kind])
+        shared = np.minimum(ends, cuts) - np.maximum(ends - supply[mine][:, None], cuts - of_kinds[kind])
+        flow[mine] = np.maximum(shared, 0)
+    return flow
+
+
 def fill_flow(flow: np.ndarray, owner: np.ndarray, size: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     """The new shard of each block. Large blocks go first, each where most of its old shard's
     flow is still open; then small blocks even out what whole blocks couldn't meet."""
@@ -104,10 +119,13 @@ def fill_flow(flow: np.ndarray, owner: np.ndarray, size: np.ndarray, capacity: n
     return shard
 
 
-def _source(spark: SparkSession, path: str) -> DataFrame:
+def _source(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """The table with each row's file and place in it, and the names of its own columns but ``shard`` and ``slot``.
+    The own columns go into a struct, so that none can clash with a name used here."""
     table = spark.read.option("recursiveFileLookup", "true").parquet(path)
-    return table.select("*", F.col("_metadata.file_path").alias("_file"),
-                        F.col("_metadata.row_index").alias("_row"))
+    own = [c for c in table.columns if c not in ("shard", "slot")]
+    return table.select(F.struct(*[f"`{c}`" for c in own]).alias("own"), F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.row_index").alias("_row")), own
 
 
 def reshard(spark: SparkSession, path: str, shards: int | list[float], text_column: str = "text",
@@ -119,11 +137,11 @@ def reshard(spark: SparkSession, path: str, shards: int | list[float], text_colu
     without gaps. An empty table gives empty shards. Columns named ``shard`` or ``slot``
     are replaced. The report has the flow in bytes and the shards that were rewritten.
     """
-    source = _source(spark, path)
+    source, own = _source(spark, path)
     rows = source.count()
     per_block = max(1, -(-rows // MAX_BLOCKS))
     block = F.floor(F.col("_row") / per_block)
-    size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long") + 1
+    size = F.coalesce(F.octet_length(F.col("own")[text_column]), F.lit(0)).cast("long") + 1
     found = sorted(tuple(r) for r in source.groupBy("_file", block.alias("_block"))
                    .agg(F.sum(size), F.count("*")).collect())
     files = sorted({f for f, *_ in found})
@@ -139,7 +157,7 @@ def reshard(spark: SparkSession, path: str, shards: int | list[float], text_colu
     capacity = np.diff(np.concatenate([[0], edges]))
     if cost is None:
         cost = (np.arange(old)[:, None] != np.arange(len(weights))[None, :]).astype(np.int64)
-    flow = min_cost_flow(supply.tolist(), capacity.tolist(), cost)
+    flow = cheapest_flow(supply, capacity, cost)
     shard = fill_flow(flow, owner, sizes, capacity)
     moved = shard != owner
     rewritten = set(range(len(weights))) if not laid_out else set(shard[moved]) | set(owner[moved])
@@ -150,11 +168,10 @@ def reshard(spark: SparkSession, path: str, shards: int | list[float], text_colu
     # one line per block, at most MAX_BLOCKS and one more per file
     plan = F.broadcast(spark.createDataFrame(plan, PLAN_SCHEMA))
     target = new_work_dir(spark, "shards")
-    own = [c for c in spark.read.parquet(path).columns if c not in ("shard", "slot")]
     placed = (source.withColumn("_block", block)
               .join(plan.withColumnsRenamed({"file": "_file", "block": "_block", "shard": "_shard"}),
                     ["_file", "_block"])
-              .select(*own, F.col("_shard").alias("shard"),
+              .select("own.*", F.col("_shard").alias("shard"),
                       (F.col("first_slot") + F.col("_row") % per_block).alias("slot")))
     changed = F.col("shard").isin(*[int(s) for s in rewritten]) if rewritten else F.lit(False)
     placed.where(changed).write.partitionBy("shard").parquet(target)
@@ -163,4 +180,4 @@ def reshard(spark: SparkSession, path: str, shards: int | list[float], text_colu
     if len(rewritten) < len(weights):
         result = result.unionByName(placed.where(~changed))
     report = {"flow": flow, "moved_bytes": int(sizes[moved].sum()), "rewritten": sorted(int(s) for s in rewritten)}
-    return result.select(*own, "shard", "slot"), report
+    return result.select(*[f"`{c}`" for c in own], "shard", "slot"), report

@@ -4,16 +4,17 @@ A dictionary is built from the records of an archive and stands in a skippable f
 its start; each record is a frame of its own. Pages with a payload that another page
 has too become ``revisit`` records, which refer to the page that keeps it.
 
-Archives have fixed names by task and are written under another name first, then renamed, so a task
-that runs again after a lost executor replaces its files by the same ones.
+Every try of a task gives its archives new names, and only those of the try that counts are listed. Reading
+follows the list, so a task that runs again, also with its rows in another order, loses and repeats no record.
 """
 
 from __future__ import annotations
 
 import io
+import json
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
@@ -42,12 +43,13 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
 
 def record(page: int | None, url: str | None, kind: str, refers_to: int | None, digest: str, payload: bytes,
            date: str) -> bytes:
-    """One archive record. A revisit has the full payload's digest and size, but no payload."""
+    """One archive record. ``X-URL`` has the page's URL as it was, which the escaped one may not tell. A revisit has the full payload's digest and size, but no payload."""
     body = b""
     if kind == "response":
         body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: %d\r\n\r\n" % len(payload) + payload
     head = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:page:{'' if page is None else page}>", "WARC-Date": date,
             "WARC-Target-URI": None if url is None else quote(url, safe="%:/?#[]@!$&'()*+,;=-._~"),
+            "X-URL": None if url is None else json.dumps(url),
             "WARC-Payload-Digest": f"sha1:{digest}", "X-Payload-Length": len(payload),
             "WARC-Refers-To": None if kind == "response" else f"<urn:page:{refers_to}>",
             "Content-Type": "application/http; msgtype=response", "Content-Length": len(body)}
@@ -87,8 +89,8 @@ def records_of(data: bytes) -> Iterator[tuple]:
         body = stream.read(int(head["Content-Length"]))
         stream.read(4)
         page, refers = (head.get(k, "")[10:-1] for k in ("WARC-Record-ID", "WARC-Refers-To"))
-        url = head.get("WARC-Target-URI")
-        yield (int(page) if page else None, None if url is None else unquote(url), head["WARC-Type"],
+        url = json.loads(head.get("X-URL", "null"))
+        yield (int(page) if page else None, url, head["WARC-Type"],
                int(refers) if refers else None, int(head["X-Payload-Length"]),
                head["WARC-Payload-Digest"].removeprefix("sha1:"),
                body.partition(b"\r\n\r\n")[2] if head["WARC-Type"] == "response" else None)
@@ -113,18 +115,16 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
         .alias("refers_to"))
 
     def write(batches):
-        number, held, size, made = 0, [], 0, []
+        number, held, size, made, attempt = 0, [], 0, [], uuid.uuid4().hex
         system, root = file_system(folder)
         system.create_dir(root, recursive=True)
 
         def close():
             nonlocal number, held, size
-            name = f"pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.zst"
+            name = f"pages-{TaskContext.get().partitionId():06d}-{number:04d}-{attempt}.warc.zst"
             data = archive(held)
-            draft = f"{root}/.{name}.{uuid.uuid4().hex}"
-            with system.open_output_stream(draft) as file:
+            with system.open_output_stream(f"{root}/{name}") as file:
                 file.write(data)
-            system.move(draft, f"{root}/{name}")
             made.append((name, len(held), len(data)))
             number, held, size = number + 1, [], 0
 
@@ -144,8 +144,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
     return saved(planned.mapInArrow(write, "name string, records long, n_bytes long"), "archive-list")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of the archives in ``folder``; a revisit's payload is NULL."""
+def read_archives(archives: DataFrame, folder: str) -> DataFrame:
+    """All records of the listed archives (``name``) in ``folder``; a revisit's payload is NULL."""
+    spark = archives.sparkSession
+
     def read(batches):
         kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
         names = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
@@ -153,10 +155,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         def batch_of(rows):
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
+        system, root = file_system(folder)
         for batch in batches:
-            for data in batch.column(0):
+            for name in batch.column(0).to_pylist():
                 rows, held = [], 0
-                for row in records_of(data.as_py()):
+                with system.open_input_stream(f"{root}/{name}") as file:
+                    data = file.read()
+                for row in records_of(data):
                     rows.append(row)
                     held += len(row[-1] or b"")
                     if held > 4_000_000:
@@ -166,8 +171,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     yield batch_of(rows)
 
     bound_arrow_batches(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
-    return files.select("content").mapInArrow(read, RECORD_SCHEMA)
+    # the list is short, its archives are not: they are dealt to all tasks
+    dealt = archives.select("name").repartition(spark.sparkContext.defaultParallelism, "name")
+    return dealt.mapInArrow(read, RECORD_SCHEMA)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
@@ -176,4 +182,4 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     written = write_archives(pages, folder)
     if written.isEmpty():
         return pages.sparkSession.createDataFrame([], RECORD_SCHEMA)
-    return read_archives(pages.sparkSession, folder)
+    return read_archives(written, folder)

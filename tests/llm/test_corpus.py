@@ -45,6 +45,32 @@ def test_flow_costs_no_more_than_any_other_plan():
     assert (flow * cost).sum() == best and flow.sum(axis=1).tolist() == [5, 4]
 
 
+def test_flows_with_many_files_are_as_cheap_as_the_best():
+    r = np.random.default_rng(7)
+    for _ in range(30):
+        supply = r.integers(0, 20, r.integers(1, 9))
+        cost = r.integers(0, 4, (3, 4))[r.integers(0, 3, len(supply))]
+        share = r.multinomial(supply.sum(), np.ones(4) / 4)
+        flow = resharding.cheapest_flow(supply, share, cost)
+        assert flow.sum(axis=1).tolist() == supply.tolist() and flow.sum(axis=0).tolist() == share.tolist()
+        assert (flow * cost).sum() == (resharding.min_cost_flow(supply.tolist(), share.tolist(), cost) * cost).sum()
+    many = np.full(100_000, 1000)
+    flow = resharding.cheapest_flow(many, np.full(8, many.sum() // 8), np.arange(100_000)[:, None] != np.arange(8))
+    assert flow.sum() == many.sum() and (flow[np.arange(8), np.arange(8)] == 1000).all()
+
+
+def test_resharding_with_clashing_names_and_an_empty_table(spark, tmp_path):
+    names = ["text", "_row", "first_slot", "_file", "_block", "shard", "own", "a.b"]
+    rows = [tuple(f"{n} {k}" for n in names) for k in range(40)]
+    schema = ", ".join(f"`{n}` string" for n in names)
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(str(tmp_path / "t"))
+    got, _ = resharding.reshard(spark, str(tmp_path / "t"), 3)
+    kept = [n for n in names if n != "shard"]
+    assert sorted(tuple(r[n] for n in kept) for r in got.collect()) == sorted(tuple(r[k] for k, n in enumerate(names) if n != "shard") for r in rows)
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "none"))
+    assert resharding.reshard(spark, str(tmp_path / "none"), 3)[0].count() == 0
+
+
 def test_leaks_are_found_when_edited_and_clean_texts_stay(spark):
     r = np.random.default_rng(3)
     words = ["".join(r.choice(list("abcdefgh"), r.integers(3, 8))) for _ in range(3000)]
@@ -105,6 +131,7 @@ def test_urls_follow_rules_then_reputation(spark):
 def test_archives_read_back_as_written(spark):
     body = "<p>" + "long enough to be stored once " * 60
     pages = [(k, f"http://a.example/{k}?x=ü y\n", f"<html>{k} " + "some text " * (k % 50)) for k in range(200)]
+    pages += [(900, "http://a.example/a%20b%2Fc?q=%0D\"x\"", "escapes stay")]
     pages += [(500, None, body), (501, "http://b", body), (None, "http://c", body), (502, "http://d", None), (503, "", "")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
     got = {r.page_id: r for r in warc.archive_pages(table).collect()}
@@ -118,6 +145,14 @@ def test_archives_read_back_as_written(spark):
     assert warc.archive_pages(table.limit(0)).count() == 0
 
 
+def test_archives_of_failed_tries_are_not_read(spark, tmp_path):
+    table = spark.createDataFrame([(k, "http://a", f"page {k}") for k in range(30)], "page_id long, url string, html string")
+    first = warc.write_archives(table.repartition(3), str(tmp_path))
+    again = warc.write_archives(table.orderBy(F.desc("page_id")), str(tmp_path))  # the same pages in another order
+    for listed in (first, again):
+        assert sorted(r.page_id for r in warc.read_archives(listed, str(tmp_path)).collect()) == list(range(30))
+
+
 def test_personal_data_patterns_and_field():
     # all addresses and numbers are invented
     text = "mail a.b@c-d.example or .@x.y, 10.0.0.255 not 1.2.3.256; 4111 1111-1111 1111 and +1 (017) 555-7713."
@@ -201,13 +236,17 @@ def test_pipeline_on_an_awkward_table(spark, tmp_path):
     pipeline = pytest.importorskip("corpus_pipeline")
     rows = documents(150)
     folder = str(tmp_path)
-    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    clashing = {name: F.lit(name) for name in ("_id", "_row", "row", "_group", "_own", "_text", "_number", "_digest")}
+    spark.createDataFrame(rows, SCHEMA).withColumns(clashing).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(0, 0), (3, 1)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     leak = next(t for _, t, _ in rows if t and len(re.findall(r"\S+", t)) > 60)
     spark.createDataFrame([(1, leak[:200])], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in pipeline.STAGES[:-1]:
-        assert stage(spark, docs, folder).columns == docs.columns, name
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns, name
+        assert {tuple(r) for r in kept.select(*clashing).distinct().collect()} == {tuple(clashing)}, name
+        assert stage(spark, docs.limit(0), folder).count() == 0, name
     packed = {r.doc_id for r in pipeline.run(spark, folder).select("doc_id").collect()}
     assert packed and packed <= {i for i, _, _ in rows}
 
