@@ -32,25 +32,26 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """One document of each text, white space aside: the longest, then the one with the smallest id."""
     kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
     content = F.translate(F.coalesce("text", F.lit("")), SPACES.decode(), "")
-    own = docs.columns
-    joined = docs.withColumn("_own", F.unhex(F.sha2(content, 256))).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_digest")))
+    # the row as a whole, so that no column of its own can clash with the names used here
+    joined = docs.select(F.struct("*").alias("row"), F.unhex(F.sha2(content, 256)).alias("_own")).join(
+        kept, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_digest")))
     # rows that repeat both id and text; of texts that differ in white space the longest stays
-    number = F.row_number().over(Window.partitionBy("_id", "_digest").orderBy(F.desc(F.length("text")), "text"))
-    return joined.withColumn("_number", number).where("_number = 1").select(*own)
+    number = F.row_number().over(Window.partitionBy("_id", "_digest").orderBy(F.desc(F.length("row.text")), "row.text"))
+    return joined.withColumn("_number", number).where("_number = 1").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id. Rows that share
     an id are told apart by their texts."""
-    rows = docs.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
-    groups = near_duplicate_components(rows, "_row").selectExpr("doc_id AS _row", "component_id AS _group", "NULL AS _id")
-    ids = rows.selectExpr("_row", "NULL AS _group", "doc_id AS _id")
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("_row"), F.col("doc_id").alias("_own_id"), F.col("text").alias("_text"))
+    groups = near_duplicate_components(rows, "_row", "_text").selectExpr("doc_id AS _row", "component_id AS _group", "NULL AS _id")
+    ids = rows.selectExpr("_row", "NULL AS _group", "_own_id AS _id")
     members = saved(groups.unionByName(ids).where("_row IS NOT NULL").groupBy("_row").agg(
         F.max("_group").alias("_group"), F.max("_id").alias("_id")), "near-copy-groups")
     stay = members.groupBy("_group").agg(F.min(F.struct("_id", "_row")).alias("first")).select("first._row")
     copies = members.select("_row").join(stay, "_row", "left_anti")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    return rows.join(copies, "_row", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
