@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.jobs.common import payments, table, work_dir
 from cardwatch.operators import alerts as reports
-from cardwatch.operators import sketches
+from cardwatch.operators import investigation, sketches
 from cardwatch.operators.encode import alert_records
 from cardwatch.operators.limits import daily_limit_breaches
 from cardwatch.sources.feed import decode_feed
@@ -118,3 +119,15 @@ def rule_tuning_report(spark: SparkSession, data_dir: str,
                        last_hours: Sequence[int] = (2, 4, 6)) -> DataFrame:
     """What stricter rules would keep of the confirmed frauds and false alarms so far."""
     return reports.rule_tuning_report(table(spark, data_dir, "fraud_alerts"), thresholds, last_hours)
+
+
+def common_purchase_points(spark: SparkSession, data_dir: str, replica_dir: str | None = None) -> DataFrame:
+    """Merchants where many cards had paid before their first confirmed fraud: card data may have been stolen there."""
+    paid = payments(spark, data_dir, ["id", "merchant_id", "card_id", "transaction_date"], replica_dir)
+    return investigation.common_purchase_points(paid, table(spark, data_dir, "fraud_alerts"))
+
+
+def card_location_conflicts(spark: SparkSession, data_dir: str, hours: float = 2, replica_dir: str | None = None) -> DataFrame:
+    """Cards used in two places within a short time, a sign of a copied card."""
+    paid = payments(spark, data_dir, ["id", "card_id", "transaction_date"], replica_dir)
+    return investigation.card_location_conflicts(paid, table(spark, data_dir, "payment_details"), timedelta(hours=hours))

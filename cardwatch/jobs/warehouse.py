@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardwatch.jobs import replicas
-from cardwatch.jobs.common import BACKFILL_FIRST, BACKFILL_LAST, table, work_dir
+from cardwatch.jobs.common import BACKFILL_FIRST, BACKFILL_LAST, payments, table, work_dir
 from cardwatch.jobs.marts import stacked
+from cardwatch.operators.changes import latest_per_key
+from cardwatch.operators.investigation import marked_for_purge
 from cardwatch.operators.marts import (
     EFFECTIVENESS_COLUMNS, SUMMARY_COLUMNS, RunSpan, card_type_effectiveness, daily_fraud_summary,
 )
 from cardwatch.operators.scoring import alert_id, detect_alerts, split_valid_alerts
 from cardwatch.plans import daily
 from cardwatch.plans.storage import read_partitioned, write_parquet
-from cardwatch.sources.feed import FEED_RECORD_KEY
+from cardwatch.sources.feed import FEED_RECORD_KEY, decode_feed
 from cardwatch.sources.payments import RECORD_KEY, distinct_records
 from cardwatch.sources.schemas import ALERT_COLUMNS, DIMENSION_FEED, PAYMENT_QUARANTINE
 from cardwatch.sources.tables import read_table_stream
@@ -130,3 +132,29 @@ def live_marts(spark: SparkSession, data_dir: str, first_as_of: str = BACKFILL_F
     none = table(spark, data_dir, "fraud_alerts").limit(0)
     return _both_marts(spark, marts.marts, daily_fraud_summary(none, base["clients"], base["merchants"], span).schema,
                        card_type_effectiveness(none, none.withColumn("id", F.lit(0)), base["cards"], base["card_types"], span).schema)
+
+
+def deleted_client_purge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Remove what is left of clients whom the bank has deleted; returns the removed rows' ids by table.
+
+    The current cards, payments, payment details and alerts are written to ``tables/<name>`` without the rows that
+    refer to a deleted client or to a removed row.
+    """
+    out = work_dir(spark, output_dir, "client_purge")
+    decoded, _ = decode_feed(table(spark, data_dir, "dimension_feed"), "clients")
+    last = latest_per_key(decoded.where("id IS NOT NULL"), ["id"], "topic_offset", ["is_deleted"])
+    removed = {"clients": last.where("is_deleted").select("id")}
+    for name, key, rows, references in (
+            ("cards", "id", replicas.card_replica_refresh(spark, data_dir, f"{out}/cards"), {"client_id": "clients"}),
+            ("payments", "id", payments(spark, data_dir), {"client_id": "clients", "card_id": "cards"}),
+            ("payment_details", "id", replicas.payment_details_replica_refresh(spark, data_dir, f"{out}/details"),
+             {"transaction_id": "payments"}),
+            ("fraud_alerts", "alert_id", table(spark, data_dir, "fraud_alerts"),
+             {"client_id": "clients", "card_id": "cards", "transaction_id": "payments"})):
+        marked = marked_for_purge(rows, {column: removed[parent] for column, parent in references.items()})
+        write_parquet(marked, f"{out}/marked/{name}", partition_by=["purged"])
+        marked = spark.read.schema(marked.schema).parquet(f"{out}/marked/{name}")
+        write_parquet(marked.where("NOT purged").select(*rows.columns), f"{out}/tables/{name}")
+        removed[name] = marked.where("purged").select(F.col(key).alias("id"))
+    return reduce(DataFrame.unionByName, [ids.distinct().select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"))
+                                          for name, ids in removed.items() if name != "clients"])

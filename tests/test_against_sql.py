@@ -56,6 +56,8 @@ JOBS = {
     "alert_device_context": reports.alert_device_context,
     "card_daily_limit_breaches": reports.card_daily_limit_breaches,
     "card_replica_stream": streams.card_replica_stream,
+    "common_purchase_points": reports.common_purchase_points,
+    "card_location_conflicts": reports.card_location_conflicts,
     "repeated_key_arrivals": streams.repeated_key_arrivals,
     "live_alert_counts_by_hour": streams.live_alert_counts_by_hour,
     "id_pool": generation.id_pool,

@@ -7,7 +7,7 @@ import pytest
 
 from cardwatch.jobs.oracles import oracle_queries
 from cardwatch.jobs.replicas import client_history, client_replica_refresh
-from cardwatch.jobs.warehouse import warehouse_rebuild, warehouse_replication
+from cardwatch.jobs.warehouse import deleted_client_purge, warehouse_rebuild, warehouse_replication
 from tests.conftest import TABLES, as_bag, folder
 
 SQL = oracle_queries()
@@ -52,3 +52,26 @@ def test_current_versions_are_the_current_clients(spark):
     current = client_history(spark, data_dir).where("is_current")
     refreshed = client_replica_refresh(spark, data_dir)
     assert as_bag(current.select(*refreshed.columns).collect()) == as_bag(refreshed.collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_purge_leaves_nothing_of_deleted_clients(spark, scale, scratch_dir):
+    data_dir = folder(scale)
+    con = duckdb.connect()
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    for name, job in (("k", "card_replica_refresh"), ("p", "payment_replication"), ("d", "payment_details_replica_refresh")):
+        con.execute(f"CREATE TABLE {name} AS {SQL[job]}")
+    con.execute("""CREATE TABLE gone AS SELECT json_extract_string(record_key, '$.id')::BIGINT AS id FROM dimension_feed
+        WHERE topic = 'core.public.clients' AND (record_value IS NULL OR (json_valid(record_value) AND json_type(record_value) = 'OBJECT'))
+        GROUP BY 1 HAVING arg_max(record_value IS NULL OR coalesce(json_extract_string(record_value, '$.__deleted') = 'true', false), topic_offset)""")
+    con.execute("CREATE TABLE gk AS SELECT id FROM k WHERE client_id IN (FROM gone)")
+    con.execute("CREATE TABLE gp AS SELECT id FROM p WHERE client_id IN (FROM gone) OR card_id IN (FROM gk)")
+    want = con.execute("""SELECT 'cards', id FROM gk UNION SELECT 'payments', id FROM gp
+        UNION SELECT 'payment_details', id FROM d WHERE transaction_id IN (FROM gp)
+        UNION SELECT 'fraud_alerts', alert_id FROM fraud_alerts
+        WHERE client_id IN (FROM gone) OR card_id IN (FROM gk) OR transaction_id IN (FROM gp)""").fetchall()
+    got = deleted_client_purge(spark, data_dir, scratch_dir).collect()
+    assert want and as_bag(got) == as_bag(want)
+    left = spark.read.parquet(f"{scratch_dir}/tables/payments")
+    assert left.count() == con.execute("SELECT (SELECT count(*) FROM p) - (SELECT count(*) FROM gp)").fetchone()[0]
