@@ -75,29 +75,34 @@ def hits(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts or none), np.concatenate(which or none)
 
 
-def label_model(votes: np.ndarray, mark: np.ndarray, rounds: int = 50) -> np.ndarray:
+def label_model(votes: np.ndarray, mark: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Posterior probability that a row is toxic, from binary votes [rows, voters].
 
-    A voter that speaks is right as often as the rows it speaks on are toxic; one that is
-    silent says nothing. Expectation maximisation estimates these accuracies together with
-    the posterior. A voter's evidence is divided by how much of it others repeat: the sum of
-    its positive correlations with them. ``mark`` is a voter that speaks on every row, for
-    either class, is given independently, and is taken as right on 97 of 100 toxic marks and
-    99 of 100 clean ones.
+    Expectation maximisation estimates the class of each row together with how often every
+    voter speaks in toxic and in clean rows, so both speech and silence are evidence. Voters that
+    repeat each other share their evidence: each is divided by the sum of its correlations,
+    measured within the classes, as good voters agree across them by being right. ``mark`` is one
+    more voter, expected to be right on 95 of 100 rows until the votes say otherwise.
     """
-    votes = votes.astype(np.float64)
-    rest = votes - votes.mean(axis=0)
-    spread = np.sqrt((rest ** 2).sum(axis=0)) + 1e-9
-    repeated = np.clip((rest.T @ rest) / spread[:, None] / spread[None, :], 0, 1)
-    np.fill_diagonal(repeated, 1)
-    weight = 1 / np.where(repeated > 0.1, repeated, 0).sum(axis=1).clip(1)
-    posterior = np.where(mark, 0.97, 0.01)
-    prior = np.clip(posterior.mean(), 1e-3, 0.999)
-    base = np.log(prior / (1 - prior))
-    marked = np.log(posterior / (1 - posterior))
+    votes, mark = votes.astype(np.float64), np.asarray(mark, np.float64)
+    overall = votes.mean(axis=0)
+    posterior = np.where(mark == 1, 0.95, 0.05)
     for _ in range(rounds):
-        accuracy = (posterior @ votes + prior) / (votes.sum(axis=0) + 1)
-        evidence = votes @ (weight * (np.log(accuracy / (1 - accuracy)) - base)) + marked
+        speaks, marked, together = [], [], 0
+        for share, expected in ((1 - posterior, 0.05), (posterior, 0.95)):
+            rate = (share @ votes + overall) / (share.sum() + 1)
+            rest = (votes - rate) * np.sqrt(share)[:, None]
+            together = together + rest.T @ rest
+            speaks.append(np.clip(rate, 1e-4, 1 - 1e-4))
+            marked.append((share @ mark + 20 * expected) / (share.sum() + 20))
+        spread = np.sqrt(np.diag(together)) + 1e-9
+        repeated = together / spread[:, None] / spread
+        np.fill_diagonal(repeated, 1)
+        weight = 1 / np.where(repeated > 0.1, repeated, 0).sum(axis=1)
+        speech, silence = np.log(speaks[1] / speaks[0]), np.log((1 - speaks[1]) / (1 - speaks[0]))
+        prior = (posterior.sum() + 1) / (len(votes) + 2)
+        evidence = (np.log(prior / (1 - prior)) + votes @ (weight * (speech - silence)) + weight @ silence
+                    + np.where(mark == 1, np.log(marked[1] / marked[0]), np.log((1 - marked[1]) / (1 - marked[0]))))
         new = 1 / (1 + np.exp(-np.clip(evidence, -30, 30)))
         if np.abs(new - posterior).max() < 1e-4:
             return new

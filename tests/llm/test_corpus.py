@@ -216,6 +216,20 @@ def test_subset_sum_fills_best():
     assert packing.fill([0] * 101, 100) == []
 
 
+@pytest.mark.parametrize("share", [0.5, 0.1])
+def test_label_model_corrects_wrong_marks(share):
+    r = np.random.default_rng(4)
+    truth = r.random(4000) < share
+    votes = r.random((4000, 12)) < np.where(truth, 0.6, 0.1)[:, None]
+    marks = truth ^ (r.random(4000) < 0.05)
+    wrong = (marks != truth).sum()
+    assert ((toxicity.label_model(votes, marks) > 0.5) != truth).sum() < wrong / 4
+    # one voter's copies count once: a voter that is often wrong doesn't win by being repeated
+    weak = r.random(4000) < np.where(truth, 0.6, 0.4)
+    copies = np.column_stack([votes, *[weak] * 30])
+    assert ((toxicity.label_model(copies, marks) > 0.5) != truth).sum() < wrong / 4
+
+
 def test_toxicity_on_held_out_texts(spark):
     # an invented lexicon: toxic texts have a word that begins with "grobu"
     r = np.random.default_rng(5)
