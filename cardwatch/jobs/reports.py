@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.functions.timefmt import ntz
 from cardwatch.jobs.common import payments, table, work_dir
 from cardwatch.operators import alerts as reports
-from cardwatch.operators import investigation, sketches
+from cardwatch.operators import investigation, sketches, verdicts
 from cardwatch.operators.encode import alert_records
 from cardwatch.operators.limits import daily_limit_breaches
 from cardwatch.sources.feed import decode_feed
@@ -131,3 +133,18 @@ def card_location_conflicts(spark: SparkSession, data_dir: str, hours: float = 2
     """Cards used in two places within a short time, a sign of a copied card."""
     paid = payments(spark, data_dir, ["id", "card_id", "transaction_date"], replica_dir)
     return investigation.card_location_conflicts(paid, table(spark, data_dir, "payment_details"), timedelta(hours=hours))
+
+
+def alert_fraud_probability(spark: SparkSession, data_dir: str, since: str = "2026-08-01 00:00:00",
+                            model_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """How likely each alert stored at or after ``since`` is a real fraud.
+
+    Verdicts on earlier alerts train a model, which is saved under ``output_dir``. With ``model_dir``,
+    the folder of a saved model, alerts are scored by it without training.
+    """
+    signs = verdicts.alert_signs(*[table(spark, data_dir, name) for name in (
+        "fraud_alerts", "bank_clients", "merchants", "cards", "payment_details")])
+    if model_dir is None:
+        model_dir = f"{work_dir(spark, output_dir, 'fraud_probability')}/model"
+        verdicts.fit_verdicts(signs.where(F.col("created_at") < ntz(since))).write().overwrite().save(model_dir)
+    return verdicts.fraud_probability(signs.where(F.col("created_at") >= ntz(since)), PipelineModel.load(model_dir))
