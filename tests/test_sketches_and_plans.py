@@ -189,6 +189,19 @@ def test_reports_read_a_maintained_replica_alike(spark, tmp_path):
         assert from_log == from_replica, job.__name__
 
 
+def test_curve_position_works_out_each_column_once(spark):
+    from cardwatch.plans.clustered import curve_position
+    rows = [(i, None if i % 9 == 0 else float(i * 37 % 64)) for i in range(64)]
+    df = spark.createDataFrame(rows, "first long, second double")
+    position = curve_position(df, ["first", "second"])
+    assert [str(position).count(c) for c in ("first", "second")] == [1, 1]
+    cuts = df.agg(*[F.percentile_approx(F.col(c).cast("double"), [k / 64 for k in range(1, 64)], 10_000) for c in df.columns]).first()
+    for first, second, found in df.select("*", position).collect():
+        ranks = [sum(c < v for c in set(cut)) if v is not None else 0 for v, cut in zip((first, second), cuts)]
+        gray = sum((rank >> bit & 1) << (2 * bit + place) for place, rank in enumerate(ranks) for bit in range(6))
+        assert found ^ (found >> 1) == gray, (first, second)
+
+
 def test_clustered_table_skips_most_row_groups_for_each_column(spark, tmp_path):
     import pyarrow.parquet as pq
 
