@@ -108,6 +108,24 @@ def test_replayed_old_record_cannot_revive_a_delete(spark):
     assert state.where(F.col("id") == 9).first().is_deleted
 
 
+def test_daily_copies_are_merged_bucket_by_bucket(spark, scratch_dir):
+    from cardwatch.plans.replication import newest_states, replicate_in_daily_batches, resolve_state
+    from cardwatch.sources.payments import conform_payments
+    start = datetime(2026, 6, 1)
+    # every seventh record arrives days late, after newer ones of its id
+    rows = [r[:-1] + (start + timedelta(days=i // 40 + (3 if i % 7 == 0 else 0)),) for i, r in enumerate(payment_log())]
+    log = frame(spark, "payment_stream", rows)
+    last = replicate_in_daily_batches(spark, log, scratch_dir, bucket_records=50)
+    assert sorted(map(tuple, state_to_replica(spark.read.parquet(last)).collect()), key=str) == sorted(
+        map(tuple, current_payments(log).collect()), key=str)
+    # only the changes are shuffled, never the copy before them
+    changes = resolve_state(conform_payments(log).repartition(5, "id"))
+    changes.write.bucketBy(5, "id").option("path", f"{scratch_dir}/copy").saveAsTable("copy_before")
+    plan = newest_states(spark.table("copy_before"), changes)._jdf.queryExecution().executedPlan().toString()
+    spark.sql("DROP TABLE copy_before")
+    assert plan.count("Exchange") == 1
+
+
 def test_unwrap_rewrites_deletes_and_keeps_tombstones(spark):
     from cardwatch.operators.changes import unwrap, with_defaults
     schema = ("op string, seq long, key struct<id:long>, before struct<id:long,v:string>, "
