@@ -53,14 +53,24 @@ def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, limit:
     return low
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, limit: int) -> np.ndarray:
+def may_repeat(hashes: PrefixHashes, starts: np.ndarray, length: int) -> np.ndarray:
+    """Places of the windows whose hash occurs more than once, and of a few others: no other window can have an equal."""
+    text_hash = mix(hashes.of(starts, starts + length))
+    in_order = np.sort(text_hash)
+    bits = max(len(starts), 1).bit_length() + 3
+    seen_twice = np.zeros(1 << bits, bool)
+    seen_twice[in_order[1:][in_order[1:] == in_order[:-1]] >> np.uint64(64 - bits)] = True
+    return np.flatnonzero(seen_twice[text_hash >> np.uint64(64 - bits)])
+
+
+def sort_suffixes(data: np.ndarray, starts: np.ndarray, limit: int, hashes: PrefixHashes | None = None) -> np.ndarray:
     """Order suffixes by their first ``limit`` bytes; each start has so many bytes after it.
 
     Suffixes are dealt by their first 24 bytes, then every class is merge-sorted, all
     classes at once. A merge finds each suffix's place in the neighbouring run by binary
     search, and a comparison looks only at the first byte after the common extension.
     """
-    hashes = PrefixHashes(data)
+    hashes = hashes or PrefixHashes(data)
     padded = np.concatenate([data, np.zeros(24, np.uint8)])
     words = np.zeros(len(padded) - 7, np.uint64)  # eight bytes from each place, as a number
     for k in range(8):
@@ -107,9 +117,13 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, limit: int) -> np.ndarra
 def repeats_among(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
     """Which windows also start in a document with a smaller id, from the sorted suffixes.
     Neighbours count as equal only if all their bytes are."""
-    if len(starts) == 0:
-        return np.zeros(0, bool)
-    order = sort_suffixes(data, starts, length)
+    found = np.zeros(len(starts), bool)
+    hashes = PrefixHashes(data)
+    asked = may_repeat(hashes, starts, length)  # sorting is the costly part, so windows without an equal stay out
+    if len(asked) == 0:
+        return found
+    starts, ids = starts[asked], ids[asked]
+    order = sort_suffixes(data, starts, length, hashes)
     sorted_starts = starts[order]
     windows = np.lib.stride_tricks.sliding_window_view(data, length)
     fresh = np.ones(len(order), bool)
@@ -119,8 +133,7 @@ def repeats_among(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, length:
         fresh[k:k + len(part) - 1] = (text[1:] != text[:-1]).any(axis=1)
     first = np.flatnonzero(fresh)
     smallest = np.minimum.reduceat(ids[order], first)
-    found = np.zeros(len(order), bool)
-    found[order] = ids[order] > np.repeat(smallest, np.diff(np.append(first, len(order))))
+    found[asked[order]] = ids[order] > np.repeat(smallest, np.diff(np.append(first, len(order))))
     return found
 
 

@@ -147,3 +147,14 @@ def test_empty_tables(spark):
         assert operator(empty).count() == 0
     assert near_duplicate_components(spark.range(3).select(
         F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("text"))).where("component_id = doc_id").count() == 3
+
+
+def test_only_windows_with_an_equal_are_sorted():
+    from cardwatch.llm.repeated_passages import may_repeat
+    from cardwatch.llm.text_arrays import PrefixHashes
+    data = np.random.default_rng(5).integers(0, 256, 20_000).astype(np.uint8)
+    data[15_000:15_200] = data[3_000:3_200]
+    starts = np.arange(len(data) - 49)
+    asked = set(may_repeat(PrefixHashes(data), starts, 50).tolist())
+    assert asked >= {*range(3_000, 3_151), *range(15_000, 15_151)}
+    assert len(asked) < 400
