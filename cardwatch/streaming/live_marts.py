@@ -102,9 +102,13 @@ class LiveMarts:
         return both.where(F.col("new_offset") > F.coalesce("old_offset", F.lit(-2))).where(
             ~F.col("new").eqNullSafe(F.col("old"))).select("id", "old", "new")
 
-    def _named(self, rows: DataFrame, name: str, id_column: str, batch_id: int, after: bool, as_column: str) -> DataFrame:
-        """Add a dimension's column, as it stood before or after a batch; rows whose dimension row is missing go."""
-        found = self.dimensions[name].lookup(rows.select(F.col(id_column).alias("id")), batch_id, after)
+    def _named(self, rows: DataFrame, name: str, id_column: str, batch_id: int, after: bool, as_column: str,
+               ids: DataFrame | None = None) -> DataFrame:
+        """Add a dimension's column, as it stood before or after a batch; rows whose dimension row is missing go.
+
+        A lookup goes through its ids several times. ``ids`` has them where ``rows`` would be computed anew each time.
+        """
+        found = self.dimensions[name].lookup((rows if ids is None else ids).select(F.col(id_column).alias("id")), batch_id, after)
         return rows.join(found.where(~F.col("is_deleted")).select(
             F.col("id").alias(id_column), F.col(DIMENSIONS[name]).alias(as_column)), id_column)
 
@@ -180,7 +184,8 @@ class LiveMarts:
     def _update_summary(self, alerts: DataFrame, changed: dict[str, DataFrame], batch_id: int) -> list[int]:
         """Write the summary's totals after a batch; returns the days that changed."""
         parts = [self._named(self._named(alerts, "clients", "client_id", batch_id, True, "country"),
-                             "merchants", "merchant_id", batch_id, True, "merchant_category")]
+                             "merchants", "merchant_id", batch_id, True, "merchant_category", ids=alerts)]
+        computed = []
         # first clients move under the old categories, then merchants under the new countries
         for name, store, id_column, as_column, other in (
                 ("clients", self.by_client, "client_id", "country", ("merchants", "merchant_id", False, "merchant_category")),
@@ -189,6 +194,7 @@ class LiveMarts:
                 kept = store.lookup(changed[name].withColumnRenamed("id", id_column), batch_id, after=False)
                 moved = self._moved(kept, changed[name], id_column, as_column, ALERT_SUMS)
                 if moved is not None:
+                    computed.append(moved := moved.persist())
                     dimension, other_id, after, column = other
                     parts.append(self._named(moved, dimension, other_id, batch_id, after, column))
         self.by_client.write_batch(alerts.select(*self.by_client.columns), batch_id)
@@ -199,7 +205,8 @@ class LiveMarts:
         total = added_up(self._totals("summary_totals", batch_id, schema).unionByName(change), keys, ALERT_SUMS)
         write_parquet(total.where("n <> 0"), f"{self.root}/summary_totals/batch={batch_id}")
         days = [r[0] for r in change.select("_run").distinct().collect()]
-        change.unpersist()
+        for rows in (change, *computed):
+            rows.unpersist()
         return days
 
     def _update_card_types(self, activity: DataFrame, changed: dict[str, DataFrame], batch_id: int) -> list[int]:

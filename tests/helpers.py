@@ -15,5 +15,11 @@ def write_tables(spark: SparkSession, folder: str, rows: dict[str, list]) -> str
     return folder
 
 
+def leaves(df: DataFrame) -> list:
+    """Where a plan takes its rows from: files, cached rows or rows in memory."""
+    found = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [found.apply(i) for i in range(found.size())]
+
+
 def frame(spark: SparkSession, name: str, rows: list) -> DataFrame:
     return spark.createDataFrame(rows, TABLE_SCHEMAS[name])

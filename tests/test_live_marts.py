@@ -10,8 +10,9 @@ from decimal import Decimal
 import pytest
 
 from cardwatch.jobs.warehouse import live_marts, warehouse_rebuild
+from cardwatch.streaming.replication import ReplicaStore
 from tests.conftest import as_bag
-from tests.helpers import frame, write_tables
+from tests.helpers import frame, leaves, write_tables
 
 START, SPAN = datetime(2026, 6, 2), ("2026-06-02 04:30:00", "2026-06-06 04:30:00")
 COUNTRIES, CATEGORIES = ["RUS", "KAZ", None], ["food", "fuel", None]
@@ -58,7 +59,15 @@ def dimension_records(r: random.Random, n: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("seed,merge_at", [(1, 2)])
-def test_every_batch_equals_a_rebuild(spark, tmp_path, seed, merge_at):
+def test_every_batch_equals_a_rebuild(spark, tmp_path, monkeypatch, seed, merge_at):
+    sources, lookup = {}, ReplicaStore.lookup
+
+    def noted(store, keys, batch_id, after):
+        name = store.root.rsplit("/", 1)[1]
+        sources[name] = max(len(leaves(keys)), sources.get(name, 0))
+        return lookup(store, keys, batch_id, after)
+
+    monkeypatch.setattr(ReplicaStore, "lookup", noted)
     r = random.Random(seed)
     payments, feed = payment_records(r, 150), dimension_records(r, 40)
     r.shuffle(payments)  # late records throughout
@@ -77,3 +86,5 @@ def test_every_batch_equals_a_rebuild(spark, tmp_path, seed, merge_at):
         assert got.dtypes == want.dtypes
         assert as_bag(got.collect()) == as_bag(want.collect()), f"batch {number}"
     assert want.where("total_alerts > 0").count() > 20
+    # a lookup goes through its ids several times, so no join may have to run for them
+    assert {name: sources[name] for name in ("clients", "merchants", "cards")} == {"clients": 1, "merchants": 1, "cards": 1}
