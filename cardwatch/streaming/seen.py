@@ -33,10 +33,13 @@ def merged_intervals(intervals: DataFrame, *within: str) -> DataFrame:
 
 
 def offset_intervals(records: DataFrame) -> DataFrame:
-    """The offsets of some records as intervals: first within short spans, each by a task of its own, then across."""
+    """The offsets of some records as intervals: first within short spans, each by a task of its own, then across.
+
+    Copies fall into the interval of their record, so they needn't be removed before, which would take a shuffle of its own.
+    """
     offset = F.col("topic_offset")
-    spans = (records.select("topic_partition", offset.alias("first"), offset.alias("last"), _span(offset).alias("_span"))
-             .distinct())
+    spans = (records.where(offset.isNotNull())  # a record without an offset can't be known again
+             .select("topic_partition", offset.alias("first"), offset.alias("last"), _span(offset).alias("_span")))
     return merged_intervals(merged_intervals(spans, "_span"))
 
 

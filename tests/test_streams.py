@@ -217,6 +217,16 @@ def test_merging_rewrites_only_buckets_that_changed(spark, tmp_path):
     assert bag(store.replica().collect()) == bag(current_payments(log).collect())
 
 
+def test_offsets_become_intervals_without_removing_copies_first(spark):
+    from cardwatch.streaming.seen import offset_intervals
+    offsets = [*range(100), *range(40, 60), *range(65_530, 65_540), 7, 7, None, None]
+    got = offset_intervals(spark.createDataFrame([(0, n) for n in offsets] + [(1, None)], "topic_partition int, topic_offset long"))
+    assert sorted(map(tuple, got.collect())) == [(0, 0, 99), (0, 65_530, 65_539)]
+    # one exchange brings the records of a span together, one their few intervals
+    again = offset_intervals(spark.range(9).selectExpr("id % 2 AS topic_partition", "id AS topic_offset"))
+    assert again._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_seen_offsets_stay_few_intervals_however_many_batches(spark, tmp_path):
     import random
 
