alert_context_at_event_time: send each alert once through a lookup

Symptom: alert_context_at_event_time shuffled 298 MB for about 23 MB of alerts, dimensions and changes.
Evidence: Each of its four lookups took its input three times, and the input was the lookup before. So the plan read the alert table in 40 places, and most of the shuffles were repeats.
Fix: Alerts without a key go along with the others, the places where a lookup needs a starting row come from the alert table, and base rows only meet the starting rows. Cards are looked up first, as only their types depend on an earlier result.
Effect: at 1 GB of input CPU 1448 -> 629 s, shuffle 3.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.34 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 4824 -> 1864 s, shuffle 19.14 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 2.06 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 1437 -> 596 s, shuffle 3.21 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.34 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -45,12 +45,14 @@ def alert_context_at_event_time(alerts: DataFrame, bases: dict[str, DataFrame],
     the feed's names. The card type is that of the card at the time, named as it was then.
     """
     rows = alerts.select("alert_id", "transaction_date", "amount", "alert_level", "status", "client_id", "merchant_id", "card_id")
+    # cards first: their types are looked up by what was found, for which that one join runs twice
     for name, key, found in (
-            ("clients", "client_id", {"country": "client_country"}),
-            ("merchants", "merchant_id", {"category": "merchant_category", "country": "merchant_country"}),
             ("cards", "card_id", {"card_type_id": "card_type_id", "is_active": "card_is_active", "daily_limit": "card_daily_limit"}),
-            ("card_types", "card_type_id", {"card_type": "card_type"})):
-        joined = as_of_join(rows, key, "transaction_date", bases[name], changes[name], list(found))
+            ("card_types", "card_type_id", {"card_type": "card_type"}),
+            ("clients", "client_id", {"country": "client_country"}),
+            ("merchants", "merchant_id", {"category": "merchant_category", "country": "merchant_country"})):
+        joined = as_of_join(rows, key, "transaction_date", bases[name], changes[name], list(found),
+                            asked=alerts if key in alerts.columns else None)
         rows = joined.select(*[c for c in rows.columns if c != key], *[F.col(f"as_of.{c}").alias(a) for c, a in found.items()])
     return rows.select("alert_id", "transaction_date", "amount", "alert_level", "status", "client_country", "merchant_category",
                        "merchant_country", "card_type", "card_is_active", "card_daily_limit")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+from cardwatch.jobs.reports import alert_context_at_event_time
 from cardwatch.operators.asof import as_of_join
+from tests.helpers import leaves, write_tables
 
 START = datetime(2026, 6, 1, 10)
 
@@ -32,3 +34,22 @@ def test_each_fact_gets_the_version_of_its_time(spark):
 
     assert len(got) == len(facts)
     assert {x.n: x.as_of and x.as_of.v for x in got} == {n: expected(i, at) for n, i, at in facts}
+
+
+def test_lookups_after_one_another_read_the_facts_a_few_times(spark, tmp_path):
+    report = alert_context_at_event_time(spark, write_tables(spark, str(tmp_path), {}))
+    # once for the rows and once for the places of each lookup; the card's type needs the card's lookup again
+    assert sum("alert_id" in leaf.toString() for leaf in leaves(report)) <= 6
+
+
+def test_facts_without_key_or_time_and_odd_changes(spark):
+    at = START
+    facts = [(1, None, at), (2, None, None), (3, 1, None), (4, 1, at), (5, 1, at), (6, 2, None), (7, 3, at), (8, 4, at)]
+    changes = [(1, 5, "new", at, False), (1, 5, "new", at, False), (1, 4, "older", at, False), (None, 9, "no id", at, False),
+               (3, 1, None, at, True), (4, 2, "always", None, False)]
+    got = as_of_join(
+        spark.createDataFrame(facts, "n long, id long, at timestamp_ntz"), "id", "at",
+        spark.createDataFrame([(1, "base"), (2, None), (3, "gone"), (4, "base"), (None, "no id")], "id long, v string"),
+        spark.createDataFrame(changes, "id long, topic_offset long, v string, ingested_at timestamp_ntz, is_deleted boolean"), ["v"])
+    assert {x.n: x.as_of and (x.as_of.v,) for x in got.collect()} == {
+        1: None, 2: None, 3: ("base",), 4: ("new",), 5: ("new",), 6: (None,), 7: None, 8: ("always",)}
