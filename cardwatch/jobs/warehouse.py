@@ -92,10 +92,11 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str, first_as_of: str = BAC
     that holds its payment's time, however late its record arrived.
     """
     out = work_dir(spark, output_dir, "warehouse_rebuild")
-    alerts = distinct_records(detect_alerts(table(spark, data_dir, "payment_stream"))).withColumn("alert_id", alert_id())
+    alerts = distinct_records(detect_alerts(table(spark, data_dir, "payment_stream"))).withColumn("alert_id", alert_id()).persist()
     accepted, rejected = split_valid_alerts(alerts)
     write_parquet(rejected, f"{out}/quarantine/fraud_alerts")
     write_parquet(accepted.withColumn("created_at", store_time()).select(*ALERT_COLUMNS), f"{out}/fraud_alerts")
+    alerts.unpersist()
     tables = {"payments": replicas.payment_replication(spark, data_dir, f"{out}/payments")}
     for name, refresh in REFRESH.items():
         write_parquet(refresh(spark, data_dir, f"{out}/{name}"), f"{out}/{name}/table")

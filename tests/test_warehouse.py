@@ -5,10 +5,12 @@ from __future__ import annotations
 import duckdb
 import pytest
 
+from cardwatch.jobs import warehouse
 from cardwatch.jobs.oracles import oracle_queries
 from cardwatch.jobs.replicas import client_history, client_replica_refresh
 from cardwatch.jobs.warehouse import deleted_client_purge, warehouse_rebuild, warehouse_replication
 from tests.conftest import TABLES, as_bag, folder
+from tests.helpers import leaves, write_tables
 
 SQL = oracle_queries()
 REBUILT = {"bank_clients": "client_replica_refresh", "merchants": "merchant_replica_refresh",
@@ -38,6 +40,19 @@ def test_rebuild_equals_marts_over_rebuilt_tables(spark, scale):
         assert got and as_bag(got) == as_bag(expected.fetchall())
 
 
+def test_rebuild_scores_the_payment_log_once(spark, tmp_path, monkeypatch):
+    sources, write = {}, warehouse.write_parquet
+
+    def noted(df, path, **options):
+        sources[path[len(str(tmp_path / "out")) + 1:]] = {leaf.getClass().getSimpleName() for leaf in leaves(df)}
+        write(df, path, **options)
+
+    monkeypatch.setattr(warehouse, "write_parquet", noted)
+    warehouse_rebuild(spark, write_tables(spark, str(tmp_path / "in"), {}), output_dir=str(tmp_path / "out"))
+    # accepted and rejected alerts come from the same kept rows
+    assert sources["fraud_alerts"] == sources["quarantine/fraud_alerts"] == {"InMemoryRelation"}
+
+
 def test_replication_goes_on_after_a_stop(spark, scratch_dir):
     once = warehouse_replication(spark, folder("sf0.001"), f"{scratch_dir}/once").collect()
     warehouse_replication(spark, folder("sf0.001"), f"{scratch_dir}/again", merge_at=1)
